@@ -91,6 +91,6 @@ def with_conversion_batches(df: DataFrame, spec: RunSpec, dt: str = "dt") -> Dat
         .when(first <= last, F.sequence(first.cast("int"), last.cast("int")))
         .otherwise(F.array().cast("array<int>"))
     )
-    exploded = df.withColumn("batch_number", F.explode(candidates).cast("int"))
+    exploded = df.withColumn("batch_number", F.explode(candidates.cast("array<int>")))
     lo, hi = _window_text(F.col("batch_number"), spec, spec.attribution_buffer_days)
     return exploded.where(F.col(dt).between(lo, hi))

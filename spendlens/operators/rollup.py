@@ -60,7 +60,6 @@ def daily_rollup(
     ``total_installs`` (0 when nothing matched).
     """
     dims = segment_dimensions(spec.dimensions, spec.include_country_code)
-    credit = "event_total" if spec.goal_type == "CPA" else "install_total"
     rows = impressions_in_run(impressions, campaign_ids, spec, batches).select(
         "dt",
         "batch_number",
@@ -72,6 +71,16 @@ def daily_rollup(
         "device_id",
         impression_cost().alias("cost"),
     )
+    return aggregate_rollup(rows, credits, spec, approx_devices=approx_devices, keep_batch=keep_batch)
+
+
+def aggregate_rollup(
+    rows: DataFrame, credits: DataFrame, spec: RunSpec, *, approx_devices: bool = False, keep_batch: bool = False
+) -> DataFrame:
+    """Aggregate projected impression rows (day, key, ids, trans_id, device_id, cost,
+    batch_number) into rollup rows, attaching per-transaction credit first."""
+    dims = segment_dimensions(spec.dimensions, spec.include_country_code)
+    credit = "event_total" if spec.goal_type == "CPA" else "install_total"
     for d in dims:
         if d.required:
             rows = rows.where(F.col(d.name).isNotNull())

@@ -169,6 +169,34 @@ class SegmentAnalysis:
     def findings_row(self) -> DataFrame:
         return reports.findings_row(self.run_summary)
 
+    # Tables computed from the segment scores; they are rebuilt after use_scores.
+    _FROM_SCORES = (
+        "flagged",
+        "cuts",
+        "projection",
+        "experiment_segments",
+        "segment_values",
+        "experiment_campaigns",
+        "threshold_candidates",
+        "threshold_backtest",
+        "recommended_thresholds",
+        "paid_rows_flagged",
+        "weekly_summary",
+        "run_summary",
+        "top_campaigns",
+        "worst_campaign_segment_summary",
+        "top_segments_per_campaign",
+        "share_scatter_data",
+        "proposal_table",
+        "findings_row",
+    )
+
+    def use_scores(self, scored: DataFrame) -> None:
+        """Continue from stored segment scores (e.g. read back after writing them)."""
+        self.__dict__["scored"] = scored
+        for name in self._FROM_SCORES:
+            self.__dict__.pop(name, None)
+
     def result_tables(self) -> dict[str, DataFrame]:
         """The eight result tables of a run, by name."""
         return {

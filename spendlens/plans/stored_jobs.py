@@ -12,10 +12,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendlens.config import RunSpec
-from spendlens.operators.actions import segment_rank
 from spendlens.plans.analysis import SegmentAnalysis
 from spendlens.sources.stored_rollup import duplicate_keys, read_stored_rollup, reload_batches
 
@@ -205,5 +203,3 @@ def proposal_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def findings_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_analysis(spark, data_dir).findings_row
 
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["segment_rank", "F"]
