@@ -2,7 +2,7 @@
 
 CSV is written so that it reads back without loss under the table's own
 schema: doubles in round-trip form, infinities and NaN spelled out, and empty
-text kept apart from null.
+text ("") kept apart from null, which is written as backslash-N.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from spendlens.config import RunSpec
 
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "nanValue": "NaN",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",

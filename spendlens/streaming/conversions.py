@@ -7,8 +7,9 @@ each event to every batch whose window holds it and drops state once the
 watermark passes a window's end.  Results are emitted in update mode into an
 :class:`EpochLog`; the latest value per key is the current result.
 
-Impressions are staged with an exactly-once Parquet file sink; a day's rollup
-is finalised in batch once its batch's conversion window has closed.
+Impressions are staged with an exactly-once Parquet file sink and rolled up
+against the maintained credit; a day's rollup rows are final once the
+watermark has passed the end of its batch's conversion window.
 """
 
 from __future__ import annotations
@@ -23,12 +24,29 @@ from pyspark.sql.streaming import StreamingQuery
 from spendlens.config import RunSpec
 from spendlens.operators.attribution import impression_cost
 from spendlens.operators.calendar import bid_batch, in_bid_window
+from spendlens.operators.joins import broadcast_if_small
 from spendlens.session import path_exists
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    """A log table read as an unbounded stream of the files named ``<name>.parquet`` in a folder."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    """A log table read as an unbounded stream.
+
+    ``<folder>/<name>.parquet`` may be a folder that receives new files (each
+    new file is new input) or a single file, streamed through a file-name
+    filter on its folder.
+    """
+    path = f"{folder}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
 def event_time(dt: Column) -> Column:
@@ -68,7 +86,7 @@ def weighted_conversion_updates(events: DataFrame, weights: DataFrame, spec: Run
 
     ``weights`` is the static goal-weight table (small, per campaign).
     """
-    goals = F.broadcast(weights.where(F.col("weight").isNotNull()).select("campaign_id", "event_id", "weight"))
+    goals = broadcast_if_small(weights.where(F.col("weight").isNotNull()).select("campaign_id", "event_id", "weight"))
     timed = events.withColumn("event_time", event_time(F.col("dt"))).withWatermark("event_time", delay)
     kept = timed.where(F.col("trans_id").isNotNull() & F.col("event_id").isNotNull()).join(
         goals, ["campaign_id", "event_id"], "inner"
@@ -83,7 +101,7 @@ def weighted_conversion_updates(events: DataFrame, weights: DataFrame, spec: Run
 
 def install_count_updates(installs: DataFrame, campaign_ids: DataFrame, spec: RunSpec, delay: str) -> DataFrame:
     """Streaming install counts per (batch_number, campaign_id, trans_id)."""
-    ids = F.broadcast(campaign_ids.select("campaign_id"))
+    ids = broadcast_if_small(campaign_ids.select("campaign_id"))
     timed = installs.withColumn("event_time", event_time(F.col("dt"))).withWatermark("event_time", delay)
     kept = timed.where(F.col("install_created").isNotNull() & F.col("trans_id").isNotNull()).join(
         ids, "campaign_id", "left_semi"
@@ -137,7 +155,7 @@ class EpochLog:
 def staged_impressions(impressions: DataFrame, campaign_ids: DataFrame, spec: RunSpec, dims) -> DataFrame:
     """Stateless projection of streaming impressions onto the rollup's inputs."""
     rows = impressions.where(in_bid_window(F.col("dt"), spec)).join(
-        F.broadcast(campaign_ids.select("campaign_id")), "campaign_id", "left_semi"
+        broadcast_if_small(campaign_ids.select("campaign_id")), "campaign_id", "left_semi"
     )
     return rows.select(
         "dt",

@@ -89,8 +89,9 @@ def stream_rollup_cpa_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily CPA source rollup maintained from the impression and event streams.
 
     Impressions are staged exactly once; conversions are maintained as a
-    watermarked aggregation.  The rollup of the staged impressions is then
-    aggregated against the current conversion credit.
+    watermarked aggregation.  The staged impressions are then rolled up
+    against the current conversion credit; rows of a day are final once the
+    event stream has passed its batch's conversion window end.
     """
     spec = LOG_RUN
     root = stream_root(spark, "rollup_cpa_source", data_dir, spec)
