@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from spendlens.config import RunSpec
 from spendlens.functions.dimensions import DIMENSIONS
 from spendlens.operators import attribution, campaigns as camp, calendar, rollup
+from spendlens.operators.joins import broadcast_if_small
 from spendlens.plans.analysis import SegmentAnalysis
 from spendlens.sources.logs import LogTables
 
@@ -38,10 +39,10 @@ def logs(spark: SparkSession, data_dir: str) -> LogTables:
     return LogTables.from_folder(spark, data_dir)
 
 
-def credits_for(tables: LogTables, spec: RunSpec, shard: int | None = None, batches: list[int] | None = None):
+def credits_for(tables: LogTables, spec: RunSpec, shard=None, batches: list[int] | None = None):
     """(campaign ids, per-transaction credit) of a run's goal, optionally one shard."""
     shards = spec.campaign_shards if shard is not None else None
-    ids = camp.valid_campaigns(tables.campaigns, spec.goal_type, shards, shard)
+    ids = broadcast_if_small(camp.valid_campaigns(tables.campaigns, spec.goal_type, shards, shard))
     if spec.goal_type == "CPA":
         weights = camp.goal_weights(tables.campaigns, shards, shard)
         return ids, attribution.weighted_conversions(tables.app_events, weights, spec, batches)
@@ -52,12 +53,12 @@ def build_rollup(
     tables: LogTables,
     spec: RunSpec,
     *,
-    shard: int | None = None,
+    shard=None,
     batches: list[int] | None = None,
     approx_devices: bool = False,
     keep_batch: bool = False,
 ) -> DataFrame:
-    """The daily rollup of a run from raw logs (optionally one shard or some batches)."""
+    """The daily rollup of a run from raw logs (optionally some shards or some batches)."""
     ids, credits = credits_for(tables, spec, shard, batches)
     return rollup.daily_rollup(
         tables.impressions, ids, credits, spec, approx_devices=approx_devices, batches=batches, keep_batch=keep_batch

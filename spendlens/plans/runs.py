@@ -46,13 +46,15 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/spendlens_runs/{name}/{stamp}_{uuid.uuid4().hex[:8]}"
 
 
-def store_for(spark: SparkSession, spec: RunSpec, data_dir: str) -> RollupStore:
-    return RollupStore(spark, shared_folder(spark), spec, source=os.path.abspath(data_dir) if "://" not in data_dir else data_dir)
+def store_for(spark: SparkSession, spec: RunSpec, data_dir: str, root: str | None = None) -> RollupStore:
+    """The rollup store of a run over ``data_dir`` (under the shared folder unless ``root`` is given)."""
+    source = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return RollupStore(spark, root or shared_folder(spark), spec, source=source)
 
 
 def rollup_into_store(spark: SparkSession, tables: LogTables, spec: RunSpec, store: RollupStore) -> DataFrame:
     """Build missing store units from the logs and return all stored rows."""
-    store.build(lambda batch, shards: build_rollup(tables, spec, shard=shards, batches=[batch]))
+    store.build(lambda batches, shards: build_rollup(tables, spec, shard=shards, batches=batches, keep_batch=True))
     return store.read()
 
 
@@ -82,10 +84,12 @@ def write_results(analysis: SegmentAnalysis, result: RunResult) -> None:
     export.write_provenance(spark, analysis.spec, result.table_path("run_parameters"))
 
 
-def run_from_logs(spark: SparkSession, data_dir: str, spec: RunSpec, name: str, fmt: str = "parquet") -> RunResult:
+def run_from_logs(
+    spark: SparkSession, data_dir: str, spec: RunSpec, name: str, fmt: str = "parquet", store_root: str | None = None
+) -> RunResult:
     """Whole experiment from raw logs: stored rollup per batch and shard, analysis, results."""
     tables = LogTables.from_folder(spark, data_dir)
-    stored = rollup_into_store(spark, tables, spec, store_for(spark, spec, data_dir))
+    stored = rollup_into_store(spark, tables, spec, store_for(spark, spec, data_dir, store_root))
     result = RunResult(new_run_folder(spark, name), fmt)
     write_results(SegmentAnalysis(analysis_input(stored, spec), spec), result)
     return result

@@ -1,7 +1,7 @@
 """A resumable store of daily rollup rows, one unit per (date batch, campaign shard).
 
-Each batch job writes its units into a fresh attempt folder and then records
-them as complete, naming that attempt, even when a unit holds no rows.  A run
+Each job writes its units into a fresh attempt folder and then records them as
+complete, naming that attempt, even when a unit holds no rows.  A run
 that stops anywhere and starts again recomputes only units that are not
 recorded; an attempt written but never recorded is ignored, so no unit is read
 twice and nothing is ever overwritten or deleted.  The store's
@@ -33,8 +33,8 @@ _UNIT_SCHEMA = T.StructType(
     ]
 )
 
-# Builds the rollup rows of one batch for a set of shards.
-UnitBuilder = Callable[[int, list[int]], DataFrame]
+# Builds rollup rows, with batch_number, for the given batches and shards.
+UnitBuilder = Callable[[list[int], list[int]], DataFrame]
 
 
 class RollupStore:
@@ -66,30 +66,39 @@ class RollupStore:
     def all_units(self) -> list[tuple[int, int]]:
         return [(b, s) for b in range(self.spec.n_batches) for s in range(self.spec.campaign_shards)]
 
-    def build(self, build_units: UnitBuilder) -> list[tuple[int, int]]:
+    def build(self, build_units: UnitBuilder, batches_per_job: int | None = None) -> list[tuple[int, int]]:
         """Compute and record every unit not yet recorded; returns the units computed.
 
-        One Spark job per batch covers all of that batch's missing shards, so
-        the impressions of a batch are scanned once however many shards remain.
+        Missing units are grouped by their set of missing shards, and each group
+        is computed in one Spark job over up to ``batches_per_job`` batches
+        (all of them by default), so the logs are scanned once per job rather
+        than once per unit.  Smaller jobs give finer restart points.
         """
         done = self.completed_units()
-        computed: list[tuple[int, int]] = []
+        by_shards: dict[tuple[int, ...], list[int]] = {}
         for batch in range(self.spec.n_batches):
-            missing = [s for s in range(self.spec.campaign_shards) if (batch, s) not in done]
-            if not missing:
-                continue
-            attempt = uuid.uuid4().hex
-            rows = build_units(batch, missing).select(
-                F.lit(batch).cast("int").alias("batch_number"),
-                (F.col("campaign_id") % F.lit(self.spec.campaign_shards)).cast("int").alias("shard"),
-                *[c for c in self.schema.fieldNames() if c not in ("batch_number", "shard")],
-            )
-            rows.write.partitionBy("batch_number", "shard").parquet(f"{self.rows_path}/attempt={attempt}")
-            units = [(batch, s, attempt) for s in missing]
-            self.spark.createDataFrame(units, _UNIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.units_path)
-            computed += [(batch, s) for s in missing]
+            missing = tuple(s for s in range(self.spec.campaign_shards) if (batch, s) not in done)
+            if missing:
+                by_shards.setdefault(missing, []).append(batch)
+        computed: list[tuple[int, int]] = []
+        for shards, batches in by_shards.items():
+            step = batches_per_job or len(batches)
+            for i in range(0, len(batches), step):
+                computed += self._write_units(build_units, batches[i : i + step], list(shards))
         return computed
 
+    def _write_units(self, build_units: UnitBuilder, batches: list[int], shards: list[int]) -> list[tuple[int, int]]:
+        attempt = uuid.uuid4().hex
+        rows = build_units(batches, shards).select(
+            F.col("batch_number").cast("int").alias("batch_number"),
+            (F.col("campaign_id") % F.lit(self.spec.campaign_shards)).cast("int").alias("shard"),
+            *[c for c in self.schema.fieldNames() if c not in ("batch_number", "shard")],
+        )
+        rows.write.partitionBy("batch_number", "shard").parquet(f"{self.rows_path}/attempt={attempt}")
+        units = [(b, s, attempt) for b in batches for s in shards]
+        self.spark.createDataFrame(units, _UNIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.units_path)
+        return [(b, s) for b in batches for s in shards]
+
     def read(self) -> DataFrame:
         """Rows of recorded units with batch_number and shard (empty with full schema when none).
 

@@ -193,22 +193,22 @@ def test_store_resumes_only_missing_units(spark, scratch):
     spec = COUNTRY_SOURCE_INSTL
     calls = []
 
-    def build(batch, shards):
-        calls.append((batch, tuple(shards)))
-        return build_rollup(tables, spec, shard=shards, batches=[batch])
+    def build(batches, shards):
+        calls.append((tuple(batches), tuple(shards)))
+        return build_rollup(tables, spec, shard=shards, batches=batches, keep_batch=True)
 
-    def crash_on_second_batch(batch, shards):
-        if batch == 1:
+    def crash_on_second_batch(batches, shards):
+        if 1 in batches:
             raise RuntimeError("stopped")
-        return build(batch, shards)
+        return build(batches, shards)
 
     interrupted = RollupStore(spark, f"{scratch}/a", spec, source=data)
     with pytest.raises(RuntimeError):
-        interrupted.build(crash_on_second_batch)
+        interrupted.build(crash_on_second_batch, batches_per_job=1)
     assert interrupted.completed_units() == {(0, 0), (0, 1)}
     calls.clear()
     assert interrupted.build(build) == [(1, 0), (1, 1)]
-    assert calls == [(1, (0, 1))]
+    assert calls == [((1,), (0, 1))]
     assert interrupted.build(build) == []
 
     fresh = RollupStore(spark, f"{scratch}/b", spec, source=data)
