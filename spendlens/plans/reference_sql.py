@@ -288,13 +288,20 @@ _PROOF = (
 _ACTION = "'Decrease segment spend by ' || CAST(recommended_cut_pct AS VARCHAR) || '%'"
 
 EVIDENCE_TEXT_SQL = _stored(f"SELECT campaign_id, app_id, {_SK}, {_PROOF} AS proof, {_ACTION} AS action FROM cuts")
-EXPERIMENT_SEGMENTS_SQL = _stored(
-    f"SELECT campaign_id, app_id, {_SK}, {_PROOF} AS proof, {_ACTION} AS action, attr_spend, attr_evs, segment_cpa, "
-    "camp_cpa, cpa_ratio, spend_share_pct, event_share_pct, bad_days, observed_days, saved_spend_cut_only, "
-    "lost_events_cut_only, campaign_cpa_after_cut_only, campaign_cpa_after_realloc, cpa_improvement_pct_realloc "
-    f"FROM projection ORDER BY cpa_improvement_pct_realloc DESC NULLS LAST, saved_spend_cut_only DESC NULLS LAST, "
-    f"campaign_id, app_id, {_SK}"
-)
+
+
+def _experiment_select(keys: list[str]) -> str:
+    k = ", ".join(keys)
+    return (
+        f"SELECT campaign_id, app_id, {k}, {_PROOF} AS proof, {_ACTION} AS action, attr_spend, attr_evs, segment_cpa, "
+        "camp_cpa, cpa_ratio, spend_share_pct, event_share_pct, bad_days, observed_days, saved_spend_cut_only, "
+        "lost_events_cut_only, campaign_cpa_after_cut_only, campaign_cpa_after_realloc, cpa_improvement_pct_realloc "
+        f"FROM projection ORDER BY cpa_improvement_pct_realloc DESC NULLS LAST, saved_spend_cut_only DESC NULLS LAST, "
+        f"campaign_id, app_id, {k}"
+    )
+
+
+EXPERIMENT_SEGMENTS_SQL = _stored(_experiment_select(_STORED_KEYS))
 SEGMENT_VALUES_SQL = _stored("SELECT * FROM seg_values")
 EXPERIMENT_CAMPAIGNS_SQL = _stored(
     "SELECT * FROM plans ORDER BY cpa_improvement_pct_realloc DESC NULLS LAST, saved_spend DESC NULLS LAST, campaign_id"
@@ -365,6 +372,43 @@ SHARE_SCATTER_DATA_SQL = _stored(
    WHERE campaign_id IN (SELECT campaign_id FROM top_campaigns)) AS axis_limit
 FROM scored WHERE campaign_id IN (SELECT campaign_id FROM top_campaigns)"""
 )
+
+
+
+def _money(x: str) -> str:
+    return f"'$' || format('{{:,.0f}}', coalesce(CASE WHEN isnan({x}) THEN NULL ELSE {x} END, 0.0))"
+
+
+def _count(x: str) -> str:
+    return f"format('{{:,}}', CAST(round_even(coalesce({x}, 0.0), 0) AS BIGINT))"
+
+
+def _pct(x: str) -> str:
+    return f"format('{{:.1f}}', coalesce(CAST({x} AS DOUBLE), 0.0)) || '%'"
+
+
+def _efficiency(x: str, infinite: str = "false") -> str:
+    return (
+        f"CASE WHEN isinf({x}) OR coalesce({infinite}, false) THEN 'Inf' "
+        f"ELSE '$' || format('{{:,.2f}}', coalesce({x}, 0.0)) END"
+    )
+
+
+PROPOSAL_TABLE_SQL = _stored(
+    f"""SELECT CAST(row_number() OVER (ORDER BY cpa_improvement_pct_realloc DESC NULLS LAST, saved_spend DESC NULLS LAST, campaign_id) AS INTEGER) AS proposal_rank,
+  CAST(campaign_id AS VARCHAR) AS campaign, segment_values AS segments, 'Cut recommended segments' AS action,
+  {_money("targeted_spend")} AS segment_spend, {_count("targeted_events")} AS segment_events,
+  {_efficiency("targeted_cpa", "targeted_spend > 0 AND coalesce(targeted_events, 0) = 0")} AS segment_cpa,
+  {_money("saved_spend")} AS saved_spend, {_count("lost_events")} AS reduced_events,
+  {_efficiency("current_cpa")} AS current_cpa, {_pct("cpa_improvement_pct_realloc")} AS est_lift
+FROM plans ORDER BY proposal_rank LIMIT 5"""
+)
+FINDINGS_ROW_SQL = f"""WITH s AS ({RUN_SUMMARY_SQL})
+SELECT {_count("flagged_segments")} AS flagged_segments, {_count("flagged_campaigns")} AS flagged_campaigns,
+  {_money("flagged_spend")} AS flagged_spend, {_pct("flagged_spend_pct")} AS flagged_spend_pct,
+  {_pct("flagged_event_pct")} AS flagged_event_pct
+FROM s"""
+
 STORED_ROLLUP_RELOAD_SQL = "SELECT * FROM rollup_batches WHERE batch_number IN (0, 1, 2, 3)"
 STORED_ROLLUP_VALIDATION_SQL = """SELECT batch_number, day, country_code, source_id, instl, campaign_id, app_id,
   CAST(sum(n) AS BIGINT) AS n_rows, count(*) = 1 AS identical
@@ -405,10 +449,10 @@ weights AS (
 cpi_ids AS (SELECT id AS campaign_id FROM campaigns WHERE goal_type = 'CPI'),
 cal AS (
   SELECT b AS batch_number,
-    strftime(DATE '2026-03-02' + INTERVAL (7 * b) DAY, '%Y-%m-%d') || '-00' AS lo,
-    strftime(least(DATE '2026-03-02' + INTERVAL (7 * b + 6) DAY, DATE '2026-03-15'), '%Y-%m-%d') || '-23' AS bid_hi,
-    strftime(least(DATE '2026-03-02' + INTERVAL (7 * b + 6) DAY, DATE '2026-03-15') + INTERVAL 7 DAY, '%Y-%m-%d') || '-23' AS ev_hi
-  FROM range(0, 2) t(b)
+    strftime(DATE '2026-03-02' + INTERVAL (__BD__ * b) DAY, '%Y-%m-%d') || '-00' AS lo,
+    strftime(least(DATE '2026-03-02' + INTERVAL (__BD__ * b + __BD__ - 1) DAY, DATE '2026-03-15'), '%Y-%m-%d') || '-23' AS bid_hi,
+    strftime(least(DATE '2026-03-02' + INTERVAL (__BD__ * b + __BD__ - 1) DAY, DATE '2026-03-15') + INTERVAL 7 DAY, '%Y-%m-%d') || '-23' AS ev_hi
+  FROM range(0, __NB__) t(b)
 )"""
 
 _CONVERSIONS = """
@@ -443,15 +487,24 @@ _IMPS = f"""
 imps AS (
   SELECT dt, substr(dt, 1, 10) AS day, trans_id, campaign_id, app_id, device_id,
     impression_price * (1 + fee) / 1000 AS cost,
-    CAST(floor(date_diff('day', DATE '2026-03-02', CAST(substr(dt, 1, 10) AS DATE)) / 7) AS INTEGER) AS batch_number,
+    CAST(floor(date_diff('day', DATE '2026-03-02', CAST(substr(dt, 1, 10) AS DATE)) / __BD__) AS INTEGER) AS batch_number,
     {_imp_dims()}
   FROM impressions WHERE dt BETWEEN '2026-03-02-00' AND '2026-03-15-23'
 )"""
 
-_LOG_CTES = "WITH " + ",".join([_GOALS.strip(), _CONVERSIONS.strip(), _IMPS.strip()])
 
 
-def _rollup_sql(keys: list[str], required: list[str], goal: str, campaigns_filter: str = "") -> str:
+def _log_ctes(batch_days: int = 7) -> str:
+    """Goal, conversion and impression CTEs for the two-week run with batches of ``batch_days``."""
+    n_batches = -(-14 // batch_days)
+    text = "WITH " + ",".join([_GOALS.strip(), _CONVERSIONS.strip(), _IMPS.strip()])
+    return text.replace("__BD__", str(batch_days)).replace("__NB__", str(n_batches))
+
+
+_LOG_CTES = _log_ctes(7)
+
+
+def _rollup_sql(keys: list[str], required: list[str], goal: str, campaigns_filter: str = "", batch_days: int = 7) -> str:
     k = ", ".join(keys)
     req = " AND ".join(f"i.{c} IS NOT NULL" for c in required) or "true"
     if goal == "CPA":
@@ -462,7 +515,7 @@ def _rollup_sql(keys: list[str], required: list[str], goal: str, campaigns_filte
         ids, credit, join = "cpi_ids", "CAST(coalesce(sum(c.install_total), 0) AS BIGINT) AS total_installs", "inst"
         on = "c.batch_number = i.batch_number AND c.campaign_id = i.campaign_id AND c.trans_id = i.trans_id"
         select_credit = "c.install_total"
-    return f"""{_LOG_CTES}
+    return f"""{_log_ctes(batch_days)}
 SELECT i.day, {", ".join("i." + c for c in keys)}, i.campaign_id, i.app_id, sum(i.cost) AS spend, {credit},
   CAST(count(i.trans_id) AS BIGINT) AS impressions, CAST(count(DISTINCT i.device_id) AS BIGINT) AS imp_devices
 FROM imps i LEFT JOIN {join} c ON {on}
@@ -482,6 +535,13 @@ _ALL = ["source_id", "zip", "device_type", "network_type", "region_code", "wait"
         "has_video", "has_banner", "h", "is_native", "tps", "ask_sup", "pcta_sup"]
 ROLLUP_CPA_ALL_DIMENSIONS_SQL = _rollup_sql(["country_code", *_ALL], [c for c in _ALL if c != "skippable"], "CPA")
 ROLLUP_CPA_SHARD_SQL = _rollup_sql(["source_id"], ["source_id"], "CPA", "AND i.campaign_id % 2 = 1")
+ROLLUP_CPA_DAILY_BATCHES_SQL = _rollup_sql(["source_id"], ["source_id"], "CPA", batch_days=1)
+ROLLUP_BATCH_ORDER_SQL = f"""WITH r AS ({ROLLUP_CPA_SOURCE_SQL})
+SELECT CAST(floor(date_diff('day', DATE '2026-03-02', CAST(day AS DATE)) / 7) AS INTEGER) AS batch_number,
+  row_number() OVER (PARTITION BY floor(date_diff('day', DATE '2026-03-02', CAST(day AS DATE)) / 7)
+                     ORDER BY day, campaign_id, spend DESC NULLS LAST, source_id NULLS LAST, app_id NULLS LAST) AS row_in_batch,
+  day, source_id, campaign_id, app_id, spend, goal_events, impressions, imp_devices
+FROM r"""
 
 CAMPAIGN_SCAN_SQL = "SELECT id AS campaign_id, application_id FROM campaigns WHERE goal_type = 'CPA' AND id % 2 = 1"
 GOAL_WEIGHTS_SQL = f"{_LOG_CTES}\nSELECT campaign_id, event_id, weight FROM weights"
@@ -543,6 +603,25 @@ SEGMENTS_SCORED_CPI_SOURCE_SQL = (
     + "\nSELECT * FROM scored"
 )
 
+
+
+def _run_from_logs_sql(keys: list[str], required: list[str], goal: str) -> str:
+    """The experiment table of a run from raw logs, with the stored-rollup cleaning rules."""
+    rollup = _rollup_sql(keys, required, goal).replace(_LOG_CTES, "").strip()
+    measure = "CAST(total_installs AS DOUBLE)" if goal == "CPI" else "goal_events"
+    source = (
+        f"SELECT day, {', '.join(keys)}, campaign_id, app_id, spend, {measure} AS goal_events, impressions, imp_devices "
+        f"FROM ({rollup})"
+    )
+    return _LOG_CTES + ",\n" + _analysis_ctes(source, keys).strip() + "\n" + _experiment_select(keys)
+
+
+EXPERIMENT_RUN_CPA_SOURCE_SQL = _run_from_logs_sql(["source_id"], ["source_id"], "CPA")
+EXPERIMENT_RUN_CPI_COUNTRY_SOURCE_INSTL_SQL = _run_from_logs_sql(
+    ["country_code", "source_id", "instl"], ["source_id", "instl"], "CPI"
+)
+EXPERIMENT_RUN_CPA_COUNTRY_WAIT_SQL = _run_from_logs_sql(["country_code", "wait"], ["wait"], "CPA")
+
 ORACLE_SQL: dict[str, str] = {
     "paid_rows": PAID_ROWS_SQL,
     "removed_campaigns": REMOVED_CAMPAIGNS_SQL,
@@ -594,4 +673,12 @@ ORACLE_SQL: dict[str, str] = {
     "stream_weighted_conversions": WEIGHTED_CONVERSIONS_SQL,
     "stream_install_counts": INSTALL_COUNTS_SQL,
     "stream_rollup_cpa_source": ROLLUP_CPA_SOURCE_SQL,
+    "rollup_cpa_daily_batches": ROLLUP_CPA_DAILY_BATCHES_SQL,
+    "rollup_batch_order": ROLLUP_BATCH_ORDER_SQL,
+    "proposal_table": PROPOSAL_TABLE_SQL,
+    "findings_row": FINDINGS_ROW_SQL,
+    "experiment_run_cpa_source": EXPERIMENT_RUN_CPA_SOURCE_SQL,
+    "experiment_run_cpi_country_source_instl": EXPERIMENT_RUN_CPI_COUNTRY_SOURCE_INSTL_SQL,
+    "experiment_run_cpa_country_wait": EXPERIMENT_RUN_CPA_COUNTRY_WAIT_SQL,
+    "experiment_run_from_stored_rollup": EXPERIMENT_SEGMENTS_SQL,
 }
