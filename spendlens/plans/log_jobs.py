@@ -71,10 +71,12 @@ def campaign_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def goal_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event kinds and weights of each valid CPA campaign's goal list."""
     return camp.goal_weights(logs(spark, data_dir).campaigns)
 
 
 def goal_list_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPA campaigns whose goal list is unusable or partly ignored, one row per problem."""
     return camp.goal_list_problems(logs(spark, data_dir).campaigns, "CPA")
 
 
@@ -104,26 +106,31 @@ def attribution_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impression_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every in-run impression with its cost and all dimensions as stored."""
     return rollup.impression_segments(logs(spark, data_dir).impressions, LOG_RUN)
 
 
 def weighted_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted goal events per batch, campaign and transaction."""
     tables = logs(spark, data_dir)
     return attribution.weighted_conversions(tables.app_events, camp.goal_weights(tables.campaigns), LOG_RUN)
 
 
 def install_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installs per batch, campaign and transaction for CPI campaigns."""
     tables = logs(spark, data_dir)
     return attribution.install_counts(tables.installs, camp.valid_campaigns(tables.campaigns, "CPI"), CPI_RUN)
 
 
 def attributed_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CPA impression with the weighted conversions of its own batch window."""
     tables = logs(spark, data_dir)
     ids, credits = credits_for(tables, LOG_RUN)
     return attribution.attributed_impressions(tables.impressions, ids, credits, LOG_RUN)
 
 
 def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CPA campaign: goal events that credit no impression."""
     tables = logs(spark, data_dir)
     return attribution.unattributed_conversions(
         tables.impressions,
@@ -135,10 +142,12 @@ def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_cpa_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily CPA rollup by source."""
     return build_rollup(logs(spark, data_dir), LOG_RUN)
 
 
 def rollup_cpi_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily CPI rollup by source."""
     return build_rollup(logs(spark, data_dir), CPI_RUN)
 
 
@@ -146,27 +155,33 @@ COUNTRY_SOURCE_INSTL = replace(LOG_RUN, dimensions=("source_id", "instl"), inclu
 
 
 def rollup_cpa_country_source_instl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily CPA rollup by country, source and interstitial flag."""
     return build_rollup(logs(spark, data_dir), COUNTRY_SOURCE_INSTL)
 
 
 def rollup_cpi_country_source_instl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily CPI rollup by country, source and interstitial flag."""
     return build_rollup(logs(spark, data_dir), replace(COUNTRY_SOURCE_INSTL, goal_type="CPI"))
 
 
 def rollup_cpa_country_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily CPA rollup by country and creative width."""
     return build_rollup(logs(spark, data_dir), replace(LOG_RUN, dimensions=("wait",), include_country_code=True))
 
 
 def rollup_cpa_skippable_rewarded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily CPA rollup by rewarded and skippable flags (missing skippable is 'false')."""
     return build_rollup(logs(spark, data_dir), replace(LOG_RUN, dimensions=("rewarded", "skippable")))
 
 
 def rollup_cpa_geo_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily CPA rollup by zip, region, device type and network type."""
     spec = replace(LOG_RUN, dimensions=("zip", "region_code", "device_type", "network_type"))
     return build_rollup(logs(spark, data_dir), spec)
 
 
 def rollup_cpa_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily CPA rollup by country and all sixteen dimensions."""
     spec = replace(LOG_RUN, dimensions=tuple(DIMENSIONS), include_country_code=True)
     return build_rollup(logs(spark, data_dir), spec)
 
@@ -187,6 +202,7 @@ def rollup_cpa_approx_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_batch_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CPA source rollup with each row's position in its batch's export order."""
     return rollup.batch_export_order(rollup_cpa_source(spark, data_dir), LOG_RUN)
 
 

@@ -118,21 +118,25 @@ CPA_COUNTRY_WAIT_RUN = replace(LOG_RUN, dimensions=("wait",), include_country_co
 
 
 def experiment_run_cpa_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole CPA experiment by source from raw logs; returns its experiment table."""
     result = run_from_logs(spark, data_dir, CPA_SOURCE_RUN, "cpa_source")
     return experiment_segments_of(spark, result, CPA_SOURCE_RUN)
 
 
 def experiment_run_cpi_country_source_instl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole CPI experiment by country, source and interstitial flag from raw logs."""
     result = run_from_logs(spark, data_dir, CPI_COUNTRY_SOURCE_INSTL_RUN, "cpi_country_source_instl")
     return experiment_segments_of(spark, result, CPI_COUNTRY_SOURCE_INSTL_RUN)
 
 
 def experiment_run_cpa_country_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole CPA experiment by country and creative width from raw logs."""
     result = run_from_logs(spark, data_dir, CPA_COUNTRY_WAIT_RUN, "cpa_country_wait")
     return experiment_segments_of(spark, result, CPA_COUNTRY_WAIT_RUN)
 
 
 def experiment_run_from_stored_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis half only, from the stored rollup batches; returns the experiment table."""
     result = run_from_stored_rollup(spark, data_dir, STORED_RUN, STORED_BATCHES, "stored_rollup")
     return experiment_segments_of(spark, result, STORED_RUN)
 

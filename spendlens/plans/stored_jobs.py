@@ -50,44 +50,54 @@ def stored_rollup_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned paid rollup rows: parsed day, Monday week, trimmed keys, positive spend."""
     return stored_analysis(spark, data_dir).paid
 
 
 def removed_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns left out of the analysis for having fewer than two segments."""
     return stored_analysis(spark, data_dir).removed_campaigns
 
 
 def campaign_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per eligible campaign: totals, CPA and event rate that segments are judged against."""
     return stored_analysis(spark, data_dir).baseline
 
 
 def segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (campaign, app, key): totals, active days and weeks, with the campaign baseline."""
     return stored_analysis(spark, data_dir).segment_totals
 
 
 def segment_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment: CPA, shares, raw and smoothed event rates, and shortfall measures."""
     from spendlens.operators.scoring import EFFICIENCY_COLUMNS
 
     return stored_analysis(spark, data_dir).efficiency.select(*SEGMENT_KEY, *EFFICIENCY_COLUMNS)
 
 
 def campaign_day_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (day, campaign): spend, events, impressions and the event rate."""
     return stored_analysis(spark, data_dir).day_rates
 
 
 def segment_day_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (day, campaign, key): whether the smoothed event rate fell well below the campaign's."""
     return stored_analysis(spark, data_dir).day_flags
 
 
 def segment_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (campaign, key): observed and bad days, exact median day spend, bad-day share."""
     return stored_analysis(spark, data_dir).consistency()
 
 
 def segment_consistency_approx_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As segment_consistency with an approximate median day spend."""
     return stored_analysis(spark, data_dir).consistency(approx_median=True)
 
 
 def segments_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments result table: metrics, consistency and the robust underperformance flag."""
     return stored_analysis(spark, data_dir).scored
 
 
@@ -111,12 +121,14 @@ def flagged_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cut_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged segments with the recommended cut size from the strength of their evidence."""
     return stored_analysis(spark, data_dir).cuts.select(
         *SEGMENT_KEY, "cpa_ratio", "smoothed_rate_ratio", "event_to_spend_share_ratio", "bad_days", "recommended_cut_pct"
     )
 
 
 def segment_cut_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flagged segment's cut alone: savings, losses, CPA after cutting or reallocating."""
     return stored_analysis(spark, data_dir).projection.select(
         *SEGMENT_KEY,
         "recommended_cut_pct",
@@ -136,32 +148,39 @@ def segment_cut_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evidence_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evidence and action text for each flagged segment."""
     from spendlens.operators.actions import evidence_columns
 
     return stored_analysis(spark, data_dir).cuts.select(*SEGMENT_KEY, *evidence_columns())
 
 
 def experiment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked experiment table of flagged segments with evidence and projections."""
     return stored_analysis(spark, data_dir).experiment_segments
 
 
 def segment_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign: flagged row count and its first twelve segment labels."""
     return stored_analysis(spark, data_dir).segment_values
 
 
 def experiment_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign: all flagged segments cut together, with savings and CPA projections."""
     return stored_analysis(spark, data_dir).experiment_campaigns
 
 
 def paid_rows_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible paid rows marked with their segment's flag, for weekly shares."""
     return stored_analysis(spark, data_dir).paid_rows_flagged
 
 
 def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week: total and flagged spend and events, with flagged percentages."""
     return stored_analysis(spark, data_dir).weekly_summary
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: run parameters, row funnel, segment counts and flagged totals."""
     return stored_analysis(spark, data_dir).run_summary
 
 
@@ -173,33 +192,41 @@ def threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (grid point, scored segment) pair the segment satisfies."""
     return stored_analysis(spark, data_dir).threshold_candidates
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid point: segments and campaigns caught, spend saved and events lost."""
     return stored_analysis(spark, data_dir).threshold_backtest
 
 
 def recommended_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feasible grid point saving the most spend (none when nothing is feasible)."""
     return stored_analysis(spark, data_dir).recommended_thresholds
 
 
 def worst_campaign_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every segment of the fifteen campaigns with the largest projected gains."""
     return stored_analysis(spark, data_dir).worst_campaign_segment_summary
 
 
 def top_segments_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: the eight largest segments of each top campaign."""
     return stored_analysis(spark, data_dir).top_segments_per_campaign
 
 
 def share_scatter_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: spend share against event share for the top campaigns' segments."""
     return stored_analysis(spark, data_dir).share_scatter_data
 
 
 def proposal_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five campaign proposals as display text."""
     return stored_analysis(spark, data_dir).proposal_table
 
 
 def findings_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run's headline findings as display text."""
     return stored_analysis(spark, data_dir).findings_row
 
