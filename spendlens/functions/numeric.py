@@ -56,3 +56,13 @@ def shortest_decimal_text(col, digits: int) -> Column:
         .when(rounded == F.lit(-POS_INF), F.lit("-inf"))
         .otherwise(trimmed)
     )
+
+
+# Decimal places kept when ranking on computed doubles: sums taken in a
+# different order differ far below this, so they cannot reorder a ranking.
+RANK_DIGITS = 9
+
+
+def rank_value(name: str) -> Column:
+    """A computed measure rounded for ranking, so ties stay ties across plans."""
+    return F.round(F.col(name), RANK_DIGITS)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.config import Rules, Thresholds
-from spendlens.functions.numeric import is_true, safe_div, shortest_decimal_text
+from spendlens.functions.numeric import is_true, rank_value, safe_div, shortest_decimal_text
 from spendlens.functions.text import segment_label
 
 
@@ -122,8 +122,8 @@ EXPERIMENT_MEASURES = [
 def segment_rank(segment_columns: list[str]) -> list[Column]:
     """Experiment rank: lift, then saved spend (both descending, nulls last), then key."""
     return [
-        F.col("cpa_improvement_pct_realloc").desc_nulls_last(),
-        F.col("saved_spend_cut_only").desc_nulls_last(),
+        rank_value("cpa_improvement_pct_realloc").desc_nulls_last(),
+        rank_value("saved_spend_cut_only").desc_nulls_last(),
         F.col("campaign_id").asc_nulls_last(),
         F.col("app_id").asc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in segment_columns],
@@ -184,8 +184,8 @@ CAMPAIGN_PLAN_COLUMNS = [
 
 def campaign_rank() -> list[Column]:
     return [
-        F.col("cpa_improvement_pct_realloc").desc_nulls_last(),
-        F.col("saved_spend").desc_nulls_last(),
+        rank_value("cpa_improvement_pct_realloc").desc_nulls_last(),
+        rank_value("saved_spend").desc_nulls_last(),
         F.col("campaign_id").asc_nulls_last(),
     ]
 

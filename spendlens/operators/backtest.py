@@ -1,22 +1,25 @@
 """Threshold backtest: sweep a grid of thresholds over the scored segments.
 
 The grid is a fixed product of parameter axes (216 points by default), so it is
-broadcast with a proven size bound.  Each scored segment is matched against
-the grid in one broadcast nested-loop join, segments that cannot match even
-the loosest grid point being filtered out first; one aggregate then scores
-every grid point.
+broadcast with a proven size bound.  Whether a segment meets a grid point is
+decided axis by axis, so the backtest first reduces each segment to one bit
+mask per axis (which of that axis's values it passes) and sums segments with
+the same masks within a campaign.  Only these few rows per campaign are
+matched against the grid, so the work does not multiply the segment count by
+the grid size; segments that fail even the loosest grid point are dropped
+before anything else.
 """
 
 from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens.config import Rules, Thresholds
-from spendlens.functions.numeric import is_true
+from spendlens.functions.numeric import is_true, rank_value
 
 GRID_COLUMNS = ["min_cpa_ratio", "max_smoothed_rate_ratio", "min_imps", "min_spend_share_pct", "min_bad_day_share"]
 
@@ -87,7 +90,55 @@ def threshold_candidates(scored: DataFrame, grid: DataFrame, segment_columns: li
 
 
 def backtest_rank() -> list:
-    return [F.col("feasible").desc(), F.col("spend_saved_pct").desc_nulls_last(), F.col("grid_id").asc()]
+    """Feasible first, then saving (rounded, so summation order cannot reorder ties), then grid_id."""
+    return [F.col("feasible").desc(), rank_value("spend_saved_pct").desc_nulls_last(), F.col("grid_id").asc()]
+
+
+def _pass_mask(values, passes) -> Column:
+    """Bit i is set when the segment passes the axis's i-th value."""
+    bits = [F.when(is_true(passes(v)), F.lit(1 << i)).otherwise(F.lit(0)) for i, v in enumerate(values)]
+    out = bits[0]
+    for b in bits[1:]:
+        out = out + b
+    return out
+
+
+def _axis_masks(scored: DataFrame, t: Thresholds, rules: Rules) -> DataFrame:
+    c = F.col
+    loose_share = is_true(c("event_to_spend_share_ratio") <= F.lit(t.max_event_to_spend_share_ratio))
+    return scored.where(is_true(c("excess_spend_vs_campaign_cpa") > F.lit(0.0))).select(
+        "campaign_id",
+        "attr_spend",
+        "attr_evs",
+        _pass_mask(rules.grid_min_cpa_ratio, lambda v: c("cpa_ratio") >= F.lit(v)).alias("m_cpa"),
+        _pass_mask(
+            rules.grid_max_smoothed_rate_ratio, lambda v: (c("smoothed_rate_ratio") <= F.lit(v)) | loose_share
+        ).alias("m_rate"),
+        _pass_mask(rules.grid_min_imps, lambda v: c("attr_imps") >= F.lit(v)).alias("m_imps"),
+        _pass_mask(rules.grid_min_spend_share_pct, lambda v: c("spend_share_pct") >= F.lit(v)).alias("m_share"),
+        _pass_mask(rules.grid_min_bad_day_share, lambda v: c("bad_day_share") >= F.lit(v)).alias("m_bad"),
+    )
+
+
+def _has_bit(mask: str, index: str) -> Column:
+    return F.expr(f"(({mask} >> {index}) & 1) = 1")
+
+
+def _indexed_grid(grid: DataFrame, rules: Rules) -> DataFrame:
+    """The grid with each point's index on every axis (grid_id is a mixed-radix number)."""
+    sizes = [
+        len(rules.grid_min_cpa_ratio),
+        len(rules.grid_max_smoothed_rate_ratio),
+        len(rules.grid_min_imps),
+        len(rules.grid_min_spend_share_pct),
+        len(rules.grid_min_bad_day_share),
+    ]
+    names = ["i_cpa", "i_rate", "i_imps", "i_share", "i_bad"]
+    cols, stride = [], 1
+    for name, size in reversed(list(zip(names, sizes))):
+        cols.append(((F.col("grid_id") / F.lit(stride)).cast("int") % F.lit(size)).alias(name))
+        stride *= size
+    return grid.select("*", *cols)
 
 
 def threshold_backtest(
@@ -98,12 +149,25 @@ def threshold_backtest(
     Savings assume a flat cut of every matched segment, as shares of the total
     over all scored segments.  Grid points that match nothing stay, as zeros.
     """
-    pairs = threshold_candidates(scored, grid, segment_columns, t, rules)
-    per_point = pairs.groupBy("grid_id").agg(
-        F.count(F.lit(1)).alias("n_segments"),
+    masks = ["m_cpa", "m_rate", "m_imps", "m_share", "m_bad"]
+    grouped = (
+        _axis_masks(scored, t, rules)
+        .where((F.col("m_cpa") > 0) & (F.col("m_rate") > 0) & (F.col("m_imps") > 0) & (F.col("m_share") > 0) & (F.col("m_bad") > 0))
+        .groupBy("campaign_id", *masks)
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("attr_spend").alias("_s"), F.sum("attr_evs").alias("_e"))
+    )
+    points = _indexed_grid(grid, rules)
+    match = (
+        _has_bit("m_cpa", "i_cpa") & _has_bit("m_rate", "i_rate") & _has_bit("m_imps", "i_imps")
+        & _has_bit("m_share", "i_share") & _has_bit("m_bad", "i_bad")
+    )
+    per_point = grouped.join(F.broadcast(points.select("grid_id", "i_cpa", "i_rate", "i_imps", "i_share", "i_bad")), match).groupBy(
+        "grid_id"
+    ).agg(
+        F.sum("_n").alias("n_segments"),
         F.count_distinct("campaign_id").alias("n_campaigns"),
-        F.sum("attr_spend").alias("_spend"),
-        F.sum("attr_evs").alias("_evs"),
+        F.sum("_s").alias("_spend"),
+        F.sum("_e").alias("_evs"),
     )
     # A single row of totals: a proven one-row side, joined on a constant key.
     totals = scored.agg(

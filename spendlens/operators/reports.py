@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.config import Rules, RunSpec
-from spendlens.functions.numeric import safe_div
+from spendlens.functions.numeric import rank_value, safe_div
 from spendlens.functions.text import count_text, efficiency_text, money_text, percent_text, segment_label
 from spendlens.operators.actions import campaign_rank
 
@@ -141,7 +141,7 @@ def worst_campaign_drilldown(scored: DataFrame, top: DataFrame, segment_columns:
     return out.orderBy(
         F.col("robust_underperf").desc(),
         F.col("campaign_id").asc(),
-        F.col("spend_share_pct").desc_nulls_last(),
+        rank_value("spend_share_pct").desc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in segment_columns],
         F.col("app_id").asc_nulls_last(),
     ).drop("robust_underperf")
@@ -151,7 +151,7 @@ def top_segments_per_campaign(scored: DataFrame, top: DataFrame, segment_columns
     """Chart data: each top campaign's largest segments by spend share."""
     rows = scored.join(F.broadcast(top.select("campaign_id")), "campaign_id", "left_semi")
     order = [
-        F.col("spend_share_pct").desc_nulls_last(),
+        rank_value("spend_share_pct").desc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in segment_columns],
         F.col("app_id").asc_nulls_last(),
     ]

@@ -196,7 +196,7 @@ plans AS (
 ),
 top_campaigns AS (
   SELECT * FROM plans
-  ORDER BY cpa_improvement_pct_realloc DESC NULLS LAST, saved_spend DESC NULLS LAST, campaign_id LIMIT 15
+  ORDER BY round(cpa_improvement_pct_realloc, 9) DESC NULLS LAST, round(saved_spend, 9) DESC NULLS LAST, campaign_id LIMIT 15
 ),
 grid AS (
   SELECT CAST(row_number() OVER (ORDER BY a.i, b.i, c.i, d.i, e.i) - 1 AS INTEGER) AS grid_id,
@@ -296,7 +296,7 @@ def _experiment_select(keys: list[str]) -> str:
         f"SELECT campaign_id, app_id, {k}, {_PROOF} AS proof, {_ACTION} AS action, attr_spend, attr_evs, segment_cpa, "
         "camp_cpa, cpa_ratio, spend_share_pct, event_share_pct, bad_days, observed_days, saved_spend_cut_only, "
         "lost_events_cut_only, campaign_cpa_after_cut_only, campaign_cpa_after_realloc, cpa_improvement_pct_realloc "
-        f"FROM projection ORDER BY cpa_improvement_pct_realloc DESC NULLS LAST, saved_spend_cut_only DESC NULLS LAST, "
+        f"FROM projection ORDER BY round(cpa_improvement_pct_realloc, 9) DESC NULLS LAST, round(saved_spend_cut_only, 9) DESC NULLS LAST, "
         f"campaign_id, app_id, {k}"
     )
 
@@ -304,7 +304,7 @@ def _experiment_select(keys: list[str]) -> str:
 EXPERIMENT_SEGMENTS_SQL = _stored(_experiment_select(_STORED_KEYS))
 SEGMENT_VALUES_SQL = _stored("SELECT * FROM seg_values")
 EXPERIMENT_CAMPAIGNS_SQL = _stored(
-    "SELECT * FROM plans ORDER BY cpa_improvement_pct_realloc DESC NULLS LAST, saved_spend DESC NULLS LAST, campaign_id"
+    "SELECT * FROM plans ORDER BY round(cpa_improvement_pct_realloc, 9) DESC NULLS LAST, round(saved_spend, 9) DESC NULLS LAST, campaign_id"
 )
 PAID_ROWS_FLAGGED_SQL = _stored(
     f"SELECT e.day, e.week, e.campaign_id, e.app_id, {', '.join('e.' + c for c in _STORED_KEYS)}, e.spend, e.goal_events, "
@@ -342,23 +342,23 @@ RUN_SUMMARY_SQL = _stored(
 )
 THRESHOLD_GRID_SQL = _stored("SELECT * FROM grid ORDER BY grid_id")
 THRESHOLD_CANDIDATES_SQL = _stored("SELECT * FROM candidates")
-THRESHOLD_BACKTEST_SQL = _stored("SELECT * FROM backtest ORDER BY feasible DESC, spend_saved_pct DESC, grid_id")
+THRESHOLD_BACKTEST_SQL = _stored("SELECT * FROM backtest ORDER BY feasible DESC, round(spend_saved_pct, 9) DESC, grid_id")
 RECOMMENDED_THRESHOLDS_SQL = _stored(
-    "SELECT * FROM backtest WHERE feasible ORDER BY spend_saved_pct DESC, grid_id LIMIT 1"
+    "SELECT * FROM backtest WHERE feasible ORDER BY round(spend_saved_pct, 9) DESC, grid_id LIMIT 1"
 )
 WORST_CAMPAIGN_DRILLDOWN_SQL = _stored(
     f"""SELECT campaign_id, app_id, {_SK}, CASE WHEN robust_underperf THEN 'recommended_cut' ELSE 'other_segment' END AS flag,
   attr_spend, attr_evs, segment_cpa, camp_cpa, cpa_ratio, spend_share_pct, event_share_pct, event_to_spend_share_ratio,
   smoothed_rate_ratio, bad_days, observed_days, bad_day_share
 FROM scored WHERE campaign_id IN (SELECT campaign_id FROM top_campaigns)
-ORDER BY robust_underperf DESC, campaign_id, spend_share_pct DESC NULLS LAST, {_SK}, app_id"""
+ORDER BY robust_underperf DESC, campaign_id, round(spend_share_pct, 9) DESC NULLS LAST, {_SK}, app_id"""
 )
 TOP_SEGMENTS_PER_CAMPAIGN_SQL = _stored(
     f"""SELECT r.campaign_id, r.app_id, {', '.join('r.' + c for c in _STORED_KEYS)}, CAST(r.segment_rank AS INTEGER) AS segment_rank,
   {" || ' + ' || ".join('r.' + c for c in _STORED_KEYS)} || CASE WHEN r.robust_underperf THEN ' *' ELSE '' END AS label,
   r.spend_share_pct, coalesce(r.event_share_pct, 0.0) AS event_share_pct,
   t.targeted_spend_pct, t.targeted_event_pct, t.cpa_improvement_pct_realloc
-FROM (SELECT *, row_number() OVER (PARTITION BY campaign_id ORDER BY spend_share_pct DESC NULLS LAST, {_SK}, app_id) AS segment_rank
+FROM (SELECT *, row_number() OVER (PARTITION BY campaign_id ORDER BY round(spend_share_pct, 9) DESC NULLS LAST, {_SK}, app_id) AS segment_rank
       FROM scored WHERE campaign_id IN (SELECT campaign_id FROM top_campaigns)) r
 JOIN top_campaigns t USING (campaign_id)
 WHERE r.segment_rank <= 8"""
@@ -395,7 +395,7 @@ def _efficiency(x: str, infinite: str = "false") -> str:
 
 
 PROPOSAL_TABLE_SQL = _stored(
-    f"""SELECT CAST(row_number() OVER (ORDER BY cpa_improvement_pct_realloc DESC NULLS LAST, saved_spend DESC NULLS LAST, campaign_id) AS INTEGER) AS proposal_rank,
+    f"""SELECT CAST(row_number() OVER (ORDER BY round(cpa_improvement_pct_realloc, 9) DESC NULLS LAST, round(saved_spend, 9) DESC NULLS LAST, campaign_id) AS INTEGER) AS proposal_rank,
   CAST(campaign_id AS VARCHAR) AS campaign, segment_values AS segments, 'Cut recommended segments' AS action,
   {_money("targeted_spend")} AS segment_spend, {_count("targeted_events")} AS segment_events,
   {_efficiency("targeted_cpa", "targeted_spend > 0 AND coalesce(targeted_events, 0) = 0")} AS segment_cpa,

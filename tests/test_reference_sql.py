@@ -3,10 +3,10 @@
 import pytest
 
 from compare import compare, duckdb_connection
-from spendlens.plans import log_jobs, reference_sql, stored_jobs
+from spendlens.plans import log_jobs, reference_sql, runs, stored_jobs
 from spendlens.streaming import jobs as stream_jobs
 
-JOB_MODULES = (stored_jobs, log_jobs, stream_jobs)
+JOB_MODULES = (stored_jobs, log_jobs, runs, stream_jobs)
 
 
 def job(name):
