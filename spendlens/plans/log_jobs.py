@@ -19,7 +19,8 @@ from spendlens.functions.dimensions import DIMENSIONS
 from spendlens.operators import attribution, campaigns as camp, calendar, rollup
 from spendlens.operators.joins import broadcast_if_small
 from spendlens.plans.analysis import SegmentAnalysis
-from spendlens.sources.logs import LogTables
+from spendlens.sources import export
+from spendlens.sources.logs import LogTables, rollup_schema
 
 # The raw-log run: CPA by source, two weeks, 7-day batches and buffer, 2 shards.
 LOG_RUN = RunSpec(
@@ -142,8 +143,12 @@ def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_cpa_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily CPA rollup by source."""
-    return build_rollup(logs(spark, data_dir), LOG_RUN)
+    """Daily CPA rollup by source, written as one folder per date batch."""
+    rows = build_rollup(logs(spark, data_dir), LOG_RUN, keep_batch=True)
+    path = f"{export.new_output_folder(spark, 'rollup_cpa_source')}/rollup"
+    rows.write.partitionBy("batch_number").parquet(path)
+    schema = rollup_schema(LOG_RUN.segment_columns, "CPA", with_batch=True)
+    return spark.read.schema(schema).parquet(path).drop("batch_number")
 
 
 def rollup_cpi_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,8 +207,25 @@ def rollup_cpa_approx_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_batch_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CPA source rollup with each row's position in its batch's export order."""
-    return rollup.batch_export_order(rollup_cpa_source(spark, data_dir), LOG_RUN)
+    """The CPA source rollup with each row's position in its batch's export order.
+
+    The rows are also written one folder per batch, each batch's files holding
+    its rows in that order (day, campaign, spend descending, key, app).
+    """
+    rows = build_rollup(logs(spark, data_dir), LOG_RUN, keep_batch=True)
+    order = [
+        F.col("batch_number").asc(),
+        F.col("day").asc(),
+        F.col("campaign_id").asc_nulls_last(),
+        F.col("spend").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in LOG_RUN.segment_columns],
+        F.col("app_id").asc_nulls_last(),
+    ]
+    path = f"{export.new_output_folder(spark, 'rollup_batch_order')}/rollup"
+    export.write_in_order(rows, path, order, partition_by=["batch_number"])
+    schema = rollup_schema(LOG_RUN.segment_columns, "CPA", with_batch=True)
+    stored = spark.read.schema(schema).parquet(path).drop("batch_number")
+    return rollup.batch_export_order(stored, LOG_RUN)
 
 
 def segments_scored_cpi_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,6 @@ cluster's shared folder (``spark.checkpoint.dir``); nothing is overwritten.
 from __future__ import annotations
 
 import os
-import time
-import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +40,7 @@ class RunResult:
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs under the shared folder."""
-    stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
-    return f"{shared_folder(spark)}/spendlens_runs/{name}/{stamp}_{uuid.uuid4().hex[:8]}"
+    return export.new_output_folder(spark, name)
 
 
 def store_for(spark: SparkSession, spec: RunSpec, data_dir: str, root: str | None = None) -> RollupStore:

@@ -12,9 +12,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.config import RunSpec
+from spendlens.operators.actions import campaign_rank, segment_rank
+from spendlens.operators.backtest import backtest_rank
 from spendlens.plans.analysis import SegmentAnalysis
+from spendlens.sources.export import write_and_reload
 from spendlens.sources.stored_rollup import duplicate_keys, read_stored_rollup, reload_batches
 
 # The stored run: CPA, country plus source and interstitial flag, four 7-day batches.
@@ -30,6 +34,11 @@ STORED_KEY = STORED_RUN.segment_columns
 SEGMENT_KEY = ["campaign_id", "app_id", *STORED_KEY]
 
 
+def _written(spark: SparkSession, df: DataFrame, table: str, order: list | None = None) -> DataFrame:
+    """Write a result table of the stored run into a fresh folder and return the stored rows."""
+    return write_and_reload(spark, df, "stored_run_tables", table, order)
+
+
 def stored_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored_rollup(spark, f"{data_dir}/rollup_batches.parquet", STORED_KEY)
 
@@ -97,8 +106,8 @@ def segment_consistency_approx_median(spark: SparkSession, data_dir: str) -> Dat
 
 
 def segments_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segments result table: metrics, consistency and the robust underperformance flag."""
-    return stored_analysis(spark, data_dir).scored
+    """The segments result table: metrics, consistency and the robust underperformance flag (written)."""
+    return _written(spark, stored_analysis(spark, data_dir).scored, "segments")
 
 
 def flagged_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +164,9 @@ def evidence_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranked experiment table of flagged segments with evidence and projections."""
-    return stored_analysis(spark, data_dir).experiment_segments
+    """The ranked experiment table of flagged segments with evidence and projections (written)."""
+    table = stored_analysis(spark, data_dir).experiment_segments
+    return _written(spark, table, "experiment_segments", segment_rank(STORED_KEY))
 
 
 def segment_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +175,8 @@ def segment_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per campaign: all flagged segments cut together, with savings and CPA projections."""
-    return stored_analysis(spark, data_dir).experiment_campaigns
+    """Per campaign: all flagged segments cut together, with savings and CPA projections (written)."""
+    return _written(spark, stored_analysis(spark, data_dir).experiment_campaigns, "experiment_campaigns", campaign_rank())
 
 
 def paid_rows_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,13 +185,13 @@ def paid_rows_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per week: total and flagged spend and events, with flagged percentages."""
-    return stored_analysis(spark, data_dir).weekly_summary
+    """Per week: total and flagged spend and events, with flagged percentages (written)."""
+    return _written(spark, stored_analysis(spark, data_dir).weekly_summary, "weekly_summary", [F.col("week")])
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: run parameters, row funnel, segment counts and flagged totals."""
-    return stored_analysis(spark, data_dir).run_summary
+    """One row: run parameters, row funnel, segment counts and flagged totals (written)."""
+    return _written(spark, stored_analysis(spark, data_dir).run_summary, "run_summary")
 
 
 def threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,18 +207,18 @@ def threshold_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per grid point: segments and campaigns caught, spend saved and events lost."""
-    return stored_analysis(spark, data_dir).threshold_backtest
+    """Per grid point: segments and campaigns caught, spend saved and events lost (written)."""
+    return _written(spark, stored_analysis(spark, data_dir).threshold_backtest, "threshold_backtest", backtest_rank())
 
 
 def recommended_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feasible grid point saving the most spend (none when nothing is feasible)."""
-    return stored_analysis(spark, data_dir).recommended_thresholds
+    """The feasible grid point saving the most spend, none when nothing is feasible (written)."""
+    return _written(spark, stored_analysis(spark, data_dir).recommended_thresholds, "recommended_thresholds")
 
 
 def worst_campaign_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every segment of the fifteen campaigns with the largest projected gains."""
-    return stored_analysis(spark, data_dir).worst_campaign_segment_summary
+    """Every segment of the fifteen campaigns with the largest projected gains (written)."""
+    return _written(spark, stored_analysis(spark, data_dir).worst_campaign_segment_summary, "worst_campaign_segment_summary")
 
 
 def top_segments_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:

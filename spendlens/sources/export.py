@@ -7,11 +7,15 @@ text ("") kept apart from null, which is written as backslash-N.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens.config import RunSpec
+from spendlens.session import shared_folder
 
 CSV_OPTIONS = {
     "header": "true",
@@ -101,3 +105,36 @@ def read_provenance(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PROVENANCE_SCHEMA).json(path).select(
         *[F.col(f.name) for f in PROVENANCE_SCHEMA.fields]
     )
+
+
+def write_in_order(df: DataFrame, path: str, order: list, partition_by: list[str] | None = None) -> None:
+    """Write rows in a global order: range-partitioned sort, so part files follow each other.
+
+    With ``partition_by`` a prefix of the order, every partition folder's files
+    hold its rows in order without a second sort.
+    """
+    writer = df.orderBy(*order).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def new_output_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's outputs under the cluster's shared folder."""
+    stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+    return f"{shared_folder(spark)}/spendlens_runs/{name}/{stamp}_{uuid.uuid4().hex[:8]}"
+
+
+def write_and_reload(spark: SparkSession, df: DataFrame, job: str, table: str, order: list | None = None) -> DataFrame:
+    """Write a job's result table into a fresh folder and return the stored rows.
+
+    Returning the stored copy means later use reads the written table instead
+    of recomputing the job; ``order`` restores a ranking after reading.
+    """
+    path = f"{new_output_folder(spark, job)}/{table}"
+    if order:
+        write_in_order(df, path, order)
+    else:
+        write_table(df, path)
+    stored = spark.read.parquet(path)
+    return stored.orderBy(*order) if order else stored
