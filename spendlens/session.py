@@ -14,18 +14,36 @@ from pyspark.sql import SparkSession
 
 # Settings a run relies on; they are applied only where the session leaves them unset.
 RECOMMENDED_CONF = {
+    # Hour keys and days are UTC.
     "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution: coalesce small shuffle partitions, turn joins with a
+    # small runtime side into broadcasts, and split skewed partitions (one
+    # campaign may hold a large share of all impressions).
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+}
+
+# Starting points for a large cluster reading tens of terabytes: enough initial
+# shuffle partitions that each holds a few hundred megabytes before adaptive
+# coalescing, and scan splits that keep a task's input well inside executor memory.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
 }
 
 
-def build_session(app_name: str = "spendlens", master: str | None = None, conf: dict | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "spendlens", master: str | None = None, conf: dict | None = None, cluster: bool = False
+) -> SparkSession:
+    """A session with the recommended settings (plus ``CLUSTER_CONF`` when ``cluster``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    settings = {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -21,10 +21,23 @@ class MissingBatchError(LookupError):
 
 
 def read_stored_rollup(
-    spark: SparkSession, path: str, segment_columns: list[str] = ROLLUP_KEY_COLUMNS, goal_type: str = "CPA"
+    spark: SparkSession,
+    path: str,
+    segment_columns: list[str] = ROLLUP_KEY_COLUMNS,
+    goal_type: str = "CPA",
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Read a stored rollup (Parquet) with dimensions as text."""
-    return spark.read.schema(rollup_schema(segment_columns, goal_type, with_batch=True)).parquet(path)
+    """Read a stored rollup with its dimensions as text (Parquet, or CSV with a header).
+
+    The schema is declared, so CSV values such as 'NA', '007' or ' us ' stay
+    text exactly as written instead of being inferred as null or numbers.
+    """
+    schema = rollup_schema(segment_columns, goal_type, with_batch=True)
+    if fmt == "csv":
+        from spendlens.sources.export import CSV_OPTIONS
+
+        return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def reload_batches(stored: DataFrame, batches: Iterable[int]) -> DataFrame:

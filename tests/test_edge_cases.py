@@ -239,3 +239,16 @@ def test_plan_pushes_dt_filter_and_avoids_python(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(dt), GreaterThanOrEqual(dt,2026-03-02-00)" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_stored_rollup_csv_keeps_text(spark, scratch):
+    from spendlens.sources import export
+    from spendlens.sources.logs import rollup_schema
+    from spendlens.sources.stored_rollup import read_stored_rollup
+
+    schema = rollup_schema(["country_code", "source_id", "instl"], "CPA", with_batch=True)
+    rows = [(0, "2026-02-02", "NA", "007", "1", 5, 6, 1.5, None, 10, 3), (1, "2026-02-09", " us ", "", None, 5, None, 2.0, 1.0, 4, 1)]
+    df = spark.createDataFrame(rows, schema)
+    export.write_table(df, f"{scratch}/batches", "csv")
+    back = read_stored_rollup(spark, f"{scratch}/batches", fmt="csv")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
