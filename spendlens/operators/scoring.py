@@ -111,17 +111,30 @@ def segment_efficiency(totals: DataFrame, t: Thresholds) -> DataFrame:
     )
 
 
-def campaign_day_rates(eligible: DataFrame) -> DataFrame:
-    """Per (day, campaign), null apps included: spend, events, impressions, event rate."""
-    return eligible.groupBy("day", "campaign_id").agg(
-        F.sum("spend").alias("camp_day_spend"),
-        F.sum("goal_events").alias("camp_day_evs"),
-        F.sum("impressions").cast("long").alias("camp_day_imps"),
+def segment_days(eligible: DataFrame, segment_columns: list[str]) -> DataFrame:
+    """Per (day, campaign, key), all apps and null apps together: spend, events, impressions."""
+    return eligible.groupBy("day", "campaign_id", *segment_columns).agg(
+        F.sum("spend").alias("day_spend"),
+        F.sum("goal_events").alias("day_evs"),
+        F.sum("impressions").cast("long").alias("day_imps"),
+    )
+
+
+def campaign_day_rates(days: DataFrame) -> DataFrame:
+    """Per (day, campaign), null apps included: spend, events, impressions, event rate.
+
+    Summed from the segment-day totals, which are already far fewer rows than
+    the eligible rollup rows.
+    """
+    return days.groupBy("day", "campaign_id").agg(
+        F.sum("day_spend").alias("camp_day_spend"),
+        F.sum("day_evs").alias("camp_day_evs"),
+        F.sum("day_imps").cast("long").alias("camp_day_imps"),
     ).select("*", safe_div("camp_day_evs", "camp_day_imps").alias("camp_day_ev_rate"))
 
 
 def segment_day_flags(
-    eligible: DataFrame, day_rates: DataFrame, segment_columns: list[str], t: Thresholds, rules: Rules
+    days: DataFrame, day_rates: DataFrame, segment_columns: list[str], t: Thresholds, rules: Rules
 ) -> DataFrame:
     """Per (day, campaign, key), all apps together: is the smoothed rate well below the campaign's?
 
@@ -129,11 +142,6 @@ def segment_day_flags(
     without events (rate 0) or with an unknown rate is never bad.
     """
     k = F.lit(float(t.k_attr_imps))
-    days = eligible.groupBy("day", "campaign_id", *segment_columns).agg(
-        F.sum("spend").alias("day_spend"),
-        F.sum("goal_events").alias("day_evs"),
-        F.sum("impressions").cast("long").alias("day_imps"),
-    )
     rates = day_rates.select("day", "campaign_id", "camp_day_ev_rate")
     joined = days.join(rates, ["day", "campaign_id"], "left")
     smoothed = (F.col("day_evs") + k * F.col("camp_day_ev_rate")) / (F.col("day_imps") + k)

@@ -66,12 +66,14 @@ def analysis_input(stored: DataFrame, spec: RunSpec) -> DataFrame:
 def write_results(analysis: SegmentAnalysis, result: RunResult) -> None:
     """Write the eight result tables and the run parameters.
 
-    The segments table is written first and read back, so every later table
-    starts from stored scores instead of recomputing them, and the lineage of
-    each later job is short.
+    The eligible rows are checkpointed to the shared folder first; the segments
+    table is written next and read back, so every later table starts from
+    stored rows instead of recomputing them, and the lineage of each later
+    job is short.
     """
     spark = analysis.spark
     fmt = result.fmt
+    analysis.checkpoint_eligible()
     scored = analysis.scored
     export.write_table(scored, result.table_path("segments"), fmt)
     analysis.use_scores(export.read_table(spark, result.table_path("segments"), scored.schema, fmt))

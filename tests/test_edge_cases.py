@@ -234,8 +234,9 @@ def test_csv_round_trip_keeps_text_and_infinity(spark, scratch):
 
 def test_plan_pushes_dt_filter_and_avoids_python(spark, data_root):
     from spendlens.plans import log_jobs
+    from spendlens.sources.logs import LogTables
 
-    df = log_jobs.rollup_cpa_source(spark, f"{data_root}/sf0.01")
+    df = log_jobs.build_rollup(LogTables.from_folder(spark, f"{data_root}/sf0.01"), log_jobs.LOG_RUN)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(dt), GreaterThanOrEqual(dt,2026-03-02-00)" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
