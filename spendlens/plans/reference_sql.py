@@ -242,6 +242,7 @@ def _stored(select: str) -> str:
 PAID_ROWS_SQL = _stored(
     f"SELECT day, week, {_SK}, campaign_id, app_id, spend, goal_events, impressions, imp_devices FROM paid"
 )
+CAMPAIGN_SEGMENT_COUNTS_SQL = _stored("SELECT campaign_id, CAST(n_segments AS BIGINT) AS n_segments FROM seg_counts")
 REMOVED_CAMPAIGNS_SQL = _stored("SELECT campaign_id, CAST(n_segments AS BIGINT) AS n_segments FROM seg_counts WHERE n_segments < 2")
 CAMPAIGN_BASELINE_SQL = _stored(
     "SELECT campaign_id, camp_spend, camp_evs, camp_imps, camp_devices, camp_active_days, camp_cpa, camp_ev_rate FROM base"
@@ -621,10 +622,12 @@ EXPERIMENT_RUN_CPI_COUNTRY_SOURCE_INSTL_SQL = _run_from_logs_sql(
     ["country_code", "source_id", "instl"], ["source_id", "instl"], "CPI"
 )
 EXPERIMENT_RUN_CPA_COUNTRY_WAIT_SQL = _run_from_logs_sql(["country_code", "wait"], ["wait"], "CPA")
+EXPERIMENT_RUN_CPI_SOURCE_SQL = _run_from_logs_sql(["source_id"], ["source_id"], "CPI")
 
 ORACLE_SQL: dict[str, str] = {
     "paid_rows": PAID_ROWS_SQL,
     "removed_campaigns": REMOVED_CAMPAIGNS_SQL,
+    "campaign_segment_counts": CAMPAIGN_SEGMENT_COUNTS_SQL,
     "campaign_baseline": CAMPAIGN_BASELINE_SQL,
     "segment_totals": SEGMENT_TOTALS_SQL,
     "segment_efficiency": SEGMENT_EFFICIENCY_SQL,
@@ -681,4 +684,6 @@ ORACLE_SQL: dict[str, str] = {
     "experiment_run_cpi_country_source_instl": EXPERIMENT_RUN_CPI_COUNTRY_SOURCE_INSTL_SQL,
     "experiment_run_cpa_country_wait": EXPERIMENT_RUN_CPA_COUNTRY_WAIT_SQL,
     "experiment_run_from_stored_rollup": EXPERIMENT_SEGMENTS_SQL,
+    "experiment_run_cpi_source": EXPERIMENT_RUN_CPI_SOURCE_SQL,
+    "stream_rollup_cpi_source": ROLLUP_CPI_SOURCE_SQL,
 }

@@ -114,6 +114,7 @@ def experiment_segments_of(spark: SparkSession, result: RunResult, spec: RunSpec
 CPA_SOURCE_RUN = LOG_RUN
 CPI_COUNTRY_SOURCE_INSTL_RUN = replace(COUNTRY_SOURCE_INSTL, goal_type="CPI")
 CPA_COUNTRY_WAIT_RUN = replace(LOG_RUN, dimensions=("wait",), include_country_code=True)
+CPI_SOURCE_RUN = replace(LOG_RUN, goal_type="CPI")
 
 
 def experiment_run_cpa_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +135,12 @@ def experiment_run_cpa_country_wait(spark: SparkSession, data_dir: str) -> DataF
     return experiment_segments_of(spark, result, CPA_COUNTRY_WAIT_RUN)
 
 
+def experiment_run_cpi_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole CPI experiment by source from raw logs; installs are the goal events."""
+    result = run_from_logs(spark, data_dir, CPI_SOURCE_RUN, "cpi_source")
+    return experiment_segments_of(spark, result, CPI_SOURCE_RUN)
+
+
 def experiment_run_from_stored_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis half only, from the stored rollup batches; returns the experiment table."""
     result = run_from_stored_rollup(spark, data_dir, STORED_RUN, STORED_BATCHES, "stored_rollup")

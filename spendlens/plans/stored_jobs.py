@@ -63,6 +63,11 @@ def paid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_analysis(spark, data_dir).paid
 
 
+def campaign_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign with paid rows: its number of distinct segment keys (the campaign gate's input)."""
+    return stored_analysis(spark, data_dir).segment_counts
+
+
 def removed_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns left out of the analysis for having fewer than two segments."""
     return stored_analysis(spark, data_dir).removed_campaigns

@@ -85,25 +85,35 @@ def stream_install_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain_install_counts(spark, data_dir, CPI_RUN, root)
 
 
-def stream_rollup_cpa_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily CPA source rollup maintained from the impression and event streams.
+def maintain_rollup(spark: SparkSession, data_dir: str, spec: RunSpec, root: str) -> DataFrame:
+    """Stage streaming impressions exactly once and roll them up against maintained credit.
 
-    Impressions are staged exactly once; conversions are maintained as a
-    watermarked aggregation.  The staged impressions are then rolled up
-    against the current conversion credit; rows of a day are final once the
-    event stream has passed its batch's conversion window end.
+    Conversions (CPA) or installs (CPI) are maintained as a watermarked
+    aggregation; rows of a day are final once the conversion stream has passed
+    its batch's conversion window end.
     """
-    spec = LOG_RUN
-    root = stream_root(spark, "rollup_cpa_source", data_dir, spec)
     campaigns = read_table(spark, data_dir, "campaigns")
-    ids = camp.valid_campaigns(campaigns, "CPA")
+    ids = camp.valid_campaigns(campaigns, spec.goal_type)
     dims = segment_dimensions(spec.dimensions, spec.include_country_code)
     impressions = read_table_stream(spark, data_dir, "impressions", IMPRESSIONS_SCHEMA)
     staging = f"{root}/impressions"
     start_file_sink(staged_impressions(impressions, ids, spec, dims), staging, f"{root}/impressions_checkpoint").awaitTermination()
-    credits = maintain_weighted_conversions(spark, data_dir, spec, f"{root}/conversions")
+    if spec.goal_type == "CPA":
+        credits = maintain_weighted_conversions(spark, data_dir, spec, f"{root}/conversions")
+    else:
+        credits = maintain_install_counts(spark, data_dir, spec, f"{root}/installs")
     if not path_exists(spark, staging):
         staged = spark.createDataFrame([], staged_impressions(read_table(spark, data_dir, "impressions"), ids, spec, dims).schema)
     else:
         staged = spark.read.parquet(staging)
     return aggregate_rollup(staged, credits, spec)
+
+
+def stream_rollup_cpa_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily CPA source rollup maintained from the impression and event streams."""
+    return maintain_rollup(spark, data_dir, LOG_RUN, stream_root(spark, "rollup_cpa_source", data_dir, LOG_RUN))
+
+
+def stream_rollup_cpi_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily CPI source rollup maintained from the impression and install streams."""
+    return maintain_rollup(spark, data_dir, CPI_RUN, stream_root(spark, "rollup_cpi_source", data_dir, CPI_RUN))
