@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.config import Rules, RunSpec, Thresholds
 from spendlens.operators import actions, backtest, cleaning, reports, scoring
-from spendlens.session import ensure_checkpoint_dir
 
 RESULT_TABLES = (
     "segments",
@@ -196,19 +195,6 @@ class SegmentAnalysis:
         "findings_row",
     )
 
-    def checkpoint_eligible(self) -> None:
-        """Materialise the eligible rows once in the shared checkpoint folder.
-
-        Every aggregate of a full run then reads them from there instead of
-        re-cleaning the rollup, and lineage stays short if executors are lost.
-        """
-        ensure_checkpoint_dir(self.spark)
-        self.__dict__["eligible"] = self.eligible.checkpoint(eager=True)
-        for name in ("baseline", "segment_totals", "efficiency", "segment_days", "day_rates", "day_flags", "scored"):
-            self.__dict__.pop(name, None)
-        for name in self._FROM_SCORES:
-            self.__dict__.pop(name, None)
-
     def use_scores(self, scored: DataFrame) -> None:
         """Continue from stored segment scores (e.g. read back after writing them)."""
         self.__dict__["scored"] = scored

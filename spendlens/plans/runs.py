@@ -10,6 +10,7 @@ cluster's shared folder (``spark.checkpoint.dir``); nothing is overwritten.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,10 @@ from spendlens.sources.rollup_store import RollupStore
 from spendlens.sources.stored_rollup import reload_batches
 
 
+# Result tables written at the same time by one run.
+WRITE_THREADS = 4
+
+
 @dataclass(frozen=True)
 class RunResult:
     """Where a run wrote its tables, and the format it used."""
@@ -66,21 +71,23 @@ def analysis_input(stored: DataFrame, spec: RunSpec) -> DataFrame:
 def write_results(analysis: SegmentAnalysis, result: RunResult) -> None:
     """Write the eight result tables and the run parameters.
 
-    The eligible rows are checkpointed to the shared folder first; the segments
-    table is written next and read back, so every later table starts from
-    stored rows instead of recomputing them, and the lineage of each later
-    job is short.
+    The rollup already comes from a stored table; the segments table is written
+    first and read back, so every later table starts from stored scores
+    instead of recomputing them, and the lineage of each later job is short.
     """
     spark = analysis.spark
     fmt = result.fmt
-    analysis.checkpoint_eligible()
     scored = analysis.scored
     export.write_table(scored, result.table_path("segments"), fmt)
     analysis.use_scores(export.read_table(spark, result.table_path("segments"), scored.schema, fmt))
-    for name, table in analysis.result_tables().items():
-        if name != "segments":
-            export.write_table(table, result.table_path(name), fmt)
-    export.write_provenance(spark, analysis.spec, result.table_path("run_parameters"))
+    tables = {name: df for name, df in analysis.result_tables().items() if name != "segments"}
+    # The remaining tables are independent, mostly small jobs: submit them
+    # together so the scheduler can run them side by side.
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        futures = [pool.submit(export.write_table, df, result.table_path(name), fmt) for name, df in tables.items()]
+        futures.append(pool.submit(export.write_provenance, spark, analysis.spec, result.table_path("run_parameters")))
+        for future in futures:
+            future.result()
 
 
 def run_from_logs(
@@ -172,11 +179,11 @@ def result_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
     export.write_table(analysis.scored, scores_path, "parquet")
     analysis.use_scores(spark.read.parquet(scores_path))
     tables = {"rollup": raw, **analysis.result_tables()}
-    reports = []
-    for name, table in tables.items():
-        path = f"{folder}/{name}"
-        export.write_table(table, path, "csv")
-        reports.append(export.round_trip_report(spark, name, table, path, "csv"))
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        futures = [pool.submit(export.write_table, df, f"{folder}/{name}", "csv") for name, df in tables.items()]
+        for future in futures:
+            future.result()
+    reports = [export.round_trip_report(spark, name, df, f"{folder}/{name}", "csv") for name, df in tables.items()]
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
