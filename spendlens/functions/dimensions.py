@@ -40,7 +40,7 @@ class Dimension:
 
 
 # The dimension catalogue: name, source column, map key (None for a plain
-# column) and default.  These names, sources and keys are the log contract.
+# column) and default.  These names, sources and keys follow the log schema.
 DIMENSIONS: dict[str, Dimension] = {
     d.name: d
     for d in (

@@ -624,7 +624,25 @@ EXPERIMENT_RUN_CPI_COUNTRY_SOURCE_INSTL_SQL = _run_from_logs_sql(
 EXPERIMENT_RUN_CPA_COUNTRY_WAIT_SQL = _run_from_logs_sql(["country_code", "wait"], ["wait"], "CPA")
 EXPERIMENT_RUN_CPI_SOURCE_SQL = _run_from_logs_sql(["source_id"], ["source_id"], "CPI")
 
-ORACLE_SQL: dict[str, str] = {
+ROLLUP_STORE_RESUME_SQL = f"""WITH r AS ({ROLLUP_CPA_COUNTRY_SOURCE_INSTL_SQL})
+SELECT CAST(floor(date_diff('day', DATE '2026-03-02', CAST(day AS DATE)) / 7) AS INTEGER) AS batch_number,
+  CAST(campaign_id % 2 AS INTEGER) AS shard, day, country_code, source_id, instl, campaign_id, app_id,
+  spend, goal_events, impressions, imp_devices
+FROM r"""
+
+# The parameters of the CPA source run, as stored beside its results.
+RUN_PROVENANCE_SQL = """SELECT ['source_id'] AS dimension_names, 'CPA' AS goal_type, false AS include_country_code,
+  DATE '2026-03-02' AS start_date, DATE '2026-03-15' AS end_date,
+  7 AS attribution_buffer_days, 7 AS batch_days, 2 AS campaign_shards,
+  MAP {'min_campaign_spend': 100.0, 'min_events_campaign': 1.0, 'min_segment_spend': 5.0,
+       'min_segment_imps': 100.0, 'min_spend_share_pct': 1.0, 'min_active_days': 3.0, 'min_bad_days': 3.0,
+       'min_bad_days_ratio': 0.67, 'min_cpa_ratio': 3.0, 'min_campaign_segments': 2.0,
+       'max_smoothed_rate_ratio': 0.75, 'max_event_to_spend_share_ratio': 0.6, 'k_attr_imps': 100.0,
+       'default_cut_pct': 25.0, 'medium_cut_pct': 35.0, 'high_cut_pct': 50.0, 'max_event_loss_pct': 5.0}
+    AS thresholds
+FROM (SELECT count(*) FROM campaigns)"""
+
+JOB_SQL: dict[str, str] = {
     "paid_rows": PAID_ROWS_SQL,
     "removed_campaigns": REMOVED_CAMPAIGNS_SQL,
     "campaign_segment_counts": CAMPAIGN_SEGMENT_COUNTS_SQL,
@@ -686,4 +704,6 @@ ORACLE_SQL: dict[str, str] = {
     "experiment_run_from_stored_rollup": EXPERIMENT_SEGMENTS_SQL,
     "experiment_run_cpi_source": EXPERIMENT_RUN_CPI_SOURCE_SQL,
     "stream_rollup_cpi_source": ROLLUP_CPI_SOURCE_SQL,
+    "rollup_store_resume": ROLLUP_STORE_RESUME_SQL,
+    "run_provenance": RUN_PROVENANCE_SQL,
 }

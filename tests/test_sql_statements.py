@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare, duckdb_connection
-from spendlens.plans import log_jobs, reference_sql, runs, stored_jobs
+from spendlens.plans import log_jobs, sql_statements, runs, stored_jobs
 from spendlens.streaming import jobs as stream_jobs
 
 JOB_MODULES = (stored_jobs, log_jobs, runs, stream_jobs)
@@ -16,7 +16,7 @@ def job(name):
     raise KeyError(name)
 
 
-NAMES = sorted(reference_sql.ORACLE_SQL)
+NAMES = sorted(sql_statements.JOB_SQL)
 FOLDERS = ("sf0.01", "odd")
 
 
@@ -27,7 +27,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_sql_statements(spark, folder, name):
     path, con = folder
-    ok, message = compare(job(name)(spark, path), con, reference_sql.ORACLE_SQL[name])
+    ok, message = compare(job(name)(spark, path), con, sql_statements.JOB_SQL[name])
     assert ok, f"{name}: {message}"
