@@ -119,15 +119,27 @@ class EpochLog:
 
     Each micro-batch writes its updated rows to ``epoch=<id>/attempt=<uuid>``;
     a replayed micro-batch carries the same values, so reading the newest epoch
-    per key gives exactly-once results without overwriting anything.
+    per key gives exactly-once results without overwriting anything.  Every
+    ``compact_every`` epochs the current values are folded into a snapshot
+    (``snapshots/upto=<id>``); reads then take the newest snapshot plus the
+    epochs after it, pruning older epoch folders by their partition value.
     """
 
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], compact_every: int = 50):
         self.path = path
         self.keys = keys
+        self.compact_every = compact_every
+
+    @property
+    def updates_path(self) -> str:
+        return f"{self.path}/updates"
+
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.path}/snapshots"
 
     def _write(self, updates: DataFrame, epoch_id: int) -> None:
-        updates.write.parquet(f"{self.path}/epoch={epoch_id}/attempt={uuid.uuid4().hex}")
+        updates.write.parquet(f"{self.updates_path}/epoch={epoch_id}/attempt={uuid.uuid4().hex}")
 
     def start(self, updates: DataFrame, checkpoint: str) -> StreamingQuery:
         return (
@@ -138,18 +150,47 @@ class EpochLog:
             .start()
         )
 
+    def _snapshot_epoch(self, spark: SparkSession) -> int | None:
+        """Epoch covered by the newest snapshot holding rows (one small aggregate)."""
+        if not path_exists(spark, self.snapshots_path):
+            return None
+        done = spark.read.parquet(self.snapshots_path).select(F.max("upto")).first()[0]
+        return None if done is None else int(done)
+
+    def _newest_values(self, spark: SparkSession, schema, through: int | None = None) -> DataFrame:
+        """Newest value per key from the latest snapshot and the epochs after it."""
+        values = [c for c in schema.fieldNames() if c not in self.keys]
+        upto = self._snapshot_epoch(spark)
+        rows = spark.read.parquet(self.updates_path).select(*self.keys, *values, "epoch")
+        if through is not None:
+            rows = rows.where(F.col("epoch") <= through)
+        if upto is not None:
+            snapshot = spark.read.parquet(self.snapshots_path).where(F.col("upto") == upto)
+            rows = rows.where(F.col("epoch") > upto).unionByName(
+                snapshot.select(*self.keys, *values, F.col("upto").alias("epoch"))
+            )
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
+        return newest.select(*self.keys, *[F.col(f"_v.{c}").cast(schema[c].dataType).alias(c) for c in values])
+
     def latest(self, spark: SparkSession, schema) -> DataFrame:
         """The newest value of every key (empty with ``schema`` before any update)."""
-        if not path_exists(spark, self.path):
+        if not path_exists(spark, self.updates_path):
             return spark.createDataFrame([], schema)
-        log = spark.read.parquet(self.path)
-        values = [c for c in schema.fieldNames() if c not in self.keys]
-        newest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("epoch")).alias("_v")
-        )
-        return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(
-            *[F.col(f.name).cast(f.dataType) for f in schema.fields]
+        newest = self._newest_values(spark, schema)
+        return newest.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+    def compact(self, spark: SparkSession, schema) -> bool:
+        """Fold the log into a new snapshot once ``compact_every`` epochs have passed since the last."""
+        if not path_exists(spark, self.updates_path):
+            return False
+        newest = spark.read.parquet(self.updates_path).select(F.max("epoch")).first()[0]
+        upto = self._snapshot_epoch(spark)
+        if newest is None or newest - (upto if upto is not None else -1) < self.compact_every:
+            return False
+        self._newest_values(spark, schema, through=int(newest)).write.parquet(
+            f"{self.snapshots_path}/upto={int(newest)}"
         )
+        return True
 
 
 def staged_impressions(impressions: DataFrame, campaign_ids: DataFrame, spec: RunSpec, dims) -> DataFrame:

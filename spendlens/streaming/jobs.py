@@ -49,7 +49,7 @@ INSTALL_SCHEMA = T.StructType([*WEIGHTED_SCHEMA.fields[:3], T.StructField("insta
 
 def stream_root(spark: SparkSession, job: str, data_dir: str, spec: RunSpec) -> str:
     source = data_dir if "://" in data_dir else os.path.abspath(data_dir)
-    key = stable_key({**spec.rollup_key(), "source": source, "job": job})
+    key = stable_key({**spec.rollup_key(), "source": source, "job": job, "layout": 2})
     return f"{shared_folder(spark)}/spendlens_streams/{job}_{key}"
 
 
@@ -58,8 +58,9 @@ def maintain_weighted_conversions(
 ) -> DataFrame:
     weights = camp.goal_weights(read_table(spark, data_dir, "campaigns"))
     events = read_table_stream(spark, data_dir, "app_events", APP_EVENTS_SCHEMA)
-    log = EpochLog(f"{root}/updates", CREDIT_KEYS)
+    log = EpochLog(f"{root}/log", CREDIT_KEYS)
     log.start(weighted_conversion_updates(events, weights, spec, lateness), f"{root}/checkpoint").awaitTermination()
+    log.compact(spark, WEIGHTED_SCHEMA)
     return log.latest(spark, WEIGHTED_SCHEMA)
 
 
@@ -68,8 +69,9 @@ def maintain_install_counts(
 ) -> DataFrame:
     ids = camp.valid_campaigns(read_table(spark, data_dir, "campaigns"), "CPI")
     installs = read_table_stream(spark, data_dir, "installs", INSTALLS_SCHEMA)
-    log = EpochLog(f"{root}/updates", CREDIT_KEYS)
+    log = EpochLog(f"{root}/log", CREDIT_KEYS)
     log.start(install_count_updates(installs, ids, spec, lateness), f"{root}/checkpoint").awaitTermination()
+    log.compact(spark, INSTALL_SCHEMA)
     return log.latest(spark, INSTALL_SCHEMA)
 
 

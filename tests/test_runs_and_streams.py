@@ -121,3 +121,19 @@ def test_cpi_rollup_scores_installs(spark, data_root):
         raw.withColumn("goal_events", F.col("total_installs").cast("double")), log_jobs.CPI_RUN
     ).scored
     assert scored.count() == direct.count() > 0
+
+
+def test_epoch_log_snapshots_keep_the_newest_values(spark, scratch):
+    from pyspark.sql import types as T
+
+    from spendlens.streaming.conversions import EpochLog
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    log = EpochLog(f"{scratch}/log", ["k"], compact_every=2)
+    updates = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)], [("a", 9)]]
+    for epoch, rows in enumerate(updates):
+        log._write(spark.createDataFrame(rows, schema), epoch)
+        log.compact(spark, schema)
+    assert log._snapshot_epoch(spark) == 3
+    got = sorted(tuple(r) for r in log.latest(spark, schema).collect())
+    assert got == [("a", 9), ("b", 7), ("c", 5)]
