@@ -71,8 +71,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext's reliable checkpoints at the shared folder if not yet set."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_folder(spark)}/checkpoints")

@@ -63,9 +63,6 @@ class RollupStore:
             return set()
         return {(r["batch_number"], r["shard"]) for r in self._units().collect()}
 
-    def all_units(self) -> list[tuple[int, int]]:
-        return [(b, s) for b in range(self.spec.n_batches) for s in range(self.spec.campaign_shards)]
-
     def build(self, build_units: UnitBuilder, batches_per_job: int | None = None) -> list[tuple[int, int]]:
         """Compute and record every unit not yet recorded; returns the units computed.
 

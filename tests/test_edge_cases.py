@@ -7,7 +7,6 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spendlens.config import RunSpec
 from spendlens.functions.numeric import shortest_decimal_text
