@@ -126,23 +126,16 @@ def attributed_impressions(
     return joined.select("batch_number", "dt", "campaign_id", "app_id", "trans_id", "device_id", "cost", "event_total")
 
 
-def unattributed_conversions(
-    impressions: DataFrame, app_events: DataFrame, campaign_ids: DataFrame, weights: DataFrame, spec: RunSpec
-) -> DataFrame:
-    """Per campaign, goal events (and their weight) that credit no impression.
+def unattributed_credit(impressions: DataFrame, credit_rows: DataFrame, campaign_ids: DataFrame, spec: RunSpec) -> DataFrame:
+    """Per campaign, credit rows (dt, campaign_id, trans_id, w) that credit no impression.
 
-    A goal event is credited when an in-run impression of the same campaign and
-    trans_id belongs to a batch whose conversion window holds the event's dt.
-    Identical (dt, campaign, trans_id) rows share one fate, so events are first
+    A row is credited when an in-run impression of the same campaign and
+    trans_id belongs to a batch whose conversion window holds the row's dt.
+    Identical (dt, campaign, trans_id) rows share one fate, so rows are first
     collapsed to those keys with their counts; no per-row identity is needed.
     """
-    goals = broadcast_if_small(weights.where(F.col("weight").isNotNull()).select("campaign_id", "event_id", "weight"))
-    events = (
-        app_events.where(in_any_conversion_window(F.col("dt"), spec))
-        .where(F.col("trans_id").isNotNull() & F.col("event_id").isNotNull())
-        .join(goals, ["campaign_id", "event_id"], "inner")
-        .groupBy("dt", "campaign_id", "trans_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w"))
+    rows = credit_rows.groupBy("dt", "campaign_id", "trans_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("w").alias("w")
     )
     seen = (
         impressions_in_run(impressions, campaign_ids, spec)
@@ -151,13 +144,41 @@ def unattributed_conversions(
         .distinct()
     )
     credited = (
-        with_conversion_batches(events.select("dt", "campaign_id", "trans_id"), spec)
+        with_conversion_batches(rows.select("dt", "campaign_id", "trans_id"), spec)
         .join(seen, ["batch_number", "campaign_id", "trans_id"], "left_semi")
         .select("dt", "campaign_id", "trans_id")
         .distinct()
     )
     return (
-        events.join(credited, ["dt", "campaign_id", "trans_id"], "left_anti")
+        rows.join(credited, ["dt", "campaign_id", "trans_id"], "left_anti")
         .groupBy("campaign_id")
-        .agg(F.sum("n").cast("long").alias("unmatched_events"), F.sum("w").alias("unmatched_weight"))
+        .agg(F.sum("n").cast("long").alias("unmatched"), F.sum("w").alias("unmatched_weight"))
+    )
+
+
+def unattributed_conversions(
+    impressions: DataFrame, app_events: DataFrame, campaign_ids: DataFrame, weights: DataFrame, spec: RunSpec
+) -> DataFrame:
+    """Per CPA campaign, goal events (and their weight) that credit no impression."""
+    goals = broadcast_if_small(weights.where(F.col("weight").isNotNull()).select("campaign_id", "event_id", "weight"))
+    events = (
+        app_events.where(in_any_conversion_window(F.col("dt"), spec))
+        .where(F.col("trans_id").isNotNull() & F.col("event_id").isNotNull())
+        .join(goals, ["campaign_id", "event_id"], "inner")
+        .select("dt", "campaign_id", "trans_id", F.col("weight").alias("w"))
+    )
+    out = unattributed_credit(impressions, events, campaign_ids, spec)
+    return out.select("campaign_id", F.col("unmatched").alias("unmatched_events"), "unmatched_weight")
+
+
+def unattributed_installs(impressions: DataFrame, installs: DataFrame, campaign_ids: DataFrame, spec: RunSpec) -> DataFrame:
+    """Per CPI campaign, installs with a known install time that credit no impression."""
+    ids = broadcast_if_small(campaign_ids.select("campaign_id"))
+    rows = (
+        installs.where(in_any_conversion_window(F.col("dt"), spec))
+        .where(F.col("install_created").isNotNull() & F.col("trans_id").isNotNull())
+        .join(ids, "campaign_id", "left_semi")
+        .select("dt", "campaign_id", "trans_id", F.lit(1.0).alias("w"))
     )
+    out = unattributed_credit(impressions, rows, ids, spec)
+    return out.select("campaign_id", F.col("unmatched").alias("unmatched_installs"))

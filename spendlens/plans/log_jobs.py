@@ -142,6 +142,14 @@ def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unattributed_installs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CPI campaign: installs that credit no impression (orphans, other campaigns, late rows)."""
+    tables = logs(spark, data_dir)
+    return attribution.unattributed_installs(
+        tables.impressions, tables.installs, camp.valid_campaigns(tables.campaigns, "CPI"), CPI_RUN
+    )
+
+
 def rollup_cpa_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily CPA rollup by source, written as one folder per date batch."""
     rows = build_rollup(logs(spark, data_dir), LOG_RUN, keep_batch=True)

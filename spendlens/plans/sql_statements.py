@@ -571,6 +571,15 @@ WHERE e.trans_id IS NOT NULL AND w.weight IS NOT NULL AND e.dt BETWEEN '2026-03-
     SELECT 1 FROM imps i JOIN cal c ON c.batch_number = i.batch_number
     WHERE i.campaign_id = e.campaign_id AND i.trans_id = e.trans_id AND e.dt BETWEEN c.lo AND c.ev_hi)
 GROUP BY e.campaign_id"""
+UNATTRIBUTED_INSTALLS_SQL = f"""{_LOG_CTES}
+SELECT s.campaign_id, CAST(count(*) AS BIGINT) AS unmatched_installs
+FROM installs s
+WHERE s.trans_id IS NOT NULL AND s.install_created IS NOT NULL AND s.dt BETWEEN '2026-03-02-00' AND '2026-03-22-23'
+  AND s.campaign_id IN (SELECT campaign_id FROM cpi_ids)
+  AND NOT EXISTS (
+    SELECT 1 FROM imps i JOIN cal c ON c.batch_number = i.batch_number
+    WHERE i.campaign_id = s.campaign_id AND i.trans_id = s.trans_id AND s.dt BETWEEN c.lo AND c.ev_hi)
+GROUP BY s.campaign_id"""
 IMPRESSION_SEGMENTS_SQL = f"""{_LOG_CTES}
 SELECT dt, day, trans_id, campaign_id, app_id, device_id, cost, country_code, source_id, zip, device_type, network_type,
   region_code, wait, instl, rewarded, skippable, has_video, has_banner, h, is_native, tps, ask_sup, pcta_sup FROM imps"""
@@ -681,6 +690,7 @@ JOB_SQL: dict[str, str] = {
     "install_counts": INSTALL_COUNTS_SQL,
     "attributed_impressions": ATTRIBUTED_IMPRESSIONS_SQL,
     "unattributed_conversions": UNATTRIBUTED_CONVERSIONS_SQL,
+    "unattributed_installs": UNATTRIBUTED_INSTALLS_SQL,
     "rollup_cpa_source": ROLLUP_CPA_SOURCE_SQL,
     "rollup_cpi_source": ROLLUP_CPI_SOURCE_SQL,
     "rollup_cpa_country_source_instl": ROLLUP_CPA_COUNTRY_SOURCE_INSTL_SQL,
