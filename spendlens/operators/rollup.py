@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendlens.config import RunSpec
 from spendlens.functions.dimensions import COUNTRY, all_dimension_values, segment_dimensions
 from spendlens.operators.attribution import attach_credit, impression_cost, impressions_in_run
+from spendlens.session import ensure_checkpoint_dir
 
 
 def impression_segments(impressions: DataFrame, spec: RunSpec) -> DataFrame:
@@ -98,32 +99,47 @@ def aggregate_rollup(
     )
 
 
-def batch_export_order(rollup: DataFrame, spec: RunSpec) -> DataFrame:
+def batch_export_order(rollup: DataFrame, spec: RunSpec, partitions: int | None = None) -> DataFrame:
     """Rollup rows with batch_number and 1-based row_in_batch in export order.
 
     Within a batch rows go by day, campaign, spend descending (nulls last), then
-    the segment key and app.  Rows are ranked inside each (batch, day, campaign)
-    group, so no task sorts more than one campaign-day; each group's offset is
-    the running row count of the groups before it, computed on the small table
-    of group sizes.
+    the segment key and app.  The rows are range-partitioned and sorted on that
+    order and checkpointed, so a hot campaign-day is split across tasks like
+    any other range; each row's position is its index inside its range
+    partition plus the rows of the same batch in earlier partitions, taken
+    from a small table of per-partition counts.
     """
     seg_cols = spec.segment_columns
     day_offset = F.datediff(F.to_date("day"), F.lit(spec.start_date))
     with_batch = rollup.withColumn("batch_number", F.floor(day_offset / F.lit(spec.batch_days)).cast("int"))
-    group = ["batch_number", "day", "campaign_id"]
     order = [
+        F.col("batch_number").asc_nulls_last(),
+        F.col("day").asc_nulls_last(),
+        F.col("campaign_id").asc_nulls_last(),
         F.col("spend").desc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in seg_cols],
         F.col("app_id").asc_nulls_last(),
     ]
-    ranked = with_batch.withColumn("_pos", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    sizes = with_batch.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("batch_number").orderBy(
-        F.col("day").asc_nulls_last(), F.col("campaign_id").asc_nulls_last()
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    return ranked.join(offsets, [ranked[c].eqNullSafe(offsets[c]) for c in group]).select(
-        ranked["batch_number"],
-        (F.col("_before") + F.col("_pos")).cast("long").alias("row_in_batch"),
-        *[ranked[c] for c in rollup.columns],
+    n = partitions or int(rollup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = with_batch.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ensure_checkpoint_dir(rollup.sparkSession)
+    indexed = ranged.select(
+        "*",
+        F.spark_partition_id().alias("_pid"),
+        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias("_local"),
+    ).checkpoint(eager=True)
+    # One row per (range partition, batch): at most partitions × batches rows.
+    counts = indexed.groupBy("_pid", "batch_number").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
+    )
+    earlier = Window.partitionBy("batch_number").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "_pid", "batch_number", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    joined = indexed.join(F.broadcast(offsets), ["_pid", "batch_number"])
+    position = F.col("_before") + (F.col("_local") - F.col("_first")) + F.lit(1)
+    return joined.select(
+        "batch_number",
+        position.cast("long").alias("row_in_batch"),
+        *[c for c in rollup.columns],
     )

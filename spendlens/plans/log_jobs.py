@@ -217,23 +217,14 @@ def rollup_cpa_approx_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_batch_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CPA source rollup with each row's position in its batch's export order.
 
-    The rows are also written one folder per batch, each batch's files holding
-    its rows in that order (day, campaign, spend descending, key, app).
+    The positioned rows stay range-partitioned in export order, so they are
+    also written one folder per batch, each batch's files holding its rows in
+    that order (day, campaign, spend descending, key, app), without another sort.
     """
-    rows = build_rollup(logs(spark, data_dir), LOG_RUN, keep_batch=True)
-    order = [
-        F.col("batch_number").asc(),
-        F.col("day").asc(),
-        F.col("campaign_id").asc_nulls_last(),
-        F.col("spend").desc_nulls_last(),
-        *[F.col(c).asc_nulls_last() for c in LOG_RUN.segment_columns],
-        F.col("app_id").asc_nulls_last(),
-    ]
+    positioned = rollup.batch_export_order(build_rollup(logs(spark, data_dir), LOG_RUN), LOG_RUN)
     path = f"{export.new_output_folder(spark, 'rollup_batch_order')}/rollup"
-    export.write_in_order(rows, path, order, partition_by=["batch_number"])
-    schema = rollup_schema(LOG_RUN.segment_columns, "CPA", with_batch=True)
-    stored = spark.read.schema(schema).parquet(path).drop("batch_number")
-    return rollup.batch_export_order(stored, LOG_RUN)
+    positioned.sortWithinPartitions("batch_number", "row_in_batch").write.partitionBy("batch_number").parquet(path)
+    return positioned
 
 
 def segments_scored_cpi_source(spark: SparkSession, data_dir: str) -> DataFrame:

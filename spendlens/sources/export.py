@@ -107,18 +107,6 @@ def read_provenance(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_in_order(df: DataFrame, path: str, order: list, partition_by: list[str] | None = None) -> None:
-    """Write rows in a global order: range-partitioned sort, so part files follow each other.
-
-    With ``partition_by`` a prefix of the order, every partition folder's files
-    hold its rows in order without a second sort.
-    """
-    writer = df.orderBy(*order).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def new_output_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's outputs under the cluster's shared folder."""
     stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
