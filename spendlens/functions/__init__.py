@@ -1,0 +1 @@
+"""Column functions: dimension catalogue, goal-list decoding, null-safe arithmetic and display text."""

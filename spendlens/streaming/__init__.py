@@ -1,0 +1 @@
+"""Streaming: conversion credit and daily rollups maintained with Structured Streaming."""
