@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.config import RunSpec
-from spendlens.operators.actions import campaign_rank, segment_rank
-from spendlens.operators.backtest import backtest_rank
+from spendlens.operators.actions import campaign_rank, evidence_columns, segment_rank
+from spendlens.operators.backtest import GRID_COLUMNS, backtest_rank
+from spendlens.operators.scoring import EFFICIENCY_COLUMNS
 from spendlens.plans.analysis import SegmentAnalysis
 from spendlens.sources.export import write_and_reload
 from spendlens.sources.stored_rollup import duplicate_keys, read_stored_rollup, reload_batches
@@ -85,8 +86,6 @@ def segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment: CPA, shares, raw and smoothed event rates, and shortfall measures."""
-    from spendlens.operators.scoring import EFFICIENCY_COLUMNS
-
     return stored_analysis(spark, data_dir).efficiency.select(*SEGMENT_KEY, *EFFICIENCY_COLUMNS)
 
 
@@ -163,8 +162,6 @@ def segment_cut_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evidence_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evidence and action text for each flagged segment."""
-    from spendlens.operators.actions import evidence_columns
-
     return stored_analysis(spark, data_dir).cuts.select(*SEGMENT_KEY, *evidence_columns())
 
 
@@ -201,8 +198,6 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid points the backtest sweeps over the stored rollup, in grid order."""
-    from spendlens.operators.backtest import GRID_COLUMNS
-
     return stored_analysis(spark, data_dir).threshold_backtest.select("grid_id", *GRID_COLUMNS).orderBy("grid_id")
 
 

@@ -64,14 +64,24 @@ def stable_key(payload: dict) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path`` (local, HDFS or object store)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on whatever file system it names (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a path exists on whatever file system it names."""
+    fs, hadoop_path = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def path_is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a folder."""
+    fs, hadoop_path = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext's reliable checkpoints at the shared folder if not yet set."""
     if not spark.sparkContext.getCheckpointDir():

@@ -25,7 +25,7 @@ from spendlens.config import RunSpec
 from spendlens.operators.attribution import impression_cost
 from spendlens.operators.calendar import bid_batch, in_bid_window
 from spendlens.operators.joins import broadcast_if_small
-from spendlens.session import path_exists
+from spendlens.session import path_exists, path_is_folder
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
@@ -37,18 +37,11 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, schema) -> Da
     """
     path = f"{folder}/{name}.parquet"
     reader = spark.readStream.schema(schema)
-    if _is_folder(spark, path):
+    if path_is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
-
-
 def event_time(dt: Column) -> Column:
     """The hour key as a UTC timestamp (null when it is not a valid hour key)."""
     return F.try_to_timestamp(F.concat(dt, F.lit(" +0000")), F.lit("yyyy-MM-dd-HH Z"))
