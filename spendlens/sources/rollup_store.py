@@ -63,7 +63,9 @@ class RollupStore:
             return set()
         return {(r["batch_number"], r["shard"]) for r in self._units().collect()}
 
-    def build(self, build_units: UnitBuilder, batches_per_job: int | None = None) -> list[tuple[int, int]]:
+    def build(
+        self, build_units: UnitBuilder, batches_per_job: int | None = None, only_batches: list[int] | None = None
+    ) -> list[tuple[int, int]]:
         """Compute and record every unit not yet recorded; returns the units computed.
 
         Missing units are grouped by their set of missing shards, and each group
@@ -74,6 +76,8 @@ class RollupStore:
         done = self.completed_units()
         by_shards: dict[tuple[int, ...], list[int]] = {}
         for batch in range(self.spec.n_batches):
+            if only_batches is not None and batch not in only_batches:
+                continue
             missing = tuple(s for s in range(self.spec.campaign_shards) if (batch, s) not in done)
             if missing:
                 by_shards.setdefault(missing, []).append(batch)

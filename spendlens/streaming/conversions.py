@@ -15,7 +15,7 @@ watermark has passed the end of its batch's conversion window.
 from __future__ import annotations
 
 import uuid
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.config import RunSpec
 from spendlens.operators.attribution import impression_cost
-from spendlens.operators.calendar import bid_batch, in_bid_window
+from spendlens.operators.calendar import bid_batch
 from spendlens.operators.joins import broadcast_if_small
 from spendlens.session import path_exists, path_is_folder
 
@@ -186,11 +186,21 @@ class EpochLog:
         return True
 
 
-def staged_impressions(impressions: DataFrame, campaign_ids: DataFrame, spec: RunSpec, dims) -> DataFrame:
-    """Stateless projection of streaming impressions onto the rollup's inputs."""
-    rows = impressions.where(in_bid_window(F.col("dt"), spec)).join(
-        broadcast_if_small(campaign_ids.select("campaign_id")), "campaign_id", "left_semi"
-    )
+def staged_impressions(
+    impressions: DataFrame, campaign_ids: DataFrame, spec: RunSpec, dims, extra_days: int = 0
+) -> DataFrame:
+    """Stateless projection of streaming impressions onto the rollup's inputs.
+
+    Rows up to ``extra_days`` after the run end are staged too (and left out
+    when aggregating), so the stream can be seen to have passed the last batch.
+    The event-time column lets the query report how far the stream has got.
+    """
+    if impressions.isStreaming:
+        impressions = impressions.withColumn("_event_time", event_time(F.col("dt"))).withWatermark("_event_time", "0 seconds")
+    last = spec.end_date + timedelta(days=extra_days)
+    rows = impressions.where(
+        F.col("dt").between(f"{spec.start_date.isoformat()}-00", f"{last.isoformat()}-23")
+    ).join(broadcast_if_small(campaign_ids.select("campaign_id")), "campaign_id", "left_semi")
     return rows.select(
         "dt",
         bid_batch(F.col("dt"), spec).alias("batch_number"),
@@ -214,3 +224,30 @@ def start_file_sink(rows: DataFrame, path: str, checkpoint: str) -> StreamingQue
         .trigger(availableNow=True)
         .start()
     )
+
+
+_PROGRESS_SCHEMA = "stream string, max_event_time timestamp"
+
+
+def max_event_time(query: StreamingQuery):
+    """The latest event time a finished query has seen (None when it read nothing)."""
+    seen = [p.get("eventTime", {}).get("max") for p in query.recentProgress]
+    seen = [t for t in seen if t]
+    if not seen:
+        return None
+    return max(datetime.strptime(t, "%Y-%m-%dT%H:%M:%S.%fZ") for t in seen)
+
+
+def record_progress(spark: SparkSession, path: str, stream: str, seen) -> None:
+    """Append how far a stream has got (append-only, one small file per run)."""
+    if seen is not None:
+        spark.createDataFrame([(stream, seen)], _PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def progress(spark: SparkSession, path: str, stream: str):
+    """The latest event time ever recorded for a stream (None before any)."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.schema(_PROGRESS_SCHEMA).parquet(path).where(F.col("stream") == stream).agg(
+        F.max("max_event_time")
+    ).first()[0]

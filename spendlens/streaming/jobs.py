@@ -11,21 +11,29 @@ double counting rows.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens.config import RunSpec
 from spendlens.functions.dimensions import segment_dimensions
 from spendlens.operators import campaigns as camp
+from spendlens.operators.calendar import in_bid_window
 from spendlens.operators.rollup import aggregate_rollup
 from spendlens.plans.log_jobs import CPI_RUN, LOG_RUN
 from spendlens.session import path_exists, shared_folder, stable_key
 from spendlens.sources.logs import APP_EVENTS_SCHEMA, IMPRESSIONS_SCHEMA, INSTALLS_SCHEMA, read_table
+from spendlens.sources.rollup_store import RollupStore
 from spendlens.streaming.conversions import (
     EpochLog,
     install_count_updates,
+    max_event_time,
+    progress,
     read_table_stream,
+    record_progress,
     staged_impressions,
     start_file_sink,
     weighted_conversion_updates,
@@ -49,17 +57,23 @@ INSTALL_SCHEMA = T.StructType([*WEIGHTED_SCHEMA.fields[:3], T.StructField("insta
 
 def stream_root(spark: SparkSession, job: str, data_dir: str, spec: RunSpec) -> str:
     source = data_dir if "://" in data_dir else os.path.abspath(data_dir)
-    key = stable_key({**spec.rollup_key(), "source": source, "job": job, "layout": 2})
+    key = stable_key({**spec.rollup_key(), "source": source, "job": job, "layout": 3})
     return f"{shared_folder(spark)}/spendlens_streams/{job}_{key}"
 
 
+def _run_to_end(query, spark: SparkSession, progress_path: str, stream: str) -> None:
+    query.awaitTermination()
+    record_progress(spark, progress_path, stream, max_event_time(query))
+
+
 def maintain_weighted_conversions(
     spark: SparkSession, data_dir: str, spec: RunSpec, root: str, lateness: str = DEFAULT_LATENESS
 ) -> DataFrame:
     weights = camp.goal_weights(read_table(spark, data_dir, "campaigns"))
     events = read_table_stream(spark, data_dir, "app_events", APP_EVENTS_SCHEMA)
     log = EpochLog(f"{root}/log", CREDIT_KEYS)
-    log.start(weighted_conversion_updates(events, weights, spec, lateness), f"{root}/checkpoint").awaitTermination()
+    query = log.start(weighted_conversion_updates(events, weights, spec, lateness), f"{root}/checkpoint")
+    _run_to_end(query, spark, f"{root}/progress", "credit")
     log.compact(spark, WEIGHTED_SCHEMA)
     return log.latest(spark, WEIGHTED_SCHEMA)
 
@@ -70,7 +84,8 @@ def maintain_install_counts(
     ids = camp.valid_campaigns(read_table(spark, data_dir, "campaigns"), "CPI")
     installs = read_table_stream(spark, data_dir, "installs", INSTALLS_SCHEMA)
     log = EpochLog(f"{root}/log", CREDIT_KEYS)
-    log.start(install_count_updates(installs, ids, spec, lateness), f"{root}/checkpoint").awaitTermination()
+    query = log.start(install_count_updates(installs, ids, spec, lateness), f"{root}/checkpoint")
+    _run_to_end(query, spark, f"{root}/progress", "credit")
     log.compact(spark, INSTALL_SCHEMA)
     return log.latest(spark, INSTALL_SCHEMA)
 
@@ -87,28 +102,75 @@ def stream_install_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain_install_counts(spark, data_dir, CPI_RUN, root)
 
 
-def maintain_rollup(spark: SparkSession, data_dir: str, spec: RunSpec, root: str) -> DataFrame:
+def closed_batches(spec: RunSpec, impressions_seen, credit_seen, lateness: timedelta) -> list[int]:
+    """Batches whose rows are final: both streams have passed the batch's windows.
+
+    Impressions must have passed the batch's last bid hour and conversions its
+    last conversion hour, each allowing for ``lateness``.
+    """
+    if impressions_seen is None or credit_seen is None:
+        return []
+    closed = []
+    for batch in range(spec.n_batches):
+        _, bid_end, event_end = spec.batch_bounds(batch)
+        bid_close = datetime.combine(bid_end, time(23)) + lateness
+        event_close = datetime.combine(event_end, time(23)) + lateness
+        if impressions_seen >= bid_close and credit_seen >= event_close:
+            closed.append(batch)
+    return closed
+
+
+def maintain_rollup(
+    spark: SparkSession, data_dir: str, spec: RunSpec, root: str, lateness: timedelta = timedelta(hours=1)
+) -> DataFrame:
     """Stage streaming impressions exactly once and roll them up against maintained credit.
 
     Conversions (CPA) or installs (CPI) are maintained as a watermarked
-    aggregation; rows of a day are final once the conversion stream has passed
-    its batch's conversion window end.
+    aggregation.  Once both streams have passed a batch's windows by the
+    lateness allowance, that batch's rows are final: they are aggregated once
+    into a store of final batches and never recomputed; an impression arriving
+    even later than that is not counted, as Spark drops late conversions.
+    Open batches are aggregated on each call from the staged impressions and
+    the current credit.
     """
     campaigns = read_table(spark, data_dir, "campaigns")
     ids = camp.valid_campaigns(campaigns, spec.goal_type)
     dims = segment_dimensions(spec.dimensions, spec.include_country_code)
     impressions = read_table_stream(spark, data_dir, "impressions", IMPRESSIONS_SCHEMA)
     staging = f"{root}/impressions"
-    start_file_sink(staged_impressions(impressions, ids, spec, dims), staging, f"{root}/impressions_checkpoint").awaitTermination()
+    extra_days = lateness.days + 1
+    sink = start_file_sink(
+        staged_impressions(impressions, ids, spec, dims, extra_days), staging, f"{root}/impressions_checkpoint"
+    )
+    _run_to_end(sink, spark, f"{root}/progress", "impressions")
+    delay = f"{int(lateness.total_seconds())} seconds"
     if spec.goal_type == "CPA":
-        credits = maintain_weighted_conversions(spark, data_dir, spec, f"{root}/conversions")
+        credits = maintain_weighted_conversions(spark, data_dir, spec, f"{root}/credit", delay)
     else:
-        credits = maintain_install_counts(spark, data_dir, spec, f"{root}/installs")
+        credits = maintain_install_counts(spark, data_dir, spec, f"{root}/credit", delay)
     if not path_exists(spark, staging):
         staged = spark.createDataFrame([], staged_impressions(read_table(spark, data_dir, "impressions"), ids, spec, dims).schema)
     else:
         staged = spark.read.parquet(staging)
-    return aggregate_rollup(staged, credits, spec)
+    staged = staged.where(in_bid_window(F.col("dt"), spec))
+    closed = closed_batches(
+        spec,
+        progress(spark, f"{root}/progress", "impressions"),
+        progress(spark, f"{root}/credit/progress", "credit"),
+        lateness,
+    )
+    final = RollupStore(spark, root, replace(spec, campaign_shards=1), source="final_batches")
+
+    def final_rows(batches, _shards):
+        rows = staged.where(F.col("batch_number").isin(batches))
+        return aggregate_rollup(rows, credits.where(F.col("batch_number").isin(batches)), spec, keep_batch=True)
+
+    final.build(final_rows, only_batches=closed)
+    done = sorted({b for b, _ in final.completed_units()})
+    open_rows = staged.where(~F.coalesce(F.col("batch_number").isin(done), F.lit(False))) if done else staged
+    columns = [c for c in final.schema.fieldNames() if c not in ("batch_number", "shard")]
+    finished = final.read().select(*columns)
+    return finished.unionByName(aggregate_rollup(open_rows, credits, spec).select(*columns))
 
 
 def stream_rollup_cpa_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,3 +70,17 @@ def compare(spark_df, con, sql: str) -> tuple[bool, str]:
         if len(g) != len(e) or not all(_close(a, b) for a, b in zip(g, e)):
             return False, f"row {i} differs:\n spark {g}\n sql   {e}"
     return True, f"{len(got)} rows equal"
+
+
+def frames_equal(left, right) -> tuple[bool, str]:
+    """Two Spark DataFrames hold the same rows (doubles to 1e-7), as multisets."""
+    if left.columns != right.columns:
+        return False, f"columns differ: {left.columns} vs {right.columns}"
+    a = normalised_rows(tuple(r) for r in left.collect())
+    b = normalised_rows(tuple(r) for r in right.collect())
+    if len(a) != len(b):
+        return False, f"row counts differ: {len(a)} vs {len(b)}"
+    for i, (x, y) in enumerate(zip(a, b)):
+        if not all(_close(p, q) for p, q in zip(x, y)):
+            return False, f"row {i} differs:\n {x}\n {y}"
+    return True, f"{len(a)} rows equal"

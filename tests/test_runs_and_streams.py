@@ -5,6 +5,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from compare import frames_equal
+
 from spendlens.plans import log_jobs, runs, stored_jobs
 from spendlens.plans.analysis import SegmentAnalysis
 from spendlens.sources.logs import LogTables
@@ -16,11 +18,6 @@ def _close(name: str):
     return e.eqNullSafe(a) | (F.abs(e - a) <= 1e-9 * F.greatest(F.lit(1.0), F.abs(e)))
 
 
-def _rounded(df, digits: int = 6):
-    """Doubles rounded, so sums taken in a different order compare equal."""
-    return df.select(*[F.round(F.col(c), digits).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
-
-
 def test_approximate_device_counts_within_tolerance(spark, data_root):
     folder = f"{data_root}/sf0.01"
     keys = ["day", "source_id", "campaign_id", "app_id"]
@@ -71,8 +68,8 @@ def test_shards_together_give_the_whole_rollup(spark, data_root):
     parts = log_jobs.build_rollup(tables, log_jobs.LOG_RUN, shard=0).unionByName(
         log_jobs.build_rollup(tables, log_jobs.LOG_RUN, shard=1)
     )
-    assert whole.count() == parts.count()
-    assert _rounded(whole).exceptAll(_rounded(parts)).count() == 0
+    ok, message = frames_equal(whole, parts)
+    assert ok, message
 
 
 def test_run_results_do_not_depend_on_shards_or_job_size(spark, data_root, scratch):
@@ -83,8 +80,9 @@ def test_run_results_do_not_depend_on_shards_or_job_size(spark, data_root, scrat
     second = runs.run_from_logs(spark, folder, one_shard, "invariance", store_root=f"{scratch}/b")
     a = spark.read.parquet(first.table_path("segments"))
     b = spark.read.parquet(second.table_path("segments"))
-    assert a.count() == b.count() > 0
-    assert _rounded(a).exceptAll(_rounded(b)).count() == 0
+    assert a.count() > 0
+    ok, message = frames_equal(a, b)
+    assert ok, message
 
 
 def test_stream_resumes_without_loss_or_double_counting(spark, data_root, scratch):
@@ -102,8 +100,8 @@ def test_stream_resumes_without_loss_or_double_counting(spark, data_root, scratc
     expected = log_jobs.weighted_conversions(spark, source)
     assert 0 < partial < expected.count()
     for got in (final, again):
-        assert got.count() == expected.count()
-        assert _rounded(got.select(*expected.columns)).exceptAll(_rounded(expected)).count() == 0
+        ok, message = frames_equal(got.select(*expected.columns), expected)
+        assert ok, message
 
 
 def test_stored_run_fails_on_a_missing_batch(spark, data_root):
@@ -137,3 +135,29 @@ def test_epoch_log_snapshots_keep_the_newest_values(spark, scratch):
     assert log._snapshot_epoch(spark) == 3
     got = sorted(tuple(r) for r in log.latest(spark, schema).collect())
     assert got == [("a", 9), ("b", 7), ("c", 5)]
+
+
+def test_streamed_rollup_finalises_batches_once_streams_pass_them(spark, data_root, scratch):
+    from spendlens.sources.rollup_store import RollupStore
+
+    source = f"{data_root}/sf0.01"
+    feed = f"{scratch}/feed"
+    spark.read.parquet(f"{source}/campaigns.parquet").write.parquet(f"{feed}/campaigns.parquet")
+    impressions = spark.read.parquet(f"{source}/impressions.parquet")
+    events = spark.read.parquet(f"{source}/app_events.parquet")
+    impressions.where(F.col("dt") < "2026-03-10-00").write.parquet(f"{feed}/impressions.parquet")
+    events.where(F.col("dt") < "2026-03-12-00").write.parquet(f"{feed}/app_events.parquet")
+    spec, root = log_jobs.LOG_RUN, f"{scratch}/rollup"
+    final = RollupStore(spark, root, replace(spec, campaign_shards=1), source="final_batches")
+
+    early = stream_jobs.maintain_rollup(spark, feed, spec, root)
+    assert early.count() > 0
+    assert final.completed_units() == set()
+
+    impressions.where(F.col("dt") >= "2026-03-10-00").write.mode("append").parquet(f"{feed}/impressions.parquet")
+    events.where(F.col("dt") >= "2026-03-12-00").write.mode("append").parquet(f"{feed}/app_events.parquet")
+    done = stream_jobs.maintain_rollup(spark, feed, spec, root)
+    assert final.completed_units() == {(0, 0), (1, 0)}
+    expected = log_jobs.build_rollup(LogTables.from_folder(spark, source), spec)
+    ok, message = frames_equal(done.select(*expected.columns), expected)
+    assert ok, message
