@@ -252,3 +252,35 @@ def test_stored_rollup_csv_keeps_text(spark, scratch):
     export.write_table(df, f"{scratch}/batches", "csv")
     back = read_stored_rollup(spark, f"{scratch}/batches", fmt="csv")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_conversion_batches_match_brute_force_for_random_runs(spark):
+    import random
+
+    rng = random.Random(5)
+    rows, specs = [], []
+    for run in range(12):
+        start = date(2026, 1, 1) + timedelta(days=rng.randrange(60))
+        spec = RunSpec(
+            dimensions=("source_id",),
+            start_date=start,
+            end_date=start + timedelta(days=rng.randrange(0, 40)),
+            batch_days=rng.randrange(1, 12),
+            attribution_buffer_days=rng.randrange(0, 10),
+        )
+        specs.append(spec)
+        for _ in range(60):
+            day = start + timedelta(days=rng.randrange(-5, 60))
+            rows.append((run, f"{day.isoformat()}-{rng.randrange(24):02d}"))
+    df = spark.createDataFrame(rows, "run int, dt string")
+    for run, spec in enumerate(specs):
+        got = {}
+        for r in calendar.with_conversion_batches(df.where(F.col("run") == run), spec).collect():
+            got.setdefault(r["dt"], []).append(r["batch_number"])
+        copies = {}
+        for _, dt in (x for x in rows if x[0] == run):
+            copies[dt] = copies.get(dt, 0) + 1
+        for dt, n in copies.items():
+            expected = _brute_force_batches(spec, dt)
+            assert sorted(set(got.get(dt, []))) == expected, (run, dt)
+            assert len(got.get(dt, [])) == n * len(expected), (run, dt)
