@@ -65,12 +65,15 @@ def with_batch_windows(rows: DataFrame, spec: RunSpec, time_col: str = "event_ti
             "batch_window"
         ),
     )
-    batch = (F.datediff(F.to_date(F.col("batch_window.start")), F.lit(spec.start_date)) / F.lit(spec.batch_days)).cast("int")
-    last_close = F.to_timestamp(F.lit(f"{spec.last_event_day.isoformat()} 23:00:00"))
+    # Epoch seconds, so the batch arithmetic does not depend on the session time zone.
+    start_seconds = epoch_days * 86400
+    window_days = F.floor((F.unix_seconds(F.col("batch_window.start")) - F.lit(start_seconds)) / F.lit(86400))
+    batch = F.floor(window_days / F.lit(spec.batch_days)).cast("int")
+    last_close = (spec.last_event_day - date(1970, 1, 1)).days * 86400 + 23 * 3600
     return windowed.withColumn("batch_number", batch).where(
         (F.col("batch_number") >= 0)
         & (F.col("batch_number") < spec.n_batches)
-        & ((F.col("batch_number") < spec.n_batches - 1) | (F.col(time_col) <= last_close))
+        & ((F.col("batch_number") < spec.n_batches - 1) | (F.unix_seconds(F.col(time_col)) <= F.lit(last_close)))
     )
 
 
