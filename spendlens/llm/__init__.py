@@ -5,3 +5,10 @@ rendering, benchmark overlap, secrets, toxicity, language and source mixing.
 Each module holds one operator with its own parameters, and the job of
 ``(spark, data_dir)`` that applies it to a whole table.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel with the job, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-# Functions of this package travel with the job, so executors need no copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__package__])
-
-
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
     """Apply ``function`` to every Arrow batch; it returns one list (or array) per column of ``schema``."""
     fields = _parse_datatype_string(schema)
