@@ -185,15 +185,30 @@ def mix_sources(
     )
 
 
+def weighted_mix(docs: DataFrame, size: Column) -> DataFrame:
+    """Add what a mix weighted 5, 2, 1 by source takes from every row of ``docs`` (``doc_id``, ``source``).
+
+    All columns stay.  Added are ``mix_size``, ``mix_source_size`` and
+    ``mix_target`` (of the row's source) and ``mix_taken``, all in words.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    totals = {r.source: r.words for r in docs.groupBy("source").agg(F.sum(size).alias("words")).collect()}
+    targets = weighted_targets(totals)
+    schema = "mix_source string, mix_source_size bigint, mix_target double"
+    sources = docs.sparkSession.createDataFrame([(s, totals[s], targets[s]) for s in totals], schema)
+    mixed = mix_sources(docs, F.array("source"), size, lambda _: targets).drop("mix_pattern")
+    return mixed.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("mix_source")), "left").drop("mix_source")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix weighted 5, 2, 1 by source takes from every row of ``documents``."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     ensure_checkpoint_dir(spark)
-    docs = docs.checkpoint()
-    totals = {r.source: r.words for r in docs.groupBy("source").agg(F.sum("size").alias("words")).collect()}
-    targets = weighted_targets(totals)
-    rows = spark.createDataFrame([(s, totals[s], targets[s]) for s in totals], "source string, source_size bigint, target double")
-    mixed = mix_sources(docs, F.array("source"), F.col("size"), lambda _: targets).alias("m")
-    return mixed.join(F.broadcast(rows).alias("s"), F.col("m.source").eqNullSafe(F.col("s.source"))).select(
-        "doc_id", "size", "source_size", "target", F.col("mix_taken").alias("taken"), F.col("m.source").alias("source")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    return weighted_mix(docs, F.col("size")).select(
+        "doc_id",
+        "size",
+        F.col("mix_source_size").alias("source_size"),
+        F.col("mix_target").alias("target"),
+        F.col("mix_taken").alias("taken"),
+        "source",
     )

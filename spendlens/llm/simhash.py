@@ -19,7 +19,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.batches import byte_words, map_batches
@@ -119,28 +119,45 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
     """Group documents whose fingerprints are linked, directly or through others.
 
     ``docs`` needs ``doc_id`` (bigint) and ``text``; other columns are ignored.
-    Returns one row per row of ``docs``: ``doc_id``, ``fingerprint`` (bigint) and
-    ``component_id``, the smallest doc_id of the group.  A null or blank text has
+    Returns one row per row of ``docs``: ``doc_id``, ``text_hash`` (XXH64 of the
+    text), ``fingerprint`` (bigint), ``group`` (a number of the group) and
+    ``component_id``, its smallest doc_id.  A null or blank text has
     fingerprint 0 and is linked like any other.  Repeated rows stay; rows with a
     null doc_id keep it, and a group of nothing else has a null component_id.
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
     def run(batch: pa.RecordBatch) -> list:
-        return [batch.column("doc_id"), [fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()]]
+        return [batch.column("doc_id"), batch.column("text_hash"), [fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()]]
 
     source = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    prints = map_batches(source, run, "doc_id bigint, fingerprint bigint").checkpoint()
+    source = source.withColumn("text_hash", F.xxhash64("text"))
+    prints = map_batches(source, run, "doc_id bigint, text_hash bigint, fingerprint bigint").checkpoint()
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     groups = connected_components(fingerprint_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
     members = first.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return prints.join(members.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    found = members.join(smallest, "component").select("fingerprint", F.col("component").alias("group"), "component_id")
+    return prints.join(found, "fingerprint").select("doc_id", "text_hash", "fingerprint", "group", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, that of the smallest doc_id; all columns stay.
+
+    Rows with a null doc_id come last in their group.  Of repeated rows one stays.
+    """
+    groups = simhash_groups(docs, shingle_words, max_bits)
+    first = groups.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
+
+    def key(doc_id: Column, text_hash: Column) -> Column:
+        return F.concat_ws(":", doc_id.cast("bigint").cast("string"), text_hash.cast("string"))
+
+    kept = first.select(key(F.col("first.doc_id"), F.col("first.text_hash")).alias("row_key"))
+    rows = docs.withColumn("row_key", key(F.col("doc_id"), F.xxhash64(F.col("text").cast("string"))))
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near duplicates for every row of ``documents``: three-word shingles, two differing bits."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
