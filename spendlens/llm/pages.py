@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
 
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -238,13 +239,13 @@ def main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE, leas
         rows = rows.join(salted, ["page_host", "page_salt"], "left").drop("page_salt")
 
     @F.pandas_udf("string")
-    def extract(batches: Iterator) -> Iterator:
+    def extract(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for html, low_nodes in batches:
             texts = []
             for page, nodes_of_host in zip(html, low_nodes):
                 skipped = set() if nodes_of_host is None else set(nodes_of_host)
                 texts.append("\n".join(text for node, text in page_blocks(page)[0] if node not in skipped))
-            yield html.__class__(texts, dtype=object)
+            yield pd.Series(texts, dtype=object)
 
     found = rows.withColumn("text", extract(F.col("html").cast("string"), "low_nodes"))
     return found.drop("html", "page_host", "low_nodes")
