@@ -22,6 +22,12 @@ PROBLEMS = (
 )
 
 
+def _whole_number(text: Column) -> Column:
+    """The integer a text states, also as 3.0 or 3e0; null for anything else."""
+    number = text.try_cast("double")
+    return F.coalesce(text.try_cast("int"), F.when(number == F.floor(number), number.try_cast("int")))
+
+
 def goal_list_columns(text_col: str = "goal_events") -> dict[str, Column]:
     """Columns describing one goal list: typed entries and problem flags.
 
@@ -30,7 +36,7 @@ def goal_list_columns(text_col: str = "goal_events") -> dict[str, Column]:
     """
     text = F.col(text_col)
     parsed = F.from_json(text, GOAL_LIST_SCHEMA)
-    is_list = F.startswith(F.ltrim(text), F.lit("["))
+    is_list = text.rlike(r"^[ \t\r\n]*\[")
     unparseable = (
         text.isNotNull()
         & (~F.coalesce(is_list, F.lit(False)) | parsed.isNull() | F.exists(parsed, lambda e: e.isNull()))
@@ -38,7 +44,7 @@ def goal_list_columns(text_col: str = "goal_events") -> dict[str, Column]:
     typed = F.transform(
         parsed,
         lambda e: F.struct(
-            e["event_id"].try_cast("int").alias("event_id"),
+            _whole_number(e["event_id"]).alias("event_id"),
             e["weight"].try_cast("double").alias("weight"),
         ),
     )

@@ -141,7 +141,6 @@ def unattributed_credit(impressions: DataFrame, credit_rows: DataFrame, campaign
         impressions_in_run(impressions, campaign_ids, spec)
         .where(F.col("trans_id").isNotNull() & F.col("batch_number").isNotNull())
         .select("batch_number", "campaign_id", "trans_id")
-        .distinct()
     )
     credited = (
         with_conversion_batches(rows.select("dt", "campaign_id", "trans_id"), spec)

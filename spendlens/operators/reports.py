@@ -7,7 +7,7 @@ aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.config import Rules, RunSpec
@@ -138,13 +138,18 @@ def worst_campaign_drilldown(scored: DataFrame, top: DataFrame, segment_columns:
         "bad_day_share",
         "robust_underperf",
     )
-    return out.orderBy(
-        F.col("robust_underperf").desc(),
+    return out.drop("robust_underperf").orderBy(*drilldown_rank(segment_columns))
+
+
+def drilldown_rank(segment_columns: list[str]) -> list[Column]:
+    """Order of the drill-down: cut candidates first, then by campaign and share of spend."""
+    return [
+        (F.col("flag") == "recommended_cut").desc(),
         F.col("campaign_id").asc(),
         rank_value("spend_share_pct").desc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in segment_columns],
         F.col("app_id").asc_nulls_last(),
-    ).drop("robust_underperf")
+    ]
 
 
 def top_segments_per_campaign(scored: DataFrame, top: DataFrame, segment_columns: list[str], rules: Rules) -> DataFrame:

@@ -19,6 +19,7 @@ from spendlens.functions.dimensions import DIMENSIONS
 from spendlens.operators import attribution, campaigns as camp, calendar, rollup
 from spendlens.operators.joins import broadcast_if_small
 from spendlens.plans.analysis import SegmentAnalysis
+from spendlens.session import ensure_checkpoint_dir
 from spendlens.sources import export
 from spendlens.sources.logs import LogTables, rollup_schema
 
@@ -85,13 +86,14 @@ def attribution_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches of 10 days over the run, with the log rows each batch reads."""
     spec = replace(LOG_RUN, batch_days=10)
     tables = logs(spark, data_dir)
-    imps = calendar.with_bid_batch(tables.impressions.select("dt"), spec).groupBy("batch_number").agg(
+    in_window = calendar.in_any_conversion_window(F.col("dt"), spec)
+    imps = calendar.with_bid_batch(tables.impressions.select("dt").where(calendar.in_bid_window(F.col("dt"), spec)), spec).groupBy("batch_number").agg(
         F.count(F.lit(1)).alias("imp_rows")
     )
-    events = calendar.with_conversion_batches(tables.app_events.select("dt"), spec).groupBy("batch_number").agg(
+    events = calendar.with_conversion_batches(tables.app_events.select("dt").where(in_window), spec).groupBy("batch_number").agg(
         F.count(F.lit(1)).alias("event_rows")
     )
-    installs = calendar.with_conversion_batches(tables.installs.select("dt"), spec).groupBy("batch_number").agg(
+    installs = calendar.with_conversion_batches(tables.installs.select("dt").where(in_window), spec).groupBy("batch_number").agg(
         F.count(F.lit(1)).alias("install_rows")
     )
     # The calendar has one row per batch, a bound fixed by the run parameters.
@@ -229,5 +231,8 @@ def rollup_batch_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segments_scored_cpi_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments table of a CPI source run from raw logs; installs act as goal events."""
-    raw = rollup_cpi_source(spark, data_dir).withColumn("goal_events", F.col("total_installs").cast("double"))
+    ensure_checkpoint_dir(spark)
+    # The analysis uses the rollup several times; the logs are read once.
+    rollup_rows = rollup_cpi_source(spark, data_dir).checkpoint()
+    raw = rollup_rows.withColumn("goal_events", F.col("total_installs").cast("double"))
     return SegmentAnalysis(raw, CPI_RUN).scored

@@ -21,9 +21,9 @@ from spendlens.operators.actions import segment_rank
 from spendlens.plans.analysis import SegmentAnalysis
 from spendlens.plans.log_jobs import COUNTRY_SOURCE_INSTL, LOG_RUN, build_rollup
 from spendlens.plans.stored_jobs import STORED_BATCHES, STORED_RUN, stored_rollup
-from spendlens.session import shared_folder
+from spendlens.session import content_version, shared_folder
 from spendlens.sources import export
-from spendlens.sources.logs import LogTables
+from spendlens.sources.logs import SCHEMAS, LogTables
 from spendlens.sources.rollup_store import RollupStore
 from spendlens.sources.stored_rollup import reload_batches
 
@@ -51,12 +51,14 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 def store_for(spark: SparkSession, spec: RunSpec, data_dir: str, root: str | None = None) -> RollupStore:
     """The rollup store of a run over ``data_dir`` (under the shared folder unless ``root`` is given)."""
     source = data_dir if "://" in data_dir else os.path.abspath(data_dir)
-    return RollupStore(spark, root or shared_folder(spark), spec, source=source)
+    version = content_version(spark, [f"{data_dir}/{name}.parquet" for name in SCHEMAS])
+    return RollupStore(spark, root or shared_folder(spark), spec, source=f"{source} {version}")
 
 
 def rollup_into_store(spark: SparkSession, tables: LogTables, spec: RunSpec, store: RollupStore) -> DataFrame:
-    """Build missing store units from the logs and return all stored rows."""
-    store.build(lambda batches, shards: build_rollup(tables, spec, shard=shards, batches=batches, keep_batch=True))
+    """Build missing store units from the logs, recording each date batch as it finishes, and return all stored rows."""
+    build = lambda batches, shards: build_rollup(tables, spec, shard=shards, batches=batches, keep_batch=True)
+    store.build(build, batches_per_job=1)
     return store.read()
 
 
@@ -117,7 +119,7 @@ def experiment_segments_of(spark: SparkSession, result: RunResult, spec: RunSpec
     return table.orderBy(*segment_rank(spec.segment_columns))
 
 
-# The configured runs of the logged production set-ups.
+# The configured runs.
 CPA_SOURCE_RUN = LOG_RUN
 CPI_COUNTRY_SOURCE_INSTL_RUN = replace(COUNTRY_SOURCE_INSTL, goal_type="CPI")
 CPA_COUNTRY_WAIT_RUN = replace(LOG_RUN, dimensions=("wait",), include_country_code=True)

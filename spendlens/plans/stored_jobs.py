@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from spendlens.config import RunSpec
 from spendlens.operators.actions import campaign_rank, evidence_columns, segment_rank
+from spendlens.operators import backtest
 from spendlens.operators.backtest import GRID_COLUMNS, backtest_rank
+from spendlens.operators.reports import drilldown_rank
 from spendlens.operators.scoring import EFFICIENCY_COLUMNS
 from spendlens.plans.analysis import SegmentAnalysis
 from spendlens.sources.export import write_and_reload
@@ -198,7 +200,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid points the backtest sweeps over the stored rollup, in grid order."""
-    return stored_analysis(spark, data_dir).threshold_backtest.select("grid_id", *GRID_COLUMNS).orderBy("grid_id")
+    return backtest.threshold_grid(spark, stored_analysis(spark, data_dir).rules).select("grid_id", *GRID_COLUMNS).orderBy("grid_id")
 
 
 def threshold_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +220,9 @@ def recommended_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_campaign_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every segment of the fifteen campaigns with the largest projected gains (written)."""
-    return _written(spark, stored_analysis(spark, data_dir).worst_campaign_segment_summary, "worst_campaign_segment_summary")
+    analysis = stored_analysis(spark, data_dir)
+    order = drilldown_rank(analysis.keys)
+    return _written(spark, analysis.worst_campaign_segment_summary, "worst_campaign_segment_summary", order)
 
 
 def top_segments_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:

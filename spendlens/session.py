@@ -82,6 +82,16 @@ def path_is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
+def content_version(spark: SparkSession, paths: list[str]) -> list[tuple[int, int, int]]:
+    """Size, number of files and last change of each path; it changes when files are added or replaced."""
+    found = []
+    for path in paths:
+        fs, hadoop_path = _file_system(spark, path)
+        content = fs.getContentSummary(hadoop_path)
+        found.append((content.getLength(), content.getFileCount(), fs.getFileStatus(hadoop_path).getModificationTime()))
+    return found
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext's reliable checkpoints at the shared folder if not yet set."""
     if not spark.sparkContext.getCheckpointDir():

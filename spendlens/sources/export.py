@@ -19,6 +19,7 @@ from spendlens.session import shared_folder
 
 CSV_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
     "nullValue": "\\N",
     "nanValue": "NaN",
     "positiveInf": "Infinity",

@@ -5,9 +5,10 @@ complete, naming that attempt, even when a unit holds no rows.  A run
 that stops anywhere and starts again recomputes only units that are not
 recorded; an attempt written but never recorded is ignored, so no unit is read
 twice and nothing is ever overwritten or deleted.  The store's
-folder is keyed by the rollup parameters and the input location only, so
-changing analysis thresholds reuses it while a change of dates, dimensions,
-goal, buffer or batch size uses a separate store.
+folder is keyed by the rollup parameters, the number of shards and the input
+(its location and what it held), so changing analysis thresholds reuses it while
+new log files or a change of dates, dimensions, goal, buffer, batch size or
+shards use a separate store.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ class RollupStore:
     def __init__(self, spark: SparkSession, root: str, spec: RunSpec, source: str):
         self.spark = spark
         self.spec = spec
-        key = stable_key({**spec.rollup_key(), "source": source, "layout": STORE_LAYOUT_VERSION})
+        key = stable_key({**spec.rollup_key(), "shards": spec.campaign_shards, "source": source, "layout": STORE_LAYOUT_VERSION})
         self.path = f"{root}/rollup_store/{spec.goal_type.lower()}_{spec.dimension_name}_{key}"
         self.rows_path = f"{self.path}/rows"
         self.units_path = f"{self.path}/units"

@@ -27,6 +27,9 @@ from spendlens.operators.calendar import bid_batch
 from spendlens.operators.joins import broadcast_if_small
 from spendlens.session import path_exists, path_is_folder
 
+# Days after a run of which rows still show that the stream has passed the run's end.
+DAYS_AFTER_RUN = 3
+
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     """A log table read as an unbounded stream.
@@ -77,13 +80,24 @@ def with_batch_windows(rows: DataFrame, spec: RunSpec, time_col: str = "event_ti
     )
 
 
+def timed_rows(rows: DataFrame, spec: RunSpec, delay: str) -> DataFrame:
+    """Rows with their ``event_time`` and watermark, without those dated beyond the run.
+
+    A single row with a date far in the future would otherwise close every
+    window.  Rows of the first days after the run stay: they show that the
+    stream has passed its end.
+    """
+    upto = (spec.last_event_day + timedelta(days=DAYS_AFTER_RUN)).isoformat()
+    return rows.where(F.col("dt") <= f"{upto}-23").withColumn("event_time", event_time(F.col("dt"))).withWatermark("event_time", delay)
+
+
 def weighted_conversion_updates(events: DataFrame, weights: DataFrame, spec: RunSpec, delay: str) -> DataFrame:
     """Streaming weighted conversions per (batch_number, campaign_id, trans_id).
 
     ``weights`` is the static goal-weight table (small, per campaign).
     """
     goals = broadcast_if_small(weights.where(F.col("weight").isNotNull()).select("campaign_id", "event_id", "weight"))
-    timed = events.withColumn("event_time", event_time(F.col("dt"))).withWatermark("event_time", delay)
+    timed = timed_rows(events, spec, delay)
     kept = timed.where(F.col("trans_id").isNotNull() & F.col("event_id").isNotNull()).join(
         goals, ["campaign_id", "event_id"], "inner"
     )
@@ -98,7 +112,7 @@ def weighted_conversion_updates(events: DataFrame, weights: DataFrame, spec: Run
 def install_count_updates(installs: DataFrame, campaign_ids: DataFrame, spec: RunSpec, delay: str) -> DataFrame:
     """Streaming install counts per (batch_number, campaign_id, trans_id)."""
     ids = broadcast_if_small(campaign_ids.select("campaign_id"))
-    timed = installs.withColumn("event_time", event_time(F.col("dt"))).withWatermark("event_time", delay)
+    timed = timed_rows(installs, spec, delay)
     kept = timed.where(F.col("install_created").isNotNull() & F.col("trans_id").isNotNull()).join(
         ids, "campaign_id", "left_semi"
     )
