@@ -49,12 +49,13 @@ def read_vocabulary(path: str | None = None) -> list[str]:
 
 
 def word_counts(text: str | None) -> Counter:
-    """Lower-case words of a text, each with a mark at its start."""
-    words = Counter(re.findall(LETTERS, text.lower())) if text else Counter()
-    return Counter({WORD_START + w: n for w, n in words.items()})
+    """Lower-case words of a text."""
+    return Counter(re.findall(LETTERS, text.lower())) if text else Counter()
 
 
 def parts(word: str) -> list[str]:
+    """A word with the mark of its start, in pieces of bounded length."""
+    word = WORD_START + word
     return [word[i : i + WORD_LETTERS] for i in range(0, len(word), WORD_LETTERS)]
 
 
@@ -159,7 +160,9 @@ def identified_language(text: Column, model: LanguageModel) -> Column:
     @F.pandas_udf("lang string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         score = model.scorer()
-        cache: dict[str, list[float]] = {}
+        # Scores of the words met so far, and each word's row among them.
+        places: dict[str, int] = {}
+        known = np.zeros((1024, len(model.languages)))
         for texts in batches:
             out = []
             for text in texts:
@@ -167,15 +170,17 @@ def identified_language(text: Column, model: LanguageModel) -> Column:
                 if not words or not model.languages:
                     out.append(("und", 0.0))
                     continue
-                found = []
+                if len(places) >= CACHED_WORDS:
+                    places.clear()
                 for word in words:
-                    scores = cache.get(word)
-                    if scores is None:
-                        if len(cache) >= CACHED_WORDS:
-                            cache.clear()
-                        scores = cache[word] = score(word)
-                    found.append(scores)
-                total = np.array([*words.values()], dtype=float) @ np.array(found)
+                    if word in places:
+                        continue
+                    if len(places) == len(known):
+                        known = np.concatenate([known, np.zeros_like(known)])
+                    known[len(places)] = score(word)
+                    places[word] = len(places)
+                rows = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+                total = np.fromiter(words.values(), float, len(words)) @ known[rows]
                 best = int(total.argmax())
                 out.append((model.languages[best], 1 / sum(exp(max(-700.0, t - total[best])) for t in total)))
             yield pd.DataFrame(out, columns=["lang", "score"])
