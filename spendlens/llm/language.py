@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from math import exp, log
+from collections import Counter
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ UNKNOWN = 1e-9
 # Longer runs of letters are cut, so that a "word" of a whole text costs linear time.
 WORD_LETTERS = 40
 CACHED_WORDS = 500_000
+TEXTS_AT_ONCE = 1_000
 
 
 def read_vocabulary(path: str | None = None) -> list[str]:
@@ -59,61 +61,82 @@ def parts(word: str) -> list[str]:
     return [word[i : i + WORD_LETTERS] for i in range(0, len(word), WORD_LETTERS)]
 
 
-class Pieces:
-    """Finds all pieces of a vocabulary in a word, each with its value."""
+class Segmentations:
+    """Sums over all ways to cut words into the pieces of a vocabulary, for many words at once.
 
-    def __init__(self, values: dict[str, tuple[float, ...]], unknown: tuple[float, ...]):
-        self.unknown, self.automaton = unknown, ahocorasick.Automaton()
-        for piece, value in values.items():
-            self.automaton.add_word(piece, (len(piece), piece, value))
-        if values:
+    The places between the letters of a word are nodes and the pieces are arcs
+    between them.  A letter at which no piece ends is an arc of its own, with the
+    last weight.  Nodes at the same distance from the start of their word are
+    summed together.
+    """
+
+    def __init__(self, pieces: list[str]):
+        self.lengths = np.array([*map(len, pieces), 1])
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for at, piece in enumerate(pieces):
+            self.automaton.add_word(piece, at)
+        if pieces:
             self.automaton.make_automaton()
 
-    def arcs(self, word: str) -> list[tuple[int, int, str | None, tuple[float, ...]]]:
-        """(start, end, piece, value), ordered by end; a letter at which no piece ends is unknown."""
-        found = [(end + 1 - n, end + 1, piece, value) for end, (n, piece, value) in self.automaton.iter(word)] if len(self.automaton) else []
-        ends = {arc[1] for arc in found}
-        if len(ends) < len(word):
-            found += [(end - 1, end, None, self.unknown) for end in range(1, len(word) + 1) if end not in ends]
-            found.sort(key=lambda arc: arc[1])
-        return found
-
-
-def expected_pieces(word: str, pieces: Pieces) -> Iterator[tuple[str, float]]:
-    """How often each piece occurs in a word, averaged over all segmentations."""
-    arcs = pieces.arcs(word)
-    ahead, behind = [1.0] + [0.0] * len(word), [0.0] * len(word) + [1.0]
-    for start, end, _, (p,) in arcs:
-        ahead[end] += ahead[start] * p
-    whole = ahead[-1]
-    for start, end, piece, (p,) in reversed(arcs):
-        onward = p * behind[end]
-        behind[start] += onward
-        if piece:
-            yield piece, ahead[start] * onward / whole
+    def _arcs(self, words: list[str]) -> None:
+        text, sizes = "\n".join(words), np.fromiter(map(len, words), np.int64, len(words))
+        self.first = np.cumsum(sizes + 1) - sizes - 1
+        self.last = self.first + sizes
+        found = chain.from_iterable(self.automaton.iter(text)) if len(self.automaton) else ()
+        ends, pieces = np.fromiter(found, np.int64).reshape(-1, 2).T
+        reached = np.zeros(len(text) + 1, bool)
+        reached[ends + 1] = reached[self.first] = True
+        single = np.flatnonzero(~reached)
+        self.end = np.concatenate([ends + 1, single])
+        self.piece = np.concatenate([pieces, np.full(len(single), len(self.lengths) - 1)])
+        self.start = self.end - self.lengths[self.piece]
+        self.depth = np.arange(len(text) + 1) - np.repeat(self.first, sizes + 1)
+
+    def _spread(self, roots: np.ndarray, source: np.ndarray, target: np.ndarray, rank: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Sum of the weights of all paths from the roots to every node, in the order of ``rank``."""
+        sums = np.zeros((len(self.depth), weights.shape[1]))
+        sums[roots] = 1
+        order = np.lexsort((target, rank))
+        source, target, rank, weight = source[order], target[order], rank[order], weights[self.piece[order]]
+        edges = [0, *(np.flatnonzero(np.diff(rank)) + 1).tolist(), len(rank)]
+        for low, high in zip(edges, edges[1:]):
+            if low < high:
+                own = target[low:high]
+                heads = np.flatnonzero(np.diff(own, prepend=-1))
+                sums[own[heads]] = np.add.reduceat(sums[source[low:high]] * weight[low:high], heads, axis=0)
+        return sums
+
+    def chances(self, words: list[str], weights: np.ndarray) -> np.ndarray:
+        """Probability of every word under each column of ``weights`` (a row for each piece, one more for other letters)."""
+        self._arcs(words)
+        return self._spread(self.first, self.start, self.end, self.depth[self.end], weights)[self.last]
+
+    def expected(self, words: list[str], counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """How often each piece occurs in ``counts`` copies of the words, averaged over all segmentations."""
+        self._arcs(words)
+        ahead = self._spread(self.first, self.start, self.end, self.depth[self.end], weights)[:, 0]
+        behind = self._spread(self.last, self.end, self.start, -self.depth[self.start], weights)[:, 0]
+        share = np.repeat(counts / ahead[self.last], self.last - self.first + 1)
+        through = ahead[self.start] * weights[self.piece, 0] * behind[self.end] * share[self.end]
+        return np.bincount(self.piece, through, len(self.lengths))[:-1]
 
 
 class LanguageModel:
-    """Piece probabilities of several languages."""
-
-    def __init__(self, languages: list[str], chances: dict[str, tuple[float, ...]]):
-        self.languages, self.chances = languages, chances
-
-    def scorer(self):
-        """A function from a word to its log-probability in each language, over all segmentations."""
-        pieces = Pieces(self.chances, (UNKNOWN,) * len(self.languages))
-        each = range(len(self.languages))
-
-        def score(word: str) -> list[float]:
-            total = [0.0 for _ in each]
-            for part in parts(word):
-                arcs = pieces.arcs(part)
-                for k in each:
-                    sums = [1.0] + [0.0] * len(part)
-                    for start, end, _, p in arcs:
-                        sums[end] += sums[start] * p[k]
-                    total[k] += log(max(sums[-1], 1e-300))
-            return total
+    """Piece probabilities of several languages, a column for each."""
+
+    def __init__(self, languages: list[str], pieces: list[str], chances: np.ndarray):
+        self.languages, self.pieces, self.chances = languages, pieces, chances
+
+    def scorer(self) -> Callable[[list[str]], np.ndarray]:
+        """A function from words to their log-probabilities in each language, over all segmentations."""
+        cuts = Segmentations(self.pieces)
+        weights = np.vstack([self.chances, np.full(len(self.languages), UNKNOWN)])
+
+        def score(words: list[str]) -> np.ndarray:
+            cut = [parts(word) for word in words]
+            logs = np.log(np.maximum(cuts.chances([*chain.from_iterable(cut)], weights), 1e-300))
+            starts = np.cumsum([0, *map(len, cut[:-1])])
+            return np.add.reduceat(logs, starts, axis=0)
 
         return score
 
@@ -134,24 +157,24 @@ def fit_languages(docs: DataFrame, vocabulary: list[str]) -> LanguageModel:
         return list(zip(*rows)) if rows else [[]] * 3
 
     words = map_batches(known, count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    even = dict.fromkeys(vocabulary, (1 / max(1, len(vocabulary)),))
+    even = np.array([[1 / max(1, len(vocabulary))]] * len(vocabulary) + [[UNKNOWN]])
 
     def expect(batch: pa.RecordBatch) -> list:
-        pieces = Pieces(even, (UNKNOWN,))
-        sums: dict[str, dict[str, float]] = {}
-        for lang, word, n in zip(*(batch.column(c).to_pylist() for c in ("lang", "word", "n"))):
-            own = sums.setdefault(lang, defaultdict(float))
-            for part in parts(word):
-                for piece, share in expected_pieces(part, pieces):
-                    own[piece] += n * share
-        rows = [(lang, piece, n) for lang, own in sums.items() for piece, n in own.items()]
+        cuts, rows = Segmentations(vocabulary), []
+        table = pa.Table.from_batches([batch])
+        for lang in table.column("lang").unique().to_pylist():
+            own = table.filter(pc.equal(table.column("lang"), lang))
+            cut = [parts(word) for word in own.column("word").to_pylist()]
+            counts = np.repeat(own.column("n").to_numpy(), [*map(len, cut)])
+            sums = cuts.expected([*chain.from_iterable(cut)], counts, even)
+            rows += [(lang, vocabulary[i], float(sums[i])) for i in np.flatnonzero(sums)]
         return list(zip(*rows)) if rows else [[]] * 3
 
     expected = map_batches(words, expect, "lang string, piece string, n double").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
     found = {(r.lang, r.piece): r.n for r in expected.collect()}
     languages = sorted({lang for lang, _ in found})
-    sums = {lang: sum(n for (x, _), n in found.items() if x == lang) + SMOOTHING * len(vocabulary) for lang in languages}
-    return LanguageModel(languages, {p: tuple((found.get((x, p), 0.0) + SMOOTHING) / sums[x] for x in languages) for p in vocabulary})
+    sums = np.array([[found.get((lang, piece), 0.0) for lang in languages] for piece in vocabulary]).reshape(len(vocabulary), -1) + SMOOTHING
+    return LanguageModel(languages, vocabulary, sums / sums.sum(axis=0))
 
 
 def identified_language(text: Column, model: LanguageModel) -> Column:
@@ -162,27 +185,25 @@ def identified_language(text: Column, model: LanguageModel) -> Column:
         score = model.scorer()
         # Scores of the words met so far, and each word's row among them.
         places: dict[str, int] = {}
-        known = np.zeros((1024, len(model.languages)))
+        known = np.zeros((0, len(model.languages)))
         for texts in batches:
             out = []
-            for text in texts:
-                words = word_counts(text)
-                if not words or not model.languages:
-                    out.append(("und", 0.0))
-                    continue
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                counted = [word_counts(text) for text in texts.iloc[at : at + TEXTS_AT_ONCE]]
                 if len(places) >= CACHED_WORDS:
-                    places.clear()
-                for word in words:
-                    if word in places:
+                    places, known = {}, known[:0]
+                new = list({word for words in counted for word in words if word not in places})
+                if new and model.languages:
+                    places.update(zip(new, range(len(known), len(known) + len(new))))
+                    known = np.concatenate([known, score(new)])
+                for words in counted:
+                    if not words or not model.languages:
+                        out.append(("und", 0.0))
                         continue
-                    if len(places) == len(known):
-                        known = np.concatenate([known, np.zeros_like(known)])
-                    known[len(places)] = score(word)
-                    places[word] = len(places)
-                rows = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
-                total = np.fromiter(words.values(), float, len(words)) @ known[rows]
-                best = int(total.argmax())
-                out.append((model.languages[best], 1 / sum(exp(max(-700.0, t - total[best])) for t in total)))
+                    rows = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+                    total = np.fromiter(words.values(), float, len(words)) @ known[rows]
+                    best = int(total.argmax())
+                    out.append((model.languages[best], 1 / float(np.exp(np.maximum(total - total[best], -700)).sum())))
             yield pd.DataFrame(out, columns=["lang", "score"])
 
     return identify(text)

@@ -3,6 +3,7 @@
 from functools import partial
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,10 +12,19 @@ from spendlens.llm.conversations import message_events, read_back, render, rende
 
 
 def test_all_segmentations_are_summed():
-    chances = {"▁": (0.1,), "a": (0.2,), "b": (0.3,), "ab": (0.4,), "▁a": (0.5,)}
-    found = language.LanguageModel(["x"], chances).scorer()("ab")[0]
-    # mark+a+b, mark+ab and (mark a)+b
-    assert 2.718281828459045**found == pytest.approx(0.1 * 0.2 * 0.3 + 0.1 * 0.4 + 0.5 * 0.3)
+    pieces, chances = ["▁", "a", "b", "ab", "▁a"], np.array([[0.1], [0.2], [0.3], [0.4], [0.5]])
+    found = np.exp(language.LanguageModel(["x"], pieces, chances).scorer()(["ab", "b", "aз"]))[:, 0]
+    # mark+a+b, mark+ab and (mark a)+b; a letter of no piece has a small chance of its own
+    assert found.tolist() == pytest.approx([0.1 * 0.2 * 0.3 + 0.1 * 0.4 + 0.5 * 0.3, 0.1 * 0.3, (0.1 * 0.2 + 0.5) * language.UNKNOWN])
+
+
+def test_expected_pieces_weigh_all_segmentations():
+    cuts = language.Segmentations(["▁", "a", "b", "ab", "▁a"])
+    even = np.array([[0.2]] * 5 + [[language.UNKNOWN]])
+    # Segmentations of two or three pieces: 0.2^2 twice, 0.2^3 once.
+    shares = np.array([0.2**3, 0.2**2, 0.2**2]) / (0.2**3 + 2 * 0.2**2)
+    three, whole, joint = 3 * shares
+    assert cuts.expected(["▁ab"], np.array([3]), even).tolist() == pytest.approx([three + whole, three, three + joint, whole, joint])
 
 
 def test_languages_of_held_out_documents(spark, data_root):
