@@ -8,6 +8,8 @@ same campaign, so results do not depend on how campaigns are sharded.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,10 @@ def _subset_window(df: DataFrame, spec: RunSpec, batches: list[int] | None, conv
     if not batches:
         return df
     lo = spec.batch_bounds(min(batches))[0]
-    hi = spec.batch_bounds(max(batches))[2 if conversions else 1]
-    return df.where(F.col("dt").between(f"{lo.isoformat()}-00", f"{hi.isoformat()}-23"))
+    _, bid_end, event_end = spec.batch_bounds(max(batches))
+    # Impressions up to the start of the next batch belong to this one, whatever their hour says.
+    upper = F.col("dt") <= f"{event_end.isoformat()}-23" if conversions else F.col("dt") < f"{(bid_end + timedelta(days=1)).isoformat()}-00"
+    return df.where((F.col("dt") >= f"{lo.isoformat()}-00") & upper)
 
 
 def weighted_conversions(

@@ -52,10 +52,16 @@ def _window_text(batch: Column, spec: RunSpec, end_offset_days: int) -> tuple[Co
 
 
 def bid_batch(dt: Column, spec: RunSpec) -> Column:
-    """Batch whose bid days contain the row's day (null outside the run)."""
+    """Batch whose bid days contain the row's day (null outside the run).
+
+    A dt without a valid day is placed by text, like every other comparison of
+    hour keys: in the last batch that starts at or before it.
+    """
     offset = _day_offset(dt, spec)
     batch = F.floor(offset / F.lit(spec.batch_days)).cast("int")
-    return F.when((offset >= 0) & (offset < spec.n_days), batch)
+    starts = F.array(*[F.lit(f"{spec.batch_bounds(b)[0].isoformat()}-00") for b in range(spec.n_batches)])
+    by_text = F.size(F.filter(starts, lambda start: start <= dt)) - 1
+    return F.when((offset >= 0) & (offset < spec.n_days), batch).when(offset.isNull() & in_bid_window(dt, spec), by_text)
 
 
 def in_bid_window(dt: Column, spec: RunSpec) -> Column:

@@ -39,10 +39,10 @@ def _when_nonempty(df: DataFrame, witness: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(one), "_one", "left_semi").drop("_one")
 
 
-def weekly_summary(flagged_rows: DataFrame, scored: DataFrame) -> DataFrame:
-    """Per Monday week: total and flagged spend and events with flagged percentages."""
+def weekly_summary(flagged_rows: DataFrame, scored: DataFrame, by: tuple[str, ...] = ("week",)) -> DataFrame:
+    """Per Monday week, or any other key: total and flagged spend and events with flagged percentages."""
     under = F.col("flag")
-    weeks = flagged_rows.groupBy("week").agg(
+    weeks = flagged_rows.groupBy(*by).agg(
         F.sum("spend").alias("total_spend"),
         F.sum("goal_events").alias("total_events"),
         F.sum(F.when(under, F.col("spend")).otherwise(F.lit(0.0))).alias("under_spend"),
@@ -53,7 +53,7 @@ def weekly_summary(flagged_rows: DataFrame, scored: DataFrame) -> DataFrame:
         safe_div(F.lit(100.0) * F.col("under_spend"), F.col("total_spend")).alias("pct_spend_under"),
         safe_div(F.lit(100.0) * F.col("under_events"), F.col("total_events")).alias("pct_events_under"),
     )
-    return _when_nonempty(out, scored).orderBy("week")
+    return _when_nonempty(out, scored).orderBy(*by)
 
 
 def run_summary(raw: DataFrame, eligible: DataFrame, scored: DataFrame, spec: RunSpec) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendlens.config import RunSpec
 from spendlens.functions.dimensions import COUNTRY, all_dimension_values, segment_dimensions
 from spendlens.operators.attribution import attach_credit, impression_cost, impressions_in_run
+from spendlens.operators.calendar import bid_batch
 from spendlens.session import ensure_checkpoint_dir
 
 
@@ -60,7 +61,7 @@ def daily_rollup(
     CPA gives ``goal_events`` (null when nothing matched); CPI gives
     ``total_installs`` (0 when nothing matched).
     """
-    dims = segment_dimensions(spec.dimensions, spec.include_country_code)
+    dims = segment_dimensions(spec.dimensions, spec.include_country_code, spec.own_dimensions)
     rows = impressions_in_run(impressions, campaign_ids, spec, batches).select(
         "dt",
         "batch_number",
@@ -80,7 +81,7 @@ def aggregate_rollup(
 ) -> DataFrame:
     """Aggregate projected impression rows (day, key, ids, trans_id, device_id, cost,
     batch_number) into rollup rows, attaching per-transaction credit first."""
-    dims = segment_dimensions(spec.dimensions, spec.include_country_code)
+    dims = segment_dimensions(spec.dimensions, spec.include_country_code, spec.own_dimensions)
     credit = "event_total" if spec.goal_type == "CPA" else "install_total"
     for d in dims:
         if d.required:
@@ -110,8 +111,7 @@ def batch_export_order(rollup: DataFrame, spec: RunSpec, partitions: int | None
     from a small table of per-partition counts.
     """
     seg_cols = spec.segment_columns
-    day_offset = F.datediff(F.to_date("day"), F.lit(spec.start_date))
-    with_batch = rollup.withColumn("batch_number", F.floor(day_offset / F.lit(spec.batch_days)).cast("int"))
+    with_batch = rollup.withColumn("batch_number", bid_batch(F.concat("day", F.lit("-00")), spec))
     order = [
         F.col("batch_number").asc_nulls_last(),
         F.col("day").asc_nulls_last(),

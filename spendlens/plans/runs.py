@@ -10,22 +10,25 @@ cluster's shared folder (``spark.checkpoint.dir``); nothing is overwritten.
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.config import RunSpec
+from spendlens.config import RunSpec, Thresholds
+from spendlens.functions.dimensions import Dimension
 from spendlens.operators.actions import segment_rank
-from spendlens.plans.analysis import SegmentAnalysis
-from spendlens.plans.log_jobs import COUNTRY_SOURCE_INSTL, LOG_RUN, build_rollup
-from spendlens.plans.stored_jobs import STORED_BATCHES, STORED_RUN, stored_rollup
-from spendlens.session import content_version, shared_folder
+from spendlens.operators.cleaning import paid_rows
+from spendlens.plans.analysis import SegmentAnalysis, analysis_input
+from spendlens.plans.log_jobs import COUNTRY_SOURCE_INSTL, LOG_RUN, build_rollup, rollup_cpa_country_source_instl
+from spendlens.plans.stored_jobs import CPI_STORED_RUN, SEGMENT_KEY, STORED_BATCHES, STORED_RUN, stored_analysis, stored_rollup
+from spendlens.session import content_version, ensure_checkpoint_dir, shared_folder
 from spendlens.sources import export
 from spendlens.sources.logs import SCHEMAS, LogTables
 from spendlens.sources.rollup_store import RollupStore
-from spendlens.sources.stored_rollup import reload_batches
+from spendlens.sources.stored_rollup import read_stored_rollup, reload_batches
 
 
 # Result tables written at the same time by one run.
@@ -62,14 +65,6 @@ def rollup_into_store(spark: SparkSession, tables: LogTables, spec: RunSpec, sto
     return store.read()
 
 
-def analysis_input(stored: DataFrame, spec: RunSpec) -> DataFrame:
-    """Stored rollup rows as analysis input; for CPI the installs are the goal events."""
-    raw = stored.drop("batch_number", "shard")
-    if spec.goal_type == "CPI":
-        raw = raw.withColumn("goal_events", F.col("total_installs").cast("double"))
-    return raw
-
-
 def write_results(analysis: SegmentAnalysis, result: RunResult) -> None:
     """Write the eight result tables and the run parameters.
 
@@ -95,21 +90,32 @@ def write_results(analysis: SegmentAnalysis, result: RunResult) -> None:
 def run_from_logs(
     spark: SparkSession, data_dir: str, spec: RunSpec, name: str, fmt: str = "parquet", store_root: str | None = None
 ) -> RunResult:
-    """Whole experiment from raw logs: stored rollup per batch and shard, analysis, results."""
-    tables = LogTables.from_folder(spark, data_dir)
-    stored = rollup_into_store(spark, tables, spec, store_for(spark, spec, data_dir, store_root))
+    """Whole experiment from a folder of raw logs: stored rollup per batch and shard, analysis, results."""
+    return run_from_tables(spark, LogTables.from_folder(spark, data_dir), spec, name, store_for(spark, spec, data_dir, store_root), fmt)
+
+
+def run_from_tables(
+    spark: SparkSession, tables: LogTables, spec: RunSpec, name: str, store: RollupStore | None = None, fmt: str = "parquet"
+) -> RunResult:
+    """Whole experiment from log tables of any origin.
+
+    Without a ``store`` the run builds its rollup in a new one; give a store to
+    resume or reuse a rollup of the same input.
+    """
+    store = store or RollupStore(spark, shared_folder(spark), spec, source=uuid.uuid4().hex)
+    stored = rollup_into_store(spark, tables, spec, store)
     result = RunResult(new_run_folder(spark, name), fmt)
     write_results(SegmentAnalysis(analysis_input(stored, spec), spec), result)
     return result
 
 
 def run_from_stored_rollup(
-    spark: SparkSession, rollup_path_dir: str, spec: RunSpec, batches: tuple[int, ...], name: str, fmt: str = "parquet"
+    spark: SparkSession, rollup_path: str, spec: RunSpec, batches: tuple[int, ...], name: str, fmt: str = "parquet"
 ) -> RunResult:
-    """The analysis half only, from stored rollup batches (a missing batch is an error)."""
-    raw = reload_batches(stored_rollup(spark, rollup_path_dir), batches)
+    """The analysis half only, from stored rollup batches with the segment key and goal of ``spec`` (a missing batch is an error)."""
+    stored = reload_batches(read_stored_rollup(spark, rollup_path, spec.segment_columns, spec.goal_type), batches)
     result = RunResult(new_run_folder(spark, name), fmt)
-    write_results(SegmentAnalysis(raw, spec), result)
+    write_results(SegmentAnalysis(analysis_input(stored, spec), spec), result)
     return result
 
 
@@ -124,6 +130,9 @@ CPA_SOURCE_RUN = LOG_RUN
 CPI_COUNTRY_SOURCE_INSTL_RUN = replace(COUNTRY_SOURCE_INSTL, goal_type="CPI")
 CPA_COUNTRY_WAIT_RUN = replace(LOG_RUN, dimensions=("wait",), include_country_code=True)
 CPI_SOURCE_RUN = replace(LOG_RUN, goal_type="CPI")
+# The operating system is no catalogue dimension: a run adds it as an expression with a default.
+OPERATING_SYSTEM = Dimension("os", "lower(try_element_at(bid_request_info, 'os'))", default="unknown", is_expression=True)
+CPA_SOURCE_OS_RUN = replace(LOG_RUN, dimensions=("source_id", "os"), own_dimensions=(OPERATING_SYSTEM,))
 
 
 def experiment_run_cpa_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +161,7 @@ def experiment_run_cpi_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_run_from_stored_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis half only, from the stored rollup batches; returns the experiment table."""
-    result = run_from_stored_rollup(spark, data_dir, STORED_RUN, STORED_BATCHES, "stored_rollup")
+    result = run_from_stored_rollup(spark, f"{data_dir}/rollup_batches.parquet", STORED_RUN, STORED_BATCHES, "stored_rollup")
     return experiment_segments_of(spark, result, STORED_RUN)
 
 
@@ -191,3 +200,80 @@ def result_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
         out = out.unionByName(r)
     return out
 
+
+
+def experiment_run_custom_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole CPA experiment by source and operating system, from logs read as named tables; returns its segments table."""
+    names = {name: f"parquet.`{data_dir}/{name}.parquet`" for name in SCHEMAS}
+    result = run_from_tables(spark, LogTables.from_names(spark, names), CPA_SOURCE_OS_RUN, "cpa_source_os")
+    return spark.read.parquet(result.table_path("segments"))
+
+
+def adopt_thresholds(t: Thresholds, row: Row | None) -> Thresholds:
+    """The thresholds with those of a backtest row in place of their own; unchanged without a row."""
+    if row is None:
+        return t
+    return replace(
+        t,
+        min_cpa_ratio=row.min_cpa_ratio,
+        max_smoothed_rate_ratio=row.max_smoothed_rate_ratio,
+        min_segment_imps=row.min_imps,
+        min_spend_share_pct=row.min_spend_share_pct,
+        min_bad_days_ratio=row.min_bad_day_share,
+    )
+
+
+def experiment_rerun_recommended_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored CPI run judged again with the thresholds its own backtest recommends.
+
+    Returns every scored segment with its flag in both runs and the ``grid_id``
+    of the recommendation (null when none is feasible; both runs are then equal).
+    """
+    spec, path = CPI_STORED_RUN, f"{data_dir}/cpi_rollup_batches.parquet"
+    first = run_from_stored_rollup(spark, path, spec, STORED_BATCHES, "cpi_default_thresholds")
+    chosen = spark.read.parquet(first.table_path("recommended_thresholds")).first()
+    again = replace(spec, thresholds=adopt_thresholds(spec.thresholds, chosen))
+    second = run_from_stored_rollup(spark, path, again, STORED_BATCHES, "cpi_recommended_thresholds")
+    keys = ["campaign_id", "app_id", *spec.segment_columns]
+    before = spark.read.parquet(first.table_path("segments")).alias("before")
+    after = spark.read.parquet(second.table_path("segments")).alias("after")
+    same = [F.col(f"before.{k}").eqNullSafe(F.col(f"after.{k}")) for k in keys]
+    return before.join(after, same).select(
+        *[f"before.{c}" for c in (*keys, "attr_spend", "attr_evs", "cpa_ratio", "spend_share_pct")],
+        F.lit(chosen and chosen.grid_id).cast("int").alias("recommended_grid_id"),
+        F.col("before.robust_underperf").alias("flagged_default"),
+        F.col("after.robust_underperf").alias("flagged_recommended"),
+    )
+
+
+def flagged_segment_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored segment of the stored run with what it spent and earned in the two weeks of logs after it.
+
+    Shows whether flagged segments go on wasting spend.  A segment's later cost
+    per event is set against its campaign's; it is infinite for spend without events.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = paid_rows(rollup_cpa_country_source_instl(spark, data_dir), STORED_RUN.segment_columns)
+    sums = {"later_spend": "spend", "later_evs": "goal_events", "later_imps": "impressions"}
+    later = rows.groupBy(*SEGMENT_KEY).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in sums.items()]).checkpoint()
+    totals = later.groupBy("campaign_id").agg(F.sum("later_spend").alias("s"), F.sum("later_evs").alias("e"))
+    totals = totals.select("campaign_id", F.when(F.col("e") != 0, F.col("s") / F.col("e")).alias("later_camp_cpa"))
+    earlier = stored_analysis(spark, data_dir).scored.select(
+        *SEGMENT_KEY, F.col("robust_underperf").alias("earlier_flag"), F.col("cpa_ratio").alias("earlier_cpa_ratio")
+    )
+    spend, events, usual = F.col("later_spend"), F.col("later_evs"), F.col("later_camp_cpa")
+    ratio = F.when(events != 0, spend / events / usual).otherwise(F.lit(float("inf")))
+    return (
+        earlier.join(later, SEGMENT_KEY, "left")
+        .fillna(0, list(sums))
+        .join(totals, "campaign_id", "left")
+        .select(
+            *SEGMENT_KEY,
+            "earlier_flag",
+            "earlier_cpa_ratio",
+            *sums,
+            "later_camp_cpa",
+            F.when((spend != 0) & usual.isNotNull(), ratio).alias("later_cpa_ratio"),
+            (spend - events * usual).alias("later_excess_spend"),
+        )
+    )

@@ -9,6 +9,7 @@ checks that each requested batch exists.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,9 @@ from spendlens.config import RunSpec
 from spendlens.operators.actions import campaign_rank, evidence_columns, segment_rank
 from spendlens.operators import backtest
 from spendlens.operators.backtest import GRID_COLUMNS, backtest_rank
-from spendlens.operators.reports import drilldown_rank
+from spendlens.operators.reports import drilldown_rank, weekly_summary as summarised
 from spendlens.operators.scoring import EFFICIENCY_COLUMNS
-from spendlens.plans.analysis import SegmentAnalysis
+from spendlens.plans.analysis import SegmentAnalysis, analysis_input
 from spendlens.sources.export import write_and_reload
 from spendlens.sources.stored_rollup import duplicate_keys, read_stored_rollup, reload_batches
 
@@ -32,6 +33,8 @@ STORED_RUN = RunSpec(
     start_date=date(2026, 2, 2),
     end_date=date(2026, 3, 1),
 )
+# The stored CPI run: country and creative width, the same four batches.
+CPI_STORED_RUN = replace(STORED_RUN, dimensions=("wait",), goal_type="CPI")
 STORED_BATCHES = (0, 1, 2, 3)
 STORED_KEY = STORED_RUN.segment_columns
 SEGMENT_KEY = ["campaign_id", "app_id", *STORED_KEY]
@@ -198,6 +201,14 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, stored_analysis(spark, data_dir).run_summary, "run_summary")
 
 
+def weekly_summary_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, campaign and app of the stored CPI run: total and flagged spend and installs."""
+    spec = CPI_STORED_RUN
+    stored = read_stored_rollup(spark, f"{data_dir}/cpi_rollup_batches.parquet", spec.segment_columns, spec.goal_type)
+    analysis = SegmentAnalysis(analysis_input(stored, spec), spec)
+    return summarised(analysis.paid_rows_flagged, analysis.scored, ("week", "campaign_id", "app_id"))
+
+
 def threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid points the backtest sweeps over the stored rollup, in grid order."""
     return backtest.threshold_grid(spark, stored_analysis(spark, data_dir).rules).select("grid_id", *GRID_COLUMNS).orderBy("grid_id")

@@ -90,7 +90,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class LogTables:
-    """The raw log tables of one warehouse folder."""
+    """The raw log tables, from one folder, from named warehouse tables or as any DataFrames with their columns."""
 
     campaigns: DataFrame
     impressions: DataFrame
@@ -100,3 +100,8 @@ class LogTables:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "LogTables":
         return cls(**{name: read_table(spark, folder, name) for name in SCHEMAS})
+
+    @classmethod
+    def from_names(cls, spark: SparkSession, names: dict[str, str]) -> "LogTables":
+        """Read warehouse tables by name, one for each of campaigns, impressions, app_events and installs."""
+        return cls(**{table: spark.table(names[table]) for table in SCHEMAS})

@@ -135,7 +135,7 @@ def maintain_rollup(
     """
     campaigns = read_table(spark, data_dir, "campaigns")
     ids = camp.valid_campaigns(campaigns, spec.goal_type)
-    dims = segment_dimensions(spec.dimensions, spec.include_country_code)
+    dims = segment_dimensions(spec.dimensions, spec.include_country_code, spec.own_dimensions)
     impressions = read_table_stream(spark, data_dir, "impressions", IMPRESSIONS_SCHEMA)
     staging = f"{root}/impressions"
     extra_days = lateness.days + 1
