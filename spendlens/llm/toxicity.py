@@ -152,13 +152,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     counted = map_batches(sample, beginnings, "entry string, toxic bigint, n bigint").groupBy("entry")
     counted = counted.agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     strong = counted.where("entry not like '% ' and toxic >= 4 and 2 * toxic > n").orderBy(F.desc("toxic"), "entry").limit(MOST_ENTRIES)
-    entries, _ = choose_entries([tuple(r) for r in strong.collect()], base)
+    likely = [tuple(r) for r in strong.collect()]
+    entries, _ = choose_entries(likely, base)
     if not entries:
         return ToxicityModel()
     starts = F.broadcast(docs.sparkSession.createDataFrame([(a,) for a in entries], "start string"))
     clean = counted.where("entry like '% ' and toxic = 0 and n >= 3")
     clean = clean.join(starts, F.col("entry").startswith(F.col("start"))).select("entry", "toxic", "n").orderBy(F.desc("n"), "entry").limit(MOST_ENTRIES)
-    _, exceptions = choose_entries([tuple(r) for r in [*strong.collect(), *clean.collect()]], base)
+    _, exceptions = choose_entries([*likely, *(tuple(r) for r in clean.collect())], base)
     model = ToxicityModel(entries, exceptions)
 
     def measured(batch: pa.RecordBatch) -> list:
