@@ -5,7 +5,8 @@ same chain of tags and class names are one node.  A node that looks the same on
 every page, in its inner elements (presentation) and in its text (content), says
 little about a page.  Both are measured as entropy over the host's pages; nodes
 of low importance are branches that the site repeats, and they are removed from
-each page.
+each page.  Copies of a page count once, since they say nothing about the site,
+and what lies inside ``article`` or ``main`` is never judged by repetition.
 
 Where the markup itself says what a branch is (``nav``, ``aside``, a class
 ``cookie-notice``), no statistics are needed and it is removed at once.  This
@@ -56,6 +57,8 @@ INLINE = set(
 # An opening tag that ends an open element of the same group.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 BOUNDS = {"table", "ul", "ol", "dl", "select", "article", "section", "div"}
+# Elements that hold the main text; nothing inside them is measured.
+MAIN = {"article", "main"}
 # Elements that never hold the main text.
 ASIDE = set("head nav footer aside form button select dialog menu noscript template svg canvas audio video object".split())
 # Parts of class names, ids and roles that mark such branches.
@@ -92,20 +95,21 @@ def signed_hash(text: str, seed: int = 0) -> int:
 
 
 class Element:
-    """An open element: its node in the tree, whether it lies beside the main text, and the run of its inner elements."""
+    """An open element: its node in the tree, whether it lies beside or inside the main text, and the run of its inner elements."""
 
-    __slots__ = ("tag", "node", "aside", "inner", "last", "block")
+    __slots__ = ("tag", "node", "aside", "main", "inner", "last", "block")
 
-    def __init__(self, tag: str, node: int, aside: bool, block: Element | None = None):
-        self.tag, self.node, self.aside, self.inner, self.last = tag, node, aside, 0, ""
+    def __init__(self, tag: str, node: int, aside: bool, main: bool, block: Element | None = None):
+        self.tag, self.node, self.aside, self.main, self.inner, self.last = tag, node, aside, main, 0, ""
         self.block = block or self
 
 
-def page_blocks(html: str | None) -> tuple[list[tuple[int, str]], set[tuple[int, int]]]:
-    """Text blocks (node, text) in page order, and the look (node, hash of its inner elements) of their elements."""
+def page_blocks(html: str | None) -> tuple[list[tuple[int, str]], set[tuple[int, int]], set[int]]:
+    """Text blocks (node, text) in page order, the look (node, hash of its inner elements) of their elements, and the nodes inside the main text."""
     blocks: list[tuple[int, str]] = []
     looks: set[tuple[int, int]] = set()
-    root = Element("", 0, False)
+    main: set[int] = set()
+    root = Element("", 0, False, False)
     stack, opened, pieces = [root], Counter(), []
     block = root
 
@@ -113,13 +117,15 @@ def page_blocks(html: str | None) -> tuple[list[tuple[int, str]], set[tuple[int,
         text = " ".join(unescape("".join(pieces)).split())
         if text:
             blocks.append((block.node, text))
+            if block.main:
+                main.add(block.node)
         pieces.clear()
 
     def close(upto: int) -> None:
         while len(stack) > upto:
             done = stack.pop()
             opened[done.tag] -= 1
-            if not done.aside and done.tag not in INLINE:
+            if not done.aside and not done.main and done.tag not in INLINE:
                 looks.add((done.node, done.inner))
 
     def close_last(tags: set[str], bounds: set[str]) -> None:
@@ -165,40 +171,49 @@ def page_blocks(html: str | None) -> tuple[list[tuple[int, str]], set[tuple[int,
         aside = tag in ASIDE or (tag == "header" and not opened["article"]) or (marked and tag not in ("html", "body", "main"))
         aside = aside or (outer.aside and tag != "main")
         if inline:
-            stack.append(Element(tag, outer.node, aside, outer.block))
+            stack.append(Element(tag, outer.node, aside, outer.main, outer.block))
         else:
             label = f"{tag}.{classes}"
             if outer.last != label:
                 outer.inner, outer.last = node_hash(label, outer.inner), label
-            block = Element(tag, node_hash(label, outer.node), aside)
+            block = Element(tag, node_hash(label, outer.node), aside, outer.main or tag in MAIN)
             stack.append(block)
         opened[tag] += 1
     if not stack[-1].aside:
         pieces.append(html[at:])
     end_block()
     close(1)
-    return blocks, looks
+    return blocks, looks, main
 
 
-def node_importance(pages: DataFrame) -> DataFrame:
+def node_importance(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     """Importance from 0 to 1 of every node (``host``, ``node``) of the merged pages (``host``, ``html``), and its ``n_pages``.
 
-    With k of m pages sharing a text, the text's importance is 1 - log(k) / log(m);
-    the content counts with the mean over its texts, the presentation with the
-    entropy of the node's looks.
+    Pages of a host with equal text inside ``article`` and ``main``, or with
+    equal text throughout if they have neither, count as one page.  Nodes inside
+    these elements are not returned.
+
+    With k of m pages sharing a text, the text's importance is log(m / k) /
+    log(``least_pages``), at most 1.  It depends on the share of pages alone, so
+    a host's growth changes nothing.  The content counts with the mean over its
+    texts, the presentation with the entropy of the node's looks.
     """
 
-    def count(batch: pa.RecordBatch) -> list:
-        seen: Counter = Counter()
+    def measure(batch: pa.RecordBatch) -> list:
+        found: dict[tuple[str, int], list] = {}
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            blocks, looks = page_blocks(html)
-            seen.update((host, node, "text", text) for node, text in {(node, signed_hash(text)) for node, text in blocks})
-            seen.update((host, node, "look", look) for node, look in looks)
-            seen.update((host, node, "page", 0) for node in {node for node, _ in blocks})
-        return [*zip(*((*key, n) for key, n in seen.items()))] if seen else [[]] * 5
-
-    features = map_batches(pages, count, "host string, node bigint, kind string, feature bigint, n bigint")
-    features = features.groupBy("host", "node", "kind", "feature").agg(F.sum("n").alias("n"))
+            blocks, looks, main = page_blocks(html)
+            page = signed_hash("\n".join(text for node, text in blocks if node in main or not main))
+            outside = [(node, text) for node, text in blocks if node not in main]
+            features = {(node, "text", signed_hash(text)) for node, text in outside}
+            features |= {(node, "look", look) for node, look in looks} | {(node, "page", 0) for node, _ in outside}
+            found[host, page] = min(sorted(features), found.get((host, page), [(float("inf"),)]))
+        rows = [[dict(zip(("node", "kind", "feature"), f)) for f in features] for features in found.values()]
+        return [[host for host, _ in found], [page for _, page in found], rows]
+
+    measured = map_batches(pages, measure, "host string, page bigint, features array<struct<node: bigint, kind: string, feature: bigint>>")
+    distinct = measured.groupBy("host", "page").agg(F.min("features").alias("features"))
+    features = distinct.select("host", F.inline("features")).groupBy("host", "node", "kind", "feature").agg(F.count("*").alias("n"))
 
     def over(kind: str, value: Column) -> Column:
         return F.sum(F.when(F.col("kind") == kind, value))
@@ -209,8 +224,9 @@ def node_importance(pages: DataFrame) -> DataFrame:
         over("look", F.col("n")).alias("looks"),
         over("look", F.col("n") * F.log("n")).alias("spread"),
     )
-    content = 1 - F.col("common") / F.log("n_pages")
-    presentation = F.coalesce((F.log("looks") - F.col("spread") / F.col("looks")) / F.log("n_pages"), F.lit(0.0))
+    scale = F.log(F.lit(float(max(least_pages, 2))))
+    content = F.least((F.log("n_pages") - F.col("common")) / scale, F.lit(1.0))
+    presentation = F.coalesce(F.least((F.log("looks") - F.col("spread") / F.col("looks")) / scale, F.lit(1.0)), F.lit(0.0))
     importance = F.when(F.col("n_pages") > 1, CONTENT_SHARE * content + (1 - CONTENT_SHARE) * presentation).otherwise(1.0)
     return nodes.where("n_pages is not null").select("host", "node", "n_pages", importance.alias("importance"))
 
@@ -221,12 +237,14 @@ def main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE, leas
     Blocks are joined by line breaks; white space inside them becomes one space.
     A page without main text, or with null html, gets an empty text.  Pages
     without a host in their url count as one site.  Nodes on fewer than
-    ``least_pages`` pages of a host are kept whatever they look like.
+    ``least_pages`` different pages of a host are kept whatever they look like,
+    and so is everything inside ``article`` and ``main`` that no markup names as
+    a menu, an advert or the like.
     """
     spark = pages.sparkSession
     ensure_checkpoint_dir(spark)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]+)", 1)), F.lit(""))
-    nodes = node_importance(pages.select(host.alias("host"), F.col("html").cast("string").alias("html")))
+    nodes = node_importance(pages.select(host.alias("host"), F.col("html").cast("string").alias("html")), least_pages)
     low = nodes.where((F.col("n_pages") >= least_pages) & (F.col("importance") < least_importance)).select("host", "node").checkpoint()
     by_host = low.groupBy(F.col("host").alias("page_host")).agg(F.collect_set("node").alias("low_nodes"))
     rows = pages.withColumn("page_host", host)

@@ -46,6 +46,29 @@ def test_branches_that_a_site_repeats_are_removed(spark):
     assert texts[None] == ""
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    pages = {
+        "marked": ["<div><p>Read our daily letter</p></div><article><h1>Bread</h1><p>Bake it.</p></article>"] * 30,
+        "plain": [f"<h1>Soup {i % 10}</h1><p>Boil it {i % 10} times.</p>" for i in range(300)],
+    }
+    rows = [(f"https://{host}.example/{i}", html) for host, own in pages.items() for i, html in enumerate(own)]
+    texts = {r.url: r.text for r in main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert all(texts[f"https://marked.example/{i}"].endswith("Bread\nBake it.") for i in range(30))
+    assert all(texts[f"https://plain.example/{i}"] == f"Soup {i % 10}\nBoil it {i % 10} times." for i in range(300))
+
+
+def test_headings_that_recur_stay_whatever_the_size_of_the_host(spark):
+    inside = "<main><h2>Ingredients</h2><p>Item {0}</p></main>"
+    outside = "<h2>{1}</h2><p>Item {0}</p>"
+    headings = ["Ingredients", "Method", "Notes", "Storage"]
+    rows = [(f"https://{n}.example/{i}", inside.format(i)) for n in (10, 600) for i in range(n)]
+    rows += [(f"https://plain{n}.example/{i}", outside.format(i, headings[i % 4])) for n in (10, 600) for i in range(n)]
+    texts = {r.url: r.text for r in main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    for n in (10, 600):
+        assert all(texts[f"https://{n}.example/{i}"] == f"Ingredients\nItem {i}" for i in range(n))
+        assert all(texts[f"https://plain{n}.example/{i}"] == f"{headings[i % 4]}\nItem {i}" for i in range(n))
+
+
 def test_articles_of_the_pages_table(spark, data_root):
     folder = f"{data_root}/sf0.01"
     found = {r.page_id: r for r in page_texts(spark, folder).collect()}
