@@ -1,11 +1,17 @@
-"""Near-duplicate vectors through learned binary codes.
+"""Near-duplicate vectors, with learned binary codes for large labels.
 
-Iterative quantisation learns a rotation of the principal components under
-which the signs of the coordinates are balanced and lose little; the signs are
-the code.  The codes are indexed in several hash tables, each over its own
-selection of bits.  Vectors that share a table entry are compared by the cosine
-of the original vectors, so no link below the limit is ever reported; close
-vectors differ in few bits and share some table with near certainty.
+All vectors of a label are compared by cosine up to ``WHOLE_ROWS`` of them, so
+no link is missed.  A larger label is split by binary codes first.  Iterative
+quantisation learns a rotation of the principal components under which the
+signs of the coordinates are balanced and lose little; the signs are the code.
+The codes are indexed in several hash tables, each over its own selection of
+bits, and vectors that share a table entry are compared by the cosine of the
+original vectors, so no link below the limit is ever reported.
+
+How many tables that takes depends on the data: vectors around a common mean
+differ in more bits at the same cosine.  So pairs exactly at the limit are made
+from a sample, and tables are added until all but a thousandth of these pairs
+share one; where many tables do not suffice, the keys get shorter.
 
 A pair counts only in the first table it shares.  Table entries with many
 vectors are split into blocks, and every pair of blocks is a group of its own.
@@ -29,10 +35,11 @@ from spendlens.session import ensure_checkpoint_dir
 
 SAMPLE_VECTORS = 10_000
 CODE_BITS = 64
-KEY_BITS = 12
-TABLES = 16
+WHOLE_ROWS = 16_384
+MOST_TABLES = 32
+MOST_MISSED = 0.001
 BLOCK_ROWS = 2_048
-GROUP = ["label", "tab", "entry", "low", "high"]
+GROUP = ["length", "label", "tab", "entry", "low", "high"]
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -55,11 +62,36 @@ def learn_rotation(vectors: np.ndarray, bits: int = CODE_BITS, rounds: int = 40,
     return mean, axes @ turn
 
 
-def table_masks(bits: int, tables: int = TABLES, key_bits: int = KEY_BITS, seed: int = 7) -> np.ndarray:
-    """The code bits that each table looks at."""
+def sign_codes(vectors: np.ndarray, mean: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    bits = (unit_rows(vectors) - mean) @ projection >= 0
+    padded = np.zeros((len(bits), 64), bool)
+    padded[:, : bits.shape[1]] = bits
+    return np.packbits(padded, axis=1, bitorder="little").view("<u8").reshape(-1)
+
+
+def differences_at(least: float, vectors: np.ndarray, mean: np.ndarray, projection: np.ndarray, seed: int = 11) -> list[np.ndarray]:
+    """Code bits in which vectors differ from partners made at a cosine of ``least``: in random directions, and towards the vector before."""
+    unit = unit_rows(vectors)
+    codes, found = sign_codes(unit, mean, projection), []
+    for towards in (np.random.default_rng(seed).normal(size=unit.shape), np.roll(unit, 1, axis=0)):
+        across = towards - (towards * unit).sum(axis=1, keepdims=True) * unit
+        some = np.linalg.norm(across, axis=1) > 1e-6
+        partners = least * unit[some] + (1 - least**2) ** 0.5 * unit_rows(across[some])
+        found.append(codes[some] ^ sign_codes(partners, mean, projection))
+    return found
+
+
+def table_masks(bits: int, key_bits: int, differences: list[np.ndarray], seed: int = 7) -> np.ndarray:
+    """The code bits that each table looks at, ``key_bits`` or fewer, so that pairs with these ``differences`` share a table."""
     rng = np.random.default_rng(seed)
-    chosen = [rng.permutation(bits)[:key_bits] for _ in range(tables)]
-    return np.array([sum(1 << int(b) for b in bits_of) for bits_of in chosen], np.uint64)
+    for n in range(min(key_bits, bits), 0, -1):
+        masks, apart = [], [np.ones(len(d), bool) for d in differences]
+        while len(masks) < MOST_TABLES:
+            masks.append(np.uint64(sum(1 << int(b) for b in rng.permutation(bits)[:n])))
+            apart = [a & (d & masks[-1] != 0) for a, d in zip(apart, differences)]
+            if all(a.sum() <= MOST_MISSED * len(a) for a in apart):
+                return np.array(masks, np.uint64)
+    return np.zeros(1, np.uint64)
 
 
 def block_links(vectors: np.ndarray, codes: np.ndarray, copies: np.ndarray, side: np.ndarray, earlier: np.ndarray, least: float):
@@ -69,10 +101,13 @@ def block_links(vectors: np.ndarray, codes: np.ndarray, copies: np.ndarray, side
     it is constant for a single block.  ``earlier`` has the masks of the tables before.
     """
     unit = unit_rows(vectors)
-    linked = np.triu(unit @ unit.T >= least, 1)
-    if side.min() != side.max():
-        linked &= side[:, None] != side[None, :]
-    a, b = np.nonzero(linked)
+    first = side == side.min()
+    if first.all():
+        a, b = np.nonzero(np.triu(unit @ unit.T >= least, 1))
+    else:
+        left, right = np.flatnonzero(first), np.flatnonzero(~first)
+        a, b = np.nonzero(unit[left] @ unit[right].T >= least)
+        a, b = left[a], right[b]
     if len(earlier) and len(a):
         new = ((codes[a] ^ codes[b])[:, None] & earlier[None, :] != 0).all(axis=1)
         a, b = a[new], b[new]
@@ -80,14 +115,16 @@ def block_links(vectors: np.ndarray, codes: np.ndarray, copies: np.ndarray, side
     return counts.astype(np.int64), a, b
 
 
-def linked_vectors(vectors: DataFrame, least: float = 0.93, sample_vectors: int = SAMPLE_VECTORS) -> DataFrame:
+def linked_vectors(vectors: DataFrame, least: float = 0.93, sample_vectors: int = SAMPLE_VECTORS, whole_rows: int = WHOLE_ROWS) -> DataFrame:
     """Links and components of ``vectors`` (``vec_id``, ``embedding``, ``label``) with a cosine of ``least`` or more.
 
     Only vectors with equal, non-null labels are compared.  Returns one row per
     row: ``vec_id``, ``n_links`` (other rows linked directly) and ``component_id``
     (smallest vec_id reachable).  Vectors that are null, zero, of another length
     than most, or that hold null or non-finite components link with nothing.
-    The rotation is learned from up to ``sample_vectors`` vectors; all are indexed.
+    Labels with up to ``whole_rows`` different vectors are compared whole.  For
+    larger ones a rotation is learned from up to ``sample_vectors`` vectors and
+    all are indexed; about a thousandth of the links at the limit may be missed.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -104,29 +141,50 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, sample_vectors: int
         rows.where("node is not null")
         .groupBy("node")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding"))
+        .withColumn("length", F.size("embedding"))
         .checkpoint()
     )
-    sample = distinct.orderBy(F.xxhash64("node"), "node").limit(sample_vectors).select("embedding").collect()
-    mean, projection = learn_rotation(np.array([r.embedding for r in sample]))
-    masks = table_masks(projection.shape[1])
+    # Keys split a large label into entries of an eighth to a quarter of whole_rows.
+    large = distinct.groupBy("length", "label").agg(F.count("*").alias("n")).where(F.col("n") > whole_rows)
+    large = large.select("length", "label", (F.ceil(F.log2(F.col("n") / whole_rows)) + 2).cast("int").alias("key_bits")).checkpoint()
+    levels: dict[int, set[int]] = {}
+    for r in large.select("length", "key_bits").distinct().collect():
+        levels.setdefault(r.length, set()).add(r.key_bits)
+    sized = distinct.drop("first_id").join(F.broadcast(large), ["length", "label"], "left")
+    indexes = {}
+    for length, key_bits in levels.items():
+        some = sized.where((F.col("length") == length) & F.col("key_bits").isNotNull()).orderBy(F.xxhash64("node"), "node").limit(sample_vectors)
+        sample = np.array([r.embedding for r in some.orderBy("label", "node").select("embedding").collect()])
+        mean, projection = learn_rotation(sample)
+        differences = differences_at(least, sample, mean, projection)
+        indexes[length] = mean, projection, {n: table_masks(projection.shape[1], n, differences) for n in key_bits}
 
     def encode(batch: pa.RecordBatch) -> list:
-        matrix = np.array(batch.column("embedding").to_pylist(), float).reshape(-1, len(mean))
-        bits = (unit_rows(matrix) - mean) @ projection >= 0
-        padded = np.zeros((len(bits), 64), bool)
-        padded[:, : bits.shape[1]] = bits
-        codes = np.packbits(padded, axis=1, bitorder="little").view("<u8").reshape(-1)
-        return [batch.column("node"), batch.column("copies"), batch.column("label"), batch.column("embedding"), pa.array(codes.view(np.int64))]
-
-    label = dict(distinct.dtypes)["label"]
-    coded = map_batches(distinct.drop("first_id"), encode, f"node bigint, copies bigint, label {label}, embedding array<double>, code bigint")
-    entries = F.array(*[F.struct(F.lit(t).alias("tab"), F.col("code").bitwiseAND(F.lit(int(m.view(np.int64)))).alias("entry")) for t, m in enumerate(masks)])
-    indexed = coded.select("*", F.explode(entries).alias("e")).select("node", "copies", "label", "embedding", "code", "e.tab", "e.entry")
-    sizes = coded.select("label", F.explode(entries).alias("e")).groupBy("label", "e.tab", "e.entry").agg(F.count("*").alias("n")).where("n > 1")
-    indexed = indexed.join(sizes, ["label", "tab", "entry"]).withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
+        lengths, key_bits = (batch.column(c).to_numpy() for c in ("length", "key_bits"))
+        vectors = batch.column("embedding").to_pylist()
+        codes, entries = np.zeros(len(vectors), np.uint64), [[]] * len(vectors)
+        for length, n in {*zip(lengths.tolist(), key_bits.tolist())}:
+            at = np.flatnonzero((lengths == length) & (key_bits == n))
+            mean, projection, masks = indexes[length]
+            codes[at] = sign_codes(np.array([vectors[i] for i in at]), mean, projection)
+            for i, own in zip(at, (codes[at, None] & masks[n]).view(np.int64).tolist()):
+                entries[i] = own
+        return [*(batch.column(c) for c in columns), pa.array(codes.view(np.int64)), entries]
+
+    columns = ["length", "label", "node", "copies", "embedding", "key_bits"]
+    coded = sized.where("key_bits is null").select(
+        *columns[:-1], F.lit(0).alias("key_bits"), F.lit(0).cast("bigint").alias("code"), F.array(F.lit(0).cast("bigint")).alias("entries")
+    )
+    if indexes:
+        label = dict(distinct.dtypes)["label"]
+        schema = f"length int, label {label}, node bigint, copies bigint, embedding array<double>, key_bits int, code bigint, entries array<bigint>"
+        coded = coded.unionByName(map_batches(sized.where("key_bits is not null").select(columns), encode, schema))
+    indexed = coded.select("*", F.posexplode("entries").alias("tab", "entry")).drop("entries")
+    sizes = indexed.groupBy("length", "label", "tab", "entry").agg(F.count("*").alias("n")).where("n > 1")
+    indexed = indexed.join(sizes, ["length", "label", "tab", "entry"]).withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
     indexed = indexed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     paired = indexed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        "label", "tab", "entry", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "copies", "code", "embedding"
+        *GROUP[:4], F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "copies", "key_bits", "code", "embedding"
     )
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64())])
 
@@ -134,7 +192,9 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, sample_vectors: int
         def group(table: pa.Table) -> list[pa.Array]:
             code, node, copies, block = (table.column(c).to_numpy() for c in ("code", "node", "copies", "block"))
             matrix = np.asarray(table.column("embedding").combine_chunks().flatten()).reshape(len(node), -1)
-            counts, a, b = block_links(matrix, code.view(np.uint64), copies, block, masks[: table.column("tab")[0].as_py()], least)
+            length, key_bits, tab = (table.column(c)[0].as_py() for c in ("length", "key_bits", "tab"))
+            earlier = indexes[length][2][key_bits][:tab] if tab else np.zeros(0, np.uint64)
+            counts, a, b = block_links(matrix, code.view(np.uint64), copies, block, earlier, least)
             a, b = spanning_stars(node[a], node[b])
             has = counts > 0
             return [np.concatenate([node[has], a]), np.concatenate([node[has], b]), np.concatenate([counts[has], np.zeros(len(a), np.int64)])]
