@@ -118,13 +118,15 @@ def block_links(vectors: np.ndarray, codes: np.ndarray, copies: np.ndarray, side
 def linked_vectors(vectors: DataFrame, least: float = 0.93, sample_vectors: int = SAMPLE_VECTORS, whole_rows: int = WHOLE_ROWS) -> DataFrame:
     """Links and components of ``vectors`` (``vec_id``, ``embedding``, ``label``) with a cosine of ``least`` or more.
 
-    Only vectors with equal, non-null labels are compared.  Returns one row per
-    row: ``vec_id``, ``n_links`` (other rows linked directly) and ``component_id``
-    (smallest vec_id reachable).  Vectors that are null, zero, of another length
-    than most, or that hold null or non-finite components link with nothing.
+    Only vectors of equal length with equal, non-null labels are compared.
+    Returns one row per row: ``vec_id``, ``n_links`` (other rows linked directly)
+    and ``component_id`` (smallest vec_id reachable).  Vectors that are null, zero,
+    or that hold null or non-finite components link with nothing.
+
     Labels with up to ``whole_rows`` different vectors are compared whole.  For
-    larger ones a rotation is learned from up to ``sample_vectors`` vectors and
-    all are indexed; about a thousandth of the links at the limit may be missed.
+    larger ones a rotation is learned for each length, from up to
+    ``sample_vectors`` vectors, and all are indexed; about a thousandth of the
+    links at the limit may be missed.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -132,11 +134,6 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, sample_vectors: int
     sound = F.coalesce(sound & F.exists("embedding", lambda x: x != 0), F.lit(False))
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), "label")
     rows = rows.withColumn("node", F.when(sound, F.xxhash64("label", "embedding")))
-    usual = rows.where("node is not null").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if usual is None:
-        return alone
-    rows = rows.withColumn("node", F.when(F.size("embedding") == usual.n, F.col("node")))
     distinct = (
         rows.where("node is not null")
         .groupBy("node")

@@ -33,3 +33,15 @@ def test_planted_pairs_are_linked(spark, shared):
     found = {r.vec_id: r.n_links for r in linked_vectors(rows, 0.93, whole_rows=200).collect()}
     assert all(found[i] <= n for i, n in enumerate(close.sum(axis=1)))
     assert sum(found.values()) >= 0.995 * close.sum()
+
+
+def test_vectors_of_every_length_are_linked(spark):
+    long, short = planted(0.0, 300, 20), planted(0.0, 100, 20, length=32)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate([*long, *short, short[50]])]
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id int, embedding array<double>, label int"), 0.93, whole_rows=110)
+    links = {r.vec_id: (r.n_links, r.component_id) for r in found.collect()}
+    first = len(long)
+    assert len(links) == len(rows)
+    assert links[first + 50] == links[len(rows) - 1] == (1, first + 50)
+    assert sum(links[first + 100 + i] == (1, first + i) for i in range(20)) >= 19
+    assert sum(links[300 + i] == (1, i) for i in range(20)) >= 19
