@@ -2,7 +2,9 @@
 
 A document may belong to several sources.  Documents are summed up by
 membership pattern (the set of their sources), so the flow problem has one node
-per pattern and per source, whatever the number of documents.  Words flow from
+per pattern and per source, whatever the number of documents.  A source that
+shares no document with another one needs no graph: it gives what its quota asks
+for.  Words flow from
 patterns to the quotas of their sources; the second and third use of the same
 words cost more and more, so nothing is repeated while unused words are left.
 
@@ -59,7 +61,10 @@ def route_words(patterns: dict[tuple, int], quotas: dict[str | None, int], max_c
 
     The n-th use of a pattern's words costs n squared for each word, so repeats spread evenly.
     """
-    names = [*patterns]
+    joint = {s for name in patterns if len(name) > 1 for s in name}
+    direct = {name: min(quotas[name[0]], max_copies * words) for name, words in patterns.items() if len(name) == 1 and name[0] not in joint}
+    names = [name for name in patterns if name not in direct]
+    quotas = {s: quota for s, quota in quotas.items() if s in joint}
     sources = {s: len(names) + 1 + i for i, s in enumerate(quotas)}
     end = len(names) + len(sources) + 1
     arcs: list[list] = []  # target, capacity, cost; the reverse arc is at index ^ 1
@@ -98,7 +103,7 @@ def route_words(patterns: dict[tuple, int], quotas: dict[str | None, int], max_c
         for k in path:
             arcs[k][1] -= words
             arcs[k ^ 1][1] += words
-    return {name: sum(arcs[k ^ 1][1] for k in leaving[i] if arcs[k][0] > len(names)) for i, name in enumerate(names, 1)}
+    return direct | {name: sum(arcs[k ^ 1][1] for k in leaving[i] if arcs[k][0] > len(names)) for i, name in enumerate(names, 1)}
 
 
 def word_count(text: Column) -> Column:
@@ -123,6 +128,10 @@ def mix_sources(
     at most ``max_copies`` times the size), ``mix_pattern`` (the document's
     sources as JSON).  Rows of an empty table give an empty result; rows without
     words take nothing.  Equal rows are treated alike, so reruns agree.
+
+    The number of sources is not limited, though one row for each is held in
+    memory.  More than ``MAX_PATTERNS`` different combinations of two or more
+    sources raise a ValueError.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -135,9 +144,12 @@ def mix_sources(
     )
     bare = rows.select("doc_id", "mix_pattern", "mix_size", "mix_order").checkpoint()
     binned = bare.withColumn("bin", F.pmod(F.shiftright("mix_order", 20), F.lit(BINS)))
-    found = bare.groupBy("mix_pattern").agg(F.sum("mix_size").alias("words")).limit(MAX_PATTERNS + 1).collect()
+    sums = bare.groupBy("mix_pattern").agg(F.sum("mix_size").alias("words")).checkpoint()
+    several = F.json_array_length("mix_pattern") > 1
+    found = sums.where(several).limit(MAX_PATTERNS + 1).collect()
     if len(found) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} combinations of sources")
+        raise ValueError(f"more than {MAX_PATTERNS} combinations of two or more sources")
+    found += sums.where(~several).collect()
     patterns = {tuple(json.loads(r.mix_pattern)): r.words for r in found}
     sizes: dict[str | None, int] = {}
     for name, words in patterns.items():

@@ -40,6 +40,13 @@ def test_mixed_targets_stop_at_three_times_the_size():
     assert targets["b"] / targets[None] == pytest.approx(2)
 
 
+def test_a_mix_of_many_sources(spark):
+    rows = spark.range(12_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 6_000).alias("source"), (F.col("id") % 7 + 1).alias("size"))
+    found = mixing.weighted_mix(rows, F.col("size")).groupBy("source").agg(F.sum("mix_taken").alias("taken"), F.first("mix_target").alias("target")).collect()
+    assert len(found) == 6_000
+    assert all(r.taken == round(r.target) for r in found)
+
+
 def test_a_ledger_scans_each_text_once(spark, scratch):
     # Made-up credentials.
     docs = spark.createDataFrame([(1, "password: hunter22"), (2, "password: hunter22"), (3, None), (4, "")], "doc_id int, text string")
