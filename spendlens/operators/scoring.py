@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from spendlens.config import Rules, Thresholds
 from spendlens.functions.numeric import POS_INF, is_true, safe_div
 
+# Relative difference below which two computed rates count as equal.
+ROUNDING = 1e-12
+
 
 def campaign_baseline(eligible: DataFrame, t: Thresholds) -> DataFrame:
     """Per campaign over all its eligible rows (null apps too): totals, CPA, event rate."""
@@ -145,9 +148,9 @@ def segment_day_flags(
     rates = day_rates.select("day", "campaign_id", "camp_day_ev_rate")
     joined = days.join(rates, ["day", "campaign_id"], "left")
     smoothed = (F.col("day_evs") + k * F.col("camp_day_ev_rate")) / (F.col("day_imps") + k)
-    bad = (F.col("day_imps") >= F.lit(rules.min_day_imps)) & (
-        smoothed < F.col("camp_day_ev_rate") * F.lit(t.max_smoothed_rate_ratio)
-    )
+    # A day exactly at the limit is not bad, whatever the rounding of either side.
+    limit = F.col("camp_day_ev_rate") * F.lit(t.max_smoothed_rate_ratio * (1 - ROUNDING))
+    bad = (F.col("day_imps") >= F.lit(rules.min_day_imps)) & (smoothed < limit)
     return joined.select(
         "day",
         "campaign_id",

@@ -14,9 +14,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.config import RunSpec
+from spendlens.config import GOAL_TYPES, RunSpec
 from spendlens.functions.dimensions import DIMENSIONS
-from spendlens.operators import attribution, campaigns as camp, calendar, rollup
+from spendlens.operators import attribution, campaigns as camp, calendar, credit_lag, rollup
 from spendlens.operators.joins import broadcast_if_small
 from spendlens.plans.analysis import SegmentAnalysis
 from spendlens.session import ensure_checkpoint_dir
@@ -152,6 +152,22 @@ def unattributed_installs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The longest buffer that the sweep compares.
+LONGEST_BUFFER_DAYS = 30
+
+
+def attribution_buffer_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every attribution buffer from 0 to 30 days would credit, for both goals, so that a run's buffer can be chosen."""
+    tables = logs(spark, data_dir)
+    cpa, cpi = (camp.valid_campaigns(tables.campaigns, goal).withColumn("goal_type", F.lit(goal)) for goal in GOAL_TYPES)
+    weights = broadcast_if_small(camp.goal_weights(tables.campaigns).where("weight is not null"))
+    events = tables.app_events.join(weights, ["campaign_id", "event_id"]).select("dt", "campaign_id", "trans_id", "weight")
+    installs = tables.installs.where("install_created is not null").select("dt", "campaign_id", "trans_id", F.lit(1.0).alias("weight"))
+    conversions = events.unionByName(installs.join(broadcast_if_small(cpi.select("campaign_id")), "campaign_id", "left_semi"))
+    lags = credit_lag.lag_histogram(tables.impressions, cpa.unionByName(cpi), conversions, LOG_RUN, LONGEST_BUFFER_DAYS)
+    return credit_lag.buffer_sweep(lags, GOAL_TYPES, LONGEST_BUFFER_DAYS)
+
+
 def rollup_cpa_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily CPA rollup by source, written as one folder per date batch."""
     rows = build_rollup(logs(spark, data_dir), LOG_RUN, keep_batch=True)

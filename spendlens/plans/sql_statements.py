@@ -91,7 +91,7 @@ day_rates AS (
 day_flags AS (
   SELECT d.day, d.campaign_id, {", ".join("d." + c for c in keys)}, d.day_spend, d.day_evs, d.day_imps, r.camp_day_ev_rate,
     (d.day_evs + 100.0 * r.camp_day_ev_rate) / (d.day_imps + 100.0) AS day_smoothed_ev_rate,
-    coalesce(d.day_imps >= 30 AND (d.day_evs + 100.0 * r.camp_day_ev_rate) / (d.day_imps + 100.0) < r.camp_day_ev_rate * 0.75, false) AS bad_day
+    coalesce(d.day_imps >= 30 AND (d.day_evs + 100.0 * r.camp_day_ev_rate) / (d.day_imps + 100.0) < r.camp_day_ev_rate * 0.75 * (1 - 1e-12), false) AS bad_day
   FROM (
     SELECT day, campaign_id, {k}, sum(spend) AS day_spend, sum(goal_events) AS day_evs, CAST(sum(impressions) AS BIGINT) AS day_imps
     FROM eligible GROUP BY day, campaign_id, {k}
@@ -615,6 +615,77 @@ SEGMENTS_SCORED_CPI_SOURCE_SQL = (
 
 
 
+ATTRIBUTION_BUFFER_SWEEP_SQL = f"""{_LOG_CTES},
+goals AS (
+  SELECT campaign_id, 'CPA' AS goal_type FROM cpa_ids UNION ALL SELECT campaign_id, 'CPI' FROM cpi_ids
+),
+conversions AS (
+  SELECT e.dt, e.campaign_id, e.trans_id, w.weight FROM app_events e JOIN weights w USING (campaign_id, event_id) WHERE w.weight IS NOT NULL
+  UNION ALL
+  SELECT dt, campaign_id, trans_id, 1.0 FROM installs WHERE install_created IS NOT NULL AND campaign_id IN (SELECT campaign_id FROM cpi_ids)
+),
+numbered AS (SELECT row_number() OVER () AS imp, i.day, i.campaign_id, i.trans_id, g.goal_type FROM imps i JOIN goals g USING (campaign_id)),
+credited AS (
+  SELECT b AS buffer_days, n.goal_type, count(DISTINCT n.imp) AS n, sum(c.weight) AS w
+  FROM range(31) t(b) JOIN numbered n ON true JOIN conversions c ON c.campaign_id = n.campaign_id AND c.trans_id = n.trans_id
+    AND c.dt BETWEEN n.day || '-00' AND strftime(CAST(n.day AS DATE) + to_days(CAST(b AS INTEGER)), '%Y-%m-%d') || '-23'
+  GROUP BY ALL
+),
+filled AS (
+  SELECT g AS goal_type, CAST(b AS INTEGER) AS buffer_days, CAST(coalesce(c.n, 0) AS BIGINT) AS credited_impressions,
+    CAST(coalesce(c.w, 0) AS DOUBLE) AS credited_events
+  FROM (VALUES ('CPA'), ('CPI')) v(g) CROSS JOIN range(31) t(b) LEFT JOIN credited c ON c.goal_type = g AND c.buffer_days = b
+)
+SELECT *, 100.0 * credited_events / NULLIF((SELECT l.credited_events FROM filled l WHERE l.goal_type = f.goal_type AND l.buffer_days = 30), 0) AS pct_of_longest
+FROM filled f"""
+
+
+def _dimension_run(dimension: str, goal: str, select: str) -> str:
+    """``select`` over the analysis of one single-dimension run; the log CTEs stand outside."""
+    rollup = _rollup_sql([dimension], [] if dimension == "skippable" else [dimension], goal).replace(_LOG_CTES, "").strip()
+    events = "CAST(total_installs AS DOUBLE)" if goal == "CPI" else "goal_events"
+    source = f"SELECT day, {dimension}, campaign_id, app_id, spend, {events} AS goal_events, impressions, imp_devices FROM ({rollup})"
+    return f"(WITH {_analysis_ctes(source, [dimension]).strip()}\n{select})"
+
+
+_COMPARED = """SELECT '{goal}' AS goal_type, '{dimension}' AS dimension_name, (SELECT count(*) FROM src) AS raw_rows,
+  (SELECT count(*) FROM eligible) AS paid_rows_after_cleaning, (SELECT count(DISTINCT campaign_id) FROM eligible) AS campaigns,
+  count(*) AS segments, coalesce(count_if(robust_underperf), 0) AS flagged_segments,
+  count(DISTINCT campaign_id) FILTER (robust_underperf) AS flagged_campaigns,
+  coalesce(sum(attr_spend), 0) AS total_spend, coalesce(sum(attr_evs), 0) AS total_events,
+  coalesce(sum(attr_spend) FILTER (robust_underperf), 0) AS flagged_spend,
+  coalesce(sum(attr_evs) FILTER (robust_underperf), 0) AS flagged_events,
+  100 * coalesce(sum(attr_spend) FILTER (robust_underperf), 0) / NULLIF(sum(attr_spend), 0) AS flagged_spend_pct,
+  100 * coalesce(sum(attr_evs) FILTER (robust_underperf), 0) / NULLIF(sum(attr_evs), 0) AS flagged_event_pct,
+  (SELECT coalesce(sum(saved_spend_cut_only), 0) FROM projection) AS saved_spend,
+  (SELECT coalesce(sum(lost_events_cut_only), 0) FROM projection) AS lost_events
+FROM scored"""
+DIMENSION_COMPARISON_SQL = _LOG_CTES + "\n" + "\nUNION ALL\n".join(
+    _dimension_run(d, goal, _COMPARED.format(goal=goal, dimension=d)) for goal in ("CPA", "CPI") for d in _ALL
+)
+
+_FLAGGED_VALUES = "\nUNION ALL\n".join(
+    _dimension_run(d, "CPA", f"SELECT '{d}' AS dimension_name, campaign_id, app_id, {d} AS v, recommended_cut_pct AS pct FROM cuts") for d in _ALL
+)
+_IMPRESSION_VALUES = "\nUNION ALL\n".join(f"SELECT imp, campaign_id, app_id, cost, total, '{d}' AS dimension_name, {_strip(d)} AS v FROM credited" for d in _ALL)
+COMBINED_DIMENSION_CUTS_SQL = f"""{_LOG_CTES},
+cut_values AS ({_FLAGGED_VALUES}),
+credited AS (
+  SELECT row_number() OVER () AS imp, i.*, coalesce(c.event_total, 0) AS total
+  FROM imps i LEFT JOIN conv c ON c.batch_number = i.batch_number AND c.campaign_id = i.campaign_id AND c.trans_id = i.trans_id
+  WHERE i.cost > 0
+),
+met AS (
+  SELECT i.imp, i.campaign_id, any_value(cost) AS cost, any_value(total) AS total, max(pct) AS largest, sum(pct) AS every
+  FROM ({_IMPRESSION_VALUES}) i JOIN cut_values USING (dimension_name, campaign_id, app_id, v) GROUP BY i.imp, i.campaign_id
+)
+SELECT campaign_id, n_segments, n_dimensions, coalesce(saved_spend, 0) AS saved_spend, coalesce(lost_events, 0) AS lost_events,
+  coalesce(saved_spend_separate, 0) AS saved_spend_separate
+FROM (SELECT campaign_id, count(*) AS n_segments, count(DISTINCT dimension_name) AS n_dimensions FROM cut_values GROUP BY campaign_id)
+LEFT JOIN (SELECT campaign_id, sum(cost * largest / 100) AS saved_spend, sum(total * largest / 100) AS lost_events,
+  sum(cost * every / 100) AS saved_spend_separate FROM met GROUP BY campaign_id) USING (campaign_id)"""
+
+
 def _run_from_logs_sql(keys: list[str], required: list[str], goal: str) -> str:
     """The experiment table of a run from raw logs, with the stored-rollup cleaning rules."""
     rollup = _rollup_sql(keys, required, goal).replace(_LOG_CTES, "").strip()
@@ -716,4 +787,7 @@ JOB_SQL: dict[str, str] = {
     "stream_rollup_cpi_source": ROLLUP_CPI_SOURCE_SQL,
     "rollup_store_resume": ROLLUP_STORE_RESUME_SQL,
     "run_provenance": RUN_PROVENANCE_SQL,
+    "attribution_buffer_sweep": ATTRIBUTION_BUFFER_SWEEP_SQL,
+    "dimension_comparison": DIMENSION_COMPARISON_SQL,
+    "combined_dimension_cuts": COMBINED_DIMENSION_CUTS_SQL,
 }

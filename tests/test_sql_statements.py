@@ -3,10 +3,10 @@
 import pytest
 
 from compare import compare, duckdb_connection
-from spendlens.plans import log_jobs, sql_statements, runs, stored_jobs
+from spendlens.plans import dimension_jobs, log_jobs, sql_statements, runs, stored_jobs
 from spendlens.streaming import jobs as stream_jobs
 
-JOB_MODULES = (stored_jobs, log_jobs, runs, stream_jobs)
+JOB_MODULES = (stored_jobs, log_jobs, dimension_jobs, runs, stream_jobs)
 
 
 def job(name):
