@@ -195,3 +195,32 @@ def threshold_backtest(
 def recommended_thresholds(backtest: DataFrame) -> DataFrame:
     """The feasible grid point that saves the most (ties to the lowest grid_id); may be empty."""
     return backtest.where(F.col("feasible")).orderBy(*backtest_rank()).limit(1)
+
+
+def holdout_backtest(
+    scored: DataFrame, later: DataFrame, grid: DataFrame, segment_columns: list[str], t: Thresholds, rules: Rules
+) -> DataFrame:
+    """The backtest of ``scored`` beside what the same matches would have saved in ``later`` paid rows.
+
+    The later rows only replace what a segment spends and earns, so they never
+    change which segments match.  ``feasible`` judges the later loss.
+    """
+    keys = ["campaign_id", "app_id", *segment_columns]
+    after = later.groupBy(*keys).agg(F.sum("spend").alias("later_spend"), F.sum("goal_events").alias("later_evs"))
+    moved = scored.join(after, keys, "left")
+    moved = moved.withColumns({c: F.coalesce(F.col(n), F.lit(0.0)) for c, n in (("attr_spend", "later_spend"), ("attr_evs", "later_evs"))})
+    learned = threshold_backtest(scored, grid, segment_columns, t, rules)
+    held = threshold_backtest(moved, grid, segment_columns, t, rules).select(
+        "grid_id", F.col("spend_saved_pct").alias("holdout_saved_pct"), F.col("event_loss_pct").alias("holdout_loss_pct"), F.col("feasible").alias("lasting")
+    )
+    # One row per grid point on either side.
+    return learned.join(F.broadcast(held), "grid_id").select(
+        "grid_id",
+        *GRID_COLUMNS,
+        "n_segments",
+        F.col("spend_saved_pct").alias("learned_saved_pct"),
+        F.col("event_loss_pct").alias("learned_loss_pct"),
+        "holdout_saved_pct",
+        "holdout_loss_pct",
+        F.col("lasting").alias("feasible"),
+    )

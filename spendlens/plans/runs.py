@@ -13,6 +13,7 @@ import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from spendlens.config import RunSpec, Thresholds
 from spendlens.functions.dimensions import Dimension
 from spendlens.operators.actions import segment_rank
 from spendlens.operators.cleaning import paid_rows
+from spendlens.operators.history import flag_history, rows_by_run
 from spendlens.plans.analysis import SegmentAnalysis, analysis_input
 from spendlens.plans.log_jobs import COUNTRY_SOURCE_INSTL, LOG_RUN, build_rollup, rollup_cpa_country_source_instl
 from spendlens.plans.stored_jobs import CPI_STORED_RUN, SEGMENT_KEY, STORED_BATCHES, STORED_RUN, stored_analysis, stored_rollup
@@ -277,3 +279,17 @@ def flagged_segment_followup(spark: SparkSession, data_dir: str) -> DataFrame:
             (spend - events * usual).alias("later_excess_spend"),
         )
     )
+
+
+# Experiments of two weeks each, from the first stored day to the last one built from the logs.
+HISTORY_STARTS = [STORED_RUN.start_date + timedelta(days=7 * i) for i in range(5)]
+HISTORY_DAYS = 14
+
+
+def rolling_experiment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The experiment repeated every Monday over two weeks of stored and newly built rollups: when segments get flagged and recover."""
+    stored = reload_batches(stored_rollup(spark, data_dir), STORED_BATCHES).drop("batch_number")
+    rows = rows_by_run(stored.unionByName(rollup_cpa_country_source_instl(spark, data_dir)), HISTORY_STARTS, HISTORY_DAYS)
+    ensure_checkpoint_dir(spark)
+    analysis = SegmentAnalysis(rows.checkpoint(), STORED_RUN)
+    return flag_history(analysis.scored, HISTORY_STARTS, STORED_RUN.segment_columns)

@@ -722,6 +722,58 @@ RUN_PROVENANCE_SQL = """SELECT ['source_id'] AS dimension_names, 'CPA' AS goal_t
     AS thresholds
 FROM (SELECT count(*) FROM campaigns)"""
 
+SEGMENT_BUDGET_PLAN_SQL = _stored(
+    f"""SELECT campaign_id, app_id, {_SK}, current_spend, current_events, CAST(coalesce(pct, 0) AS INTEGER) AS cut_pct,
+  current_spend * f AS planned_spend, current_events * f AS planned_events
+FROM (SELECT *, CASE WHEN pct IS NOT NULL THEN 1 - pct / 100.0 ELSE 1 + sum(current_spend * coalesce(pct, 0) / 100.0) OVER c
+        / sum(CASE WHEN pct IS NULL THEN current_spend END) OVER c END AS f
+      FROM (SELECT e.campaign_id, e.app_id, {', '.join('e.' + c for c in _STORED_KEYS)}, sum(e.spend) AS current_spend,
+              sum(e.goal_events) AS current_events, any_value(k.recommended_cut_pct) AS pct
+            FROM eligible e LEFT JOIN cuts k USING (campaign_id, app_id, {_SK})
+            WHERE e.campaign_id IN (SELECT campaign_id FROM cuts) GROUP BY ALL)
+      WINDOW c AS (PARTITION BY campaign_id))"""
+)
+
+_LATER = f"""later AS (
+  WITH {_analysis_ctes("SELECT * FROM rollup_batches WHERE day > '2026-02-15'", _STORED_KEYS).strip()}
+  SELECT campaign_id, app_id, {_SK}, sum(spend) AS s, sum(goal_events) AS e FROM paid GROUP BY ALL
+)"""
+THRESHOLD_HOLDOUT_BACKTEST_SQL = f"""WITH {_LATER},
+{_analysis_ctes("SELECT * FROM rollup_batches WHERE day <= '2026-02-15'", _STORED_KEYS).strip()},
+total AS (SELECT coalesce(sum(l.s), 0) AS s, coalesce(sum(l.e), 0) AS e FROM scored LEFT JOIN later l USING (campaign_id, app_id, {_SK})),
+held AS (
+  SELECT grid_id, coalesce(sum(l.s), 0) AS s, coalesce(sum(l.e), 0) AS e
+  FROM candidates LEFT JOIN later l USING (campaign_id, app_id, {_SK}) GROUP BY grid_id
+)
+SELECT b.grid_id, b.min_cpa_ratio, b.max_smoothed_rate_ratio, b.min_imps, b.min_spend_share_pct, b.min_bad_day_share, b.n_segments,
+  b.spend_saved_pct AS learned_saved_pct, b.event_loss_pct AS learned_loss_pct,
+  coalesce(50.0 * h.s / NULLIF(t.s, 0), 0) AS holdout_saved_pct, coalesce(50.0 * h.e / NULLIF(t.e, 0), 0) AS holdout_loss_pct,
+  coalesce(50.0 * h.e / NULLIF(t.e, 0), 0) <= 5 AS feasible
+FROM backtest b LEFT JOIN held h USING (grid_id) CROSS JOIN total t"""
+
+
+def _history_run(start: str, end: str) -> str:
+    """The scored segments of one two-week run over stored and newly built rollup rows."""
+    rows = f"SELECT day, {_SK}, campaign_id, app_id, spend, goal_events, impressions, imp_devices"
+    source = f"SELECT * FROM ({rows} FROM rollup_batches UNION ALL {rows} FROM built) WHERE day BETWEEN '{start}' AND '{end}'"
+    return f"(WITH {_analysis_ctes(source, _STORED_KEYS).strip()} SELECT DATE '{start}' AS run_start, * FROM scored)"
+
+
+_HISTORY_DATES = [("2026-02-02", "2026-02-15"), ("2026-02-09", "2026-02-22"), ("2026-02-16", "2026-03-01"), ("2026-02-23", "2026-03-08"), ("2026-03-02", "2026-03-15")]
+ROLLING_EXPERIMENT_HISTORY_SQL = f"""WITH RECURSIVE built AS ({ROLLUP_CPA_COUNTRY_SOURCE_INSTL_SQL}),
+runs AS ({" UNION ALL ".join(_history_run(*dates) for dates in _HISTORY_DATES)}),
+counted AS (
+  SELECT *, CAST(robust_underperf AS INTEGER) AS n, false AS was FROM runs WHERE run_start = DATE '2026-02-02'
+  UNION ALL
+  SELECT r.*, CASE WHEN r.robust_underperf THEN 1 + coalesce(c.n, 0) ELSE 0 END, coalesce(c.n, 0) > 0
+  FROM (SELECT DISTINCT run_start FROM counted) last JOIN runs r ON r.run_start = last.run_start + 7
+  LEFT JOIN counted c USING (campaign_id, app_id, {_SK})
+)
+SELECT run_start, campaign_id, app_id, {_SK}, attr_spend, attr_evs, cpa_ratio, robust_underperf, n AS runs_flagged,
+  CASE WHEN n = 1 THEN 'new' WHEN n > 1 THEN 'continued' WHEN was THEN 'recovered' ELSE 'none' END AS change
+FROM counted"""
+
+
 JOB_SQL: dict[str, str] = {
     "paid_rows": PAID_ROWS_SQL,
     "removed_campaigns": REMOVED_CAMPAIGNS_SQL,
@@ -790,4 +842,7 @@ JOB_SQL: dict[str, str] = {
     "attribution_buffer_sweep": ATTRIBUTION_BUFFER_SWEEP_SQL,
     "dimension_comparison": DIMENSION_COMPARISON_SQL,
     "combined_dimension_cuts": COMBINED_DIMENSION_CUTS_SQL,
+    "segment_budget_plan": SEGMENT_BUDGET_PLAN_SQL,
+    "threshold_holdout_backtest": THRESHOLD_HOLDOUT_BACKTEST_SQL,
+    "rolling_experiment_history": ROLLING_EXPERIMENT_HISTORY_SQL,
 }

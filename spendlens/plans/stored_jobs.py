@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from spendlens.config import RunSpec
 from spendlens.operators.actions import campaign_rank, evidence_columns, segment_rank
-from spendlens.operators import backtest
+from spendlens.operators import backtest, budget
 from spendlens.operators.backtest import GRID_COLUMNS, backtest_rank
+from spendlens.operators.cleaning import paid_rows as cleaned_paid_rows
 from spendlens.operators.reports import drilldown_rank, weekly_summary as summarised
 from spendlens.operators.scoring import EFFICIENCY_COLUMNS
 from spendlens.plans.analysis import SegmentAnalysis, analysis_input
+from spendlens.session import ensure_checkpoint_dir
 from spendlens.sources.export import write_and_reload
 from spendlens.sources.stored_rollup import duplicate_keys, read_stored_rollup, reload_batches
 
@@ -255,3 +257,24 @@ def findings_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run's headline findings as display text."""
     return stored_analysis(spark, data_dir).findings_row
 
+
+def segment_budget_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new budget for every segment of the campaigns with flagged segments: savings move to those that stay (written)."""
+    analysis = stored_analysis(spark, data_dir)
+    return _written(spark, budget.segment_budget_plan(analysis.eligible, analysis.cuts, STORED_KEY), "segment_budget_plan")
+
+
+# The stored run's first two weeks choose segments, the other two test the choice.
+LEARNING_END = date(2026, 2, 15)
+
+
+def threshold_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every threshold combination learned on the stored run's first two weeks and tested on the two after them."""
+    ensure_checkpoint_dir(spark)
+    stored = stored_rollup(spark, data_dir)
+    learning = F.try_to_date("day", "yyyy-MM-dd") <= F.lit(LEARNING_END)
+    spec = replace(STORED_RUN, end_date=LEARNING_END)
+    analysis = SegmentAnalysis(stored.where(learning), spec)
+    analysis.use_scores(analysis.scored.checkpoint())
+    later = cleaned_paid_rows(stored.where(~learning), STORED_KEY)
+    return backtest.holdout_backtest(analysis.scored, later, analysis.grid, STORED_KEY, analysis.t, analysis.rules)
