@@ -59,8 +59,8 @@ def bid_batch(dt: Column, spec: RunSpec) -> Column:
     """
     offset = _day_offset(dt, spec)
     batch = F.floor(offset / F.lit(spec.batch_days)).cast("int")
-    starts = F.array(*[F.lit(f"{spec.batch_bounds(b)[0].isoformat()}-00") for b in range(spec.n_batches)])
-    by_text = F.size(F.filter(starts, lambda start: start <= dt)) - 1
+    later_starts = [f"{spec.batch_bounds(b)[0].isoformat()}-00" for b in range(1, spec.n_batches)]
+    by_text = sum(((dt >= start).cast("int") for start in later_starts), F.lit(0))
     return F.when((offset >= 0) & (offset < spec.n_days), batch).when(offset.isNull() & in_bid_window(dt, spec), by_text)
 
 

@@ -11,6 +11,7 @@ import hashlib
 import json
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings a run relies on; they are applied only where the session leaves them unset.
 RECOMMENDED_CONF = {
@@ -82,13 +83,18 @@ def path_is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
-def content_version(spark: SparkSession, paths: list[str]) -> list[tuple[int, int, int]]:
-    """Size, number of files and last change of each path; it changes when files are added or replaced."""
+def content_version(spark: SparkSession, paths: list[str]) -> list[tuple]:
+    """Number of files, total size and a digest of names, sizes and change times of each path.
+
+    It changes when files are added, removed or replaced.  Folders' own change
+    times are left out, since object stores report the current time for them.
+    """
     found = []
     for path in paths:
-        fs, hadoop_path = _file_system(spark, path)
-        content = fs.getContentSummary(hadoop_path)
-        found.append((content.getLength(), content.getFileCount(), fs.getFileStatus(hadoop_path).getModificationTime()))
+        # Without the column "content" only the file listing is read.
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        digest = F.bit_xor(F.xxhash64("path", "length", F.unix_micros("modificationTime")))
+        found.append(tuple(files.agg(F.count(F.lit(1)), F.sum("length"), digest).first()))
     return found
 
 

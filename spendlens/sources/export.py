@@ -2,7 +2,8 @@
 
 CSV is written so that it reads back without loss under the table's own
 schema: doubles in round-trip form, infinities and NaN spelled out, and empty
-text ("") kept apart from null, which is written as backslash-N.
+text ("") kept apart from null, which is written as backslash-N (a text that
+looks the same is written with one more backslash).
 """
 
 from __future__ import annotations
@@ -31,18 +32,32 @@ CSV_OPTIONS = {
 }
 
 
+def _text_columns(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to every text column."""
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(*[change(F.col(f"`{c}`")).alias(c) if c in texts else F.col(f"`{c}`") for c in df.columns])
+
+
+def mark_null_text(df: DataFrame) -> DataFrame:
+    """Text that looks like the null mark gets one more backslash, however many it has."""
+    return _text_columns(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def unmark_null_text(df: DataFrame) -> DataFrame:
+    return _text_columns(df, lambda c: F.when(c.rlike(r"^\\\\+N$"), F.substring(c, 2, 2**31 - 1)).otherwise(c))
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write one result table into a new folder (an existing folder is an error)."""
-    writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        mark_null_text(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     else:
-        writer.parquet(path)
+        df.write.mode("errorifexists").parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     if fmt == "csv":
-        return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+        return unmark_null_text(spark.read.schema(schema).options(**CSV_OPTIONS).csv(path))
     return spark.read.schema(schema).parquet(path)
 
 

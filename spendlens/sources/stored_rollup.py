@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.sources.export import CSV_OPTIONS
+from spendlens.sources.export import read_table
 from spendlens.sources.logs import rollup_schema
 
 ROLLUP_KEY_COLUMNS = ["country_code", "source_id", "instl"]
@@ -34,9 +34,7 @@ def read_stored_rollup(
     text exactly as written instead of being inferred as null or numbers.
     """
     schema = rollup_schema(segment_columns, goal_type, with_batch=True)
-    if fmt == "csv":
-        return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
-    return spark.read.schema(schema).parquet(path)
+    return read_table(spark, path, schema, fmt)
 
 
 def reload_batches(stored: DataFrame, batches: Iterable[int]) -> DataFrame:

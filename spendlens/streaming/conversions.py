@@ -1,35 +1,31 @@
 """Streaming conversion credit and impression staging.
 
-Conversions are a watermarked streaming aggregation.  A batch's conversion
-window is an event-time sliding window of ``batch_days + buffer`` days sliding
-by ``batch_days``, aligned to the run start, so Spark's own windowing assigns
-each event to every batch whose window holds it and drops state once the
-watermark passes a window's end.  Results are emitted in update mode into an
-:class:`EpochLog`; the latest value per key is the current result.
+Conversions may arrive weeks after their impressions and in any order, so no
+row is dropped for being late.  Every micro-batch is summed per batch, campaign
+and transaction with the same operators as a batch run, and its sums are added
+to an :class:`ArrivalSums` table; the current credit is the total of what has
+arrived.  No state is held between micro-batches.
 
 Impressions are staged with an exactly-once Parquet file sink and rolled up
-against the maintained credit; a day's rollup rows are final once the
-watermark has passed the end of its batch's conversion window.
+against the maintained credit.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import date, datetime, timedelta
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.config import RunSpec
 from spendlens.operators.attribution import impression_cost
-from spendlens.operators.calendar import bid_batch
+from spendlens.operators.calendar import bid_batch, in_bid_window
 from spendlens.operators.joins import broadcast_if_small
 from spendlens.session import path_exists, path_is_folder
 
-# Days after a run of which rows still show that the stream has passed the run's end.
-DAYS_AFTER_RUN = 3
-
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     """A log table read as an unbounded stream.
@@ -45,179 +41,75 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, schema) -> Da
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def event_time(dt: Column) -> Column:
-    """The hour key as a UTC timestamp (null when it is not a valid hour key)."""
-    return F.try_to_timestamp(F.concat(dt, F.lit(" +0000")), F.lit("yyyy-MM-dd-HH Z"))
-
-
-def _days(n: int) -> str:
-    return f"{n * 24} hours"
-
-
-def with_batch_windows(rows: DataFrame, spec: RunSpec, time_col: str = "event_time") -> DataFrame:
-    """One row per (row, batch whose conversion window holds it), with ``batch_window``.
-
-    The last batch is clipped at the run end, so rows past its shorter window
-    are dropped, as are windows before the first or after the last batch.
-    """
-    epoch_days = (spec.start_date - date(1970, 1, 1)).days
-    offset = _days(epoch_days % spec.batch_days)
-    windowed = rows.select(
-        "*",
-        F.window(time_col, _days(spec.batch_days + spec.attribution_buffer_days), _days(spec.batch_days), offset).alias(
-            "batch_window"
-        ),
-    )
-    # Epoch seconds, so the batch arithmetic does not depend on the session time zone.
-    start_seconds = epoch_days * 86400
-    window_days = F.floor((F.unix_seconds(F.col("batch_window.start")) - F.lit(start_seconds)) / F.lit(86400))
-    batch = F.floor(window_days / F.lit(spec.batch_days)).cast("int")
-    last_close = (spec.last_event_day - date(1970, 1, 1)).days * 86400 + 23 * 3600
-    return windowed.withColumn("batch_number", batch).where(
-        (F.col("batch_number") >= 0)
-        & (F.col("batch_number") < spec.n_batches)
-        & ((F.col("batch_number") < spec.n_batches - 1) | (F.unix_seconds(F.col(time_col)) <= F.lit(last_close)))
-    )
-
-
-def timed_rows(rows: DataFrame, spec: RunSpec, delay: str) -> DataFrame:
-    """Rows with their ``event_time`` and watermark, without those dated beyond the run.
+class ArrivalSums:
+    """Sums per key over everything that has arrived, kept as one part for each micro-batch.
 
-    A single row with a date far in the future would otherwise close every
-    window.  Rows of the first days after the run stay: they show that the
-    stream has passed its end.
+    A part is recorded after it is written.  A micro-batch that runs again
+    after a failure holds the same rows, and only one of its parts is read, so
+    nothing is lost or counted twice and nothing is overwritten.  Every
+    ``compact_every`` micro-batches all parts so far are added up in a new one.
     """
-    upto = (spec.last_event_day + timedelta(days=DAYS_AFTER_RUN)).isoformat()
-    return rows.where(F.col("dt") <= f"{upto}-23").withColumn("event_time", event_time(F.col("dt"))).withWatermark("event_time", delay)
-
-
-def weighted_conversion_updates(events: DataFrame, weights: DataFrame, spec: RunSpec, delay: str) -> DataFrame:
-    """Streaming weighted conversions per (batch_number, campaign_id, trans_id).
-
-    ``weights`` is the static goal-weight table (small, per campaign).
-    """
-    goals = broadcast_if_small(weights.where(F.col("weight").isNotNull()).select("campaign_id", "event_id", "weight"))
-    timed = timed_rows(events, spec, delay)
-    kept = timed.where(F.col("trans_id").isNotNull() & F.col("event_id").isNotNull()).join(
-        goals, ["campaign_id", "event_id"], "inner"
-    )
-    return (
-        with_batch_windows(kept, spec)
-        .groupBy("batch_window", "batch_number", "campaign_id", "trans_id")
-        .agg(F.sum("weight").alias("event_total"), F.count(F.lit(1)).alias("n_events"))
-        .drop("batch_window")
-    )
-
-
-def install_count_updates(installs: DataFrame, campaign_ids: DataFrame, spec: RunSpec, delay: str) -> DataFrame:
-    """Streaming install counts per (batch_number, campaign_id, trans_id)."""
-    ids = broadcast_if_small(campaign_ids.select("campaign_id"))
-    timed = timed_rows(installs, spec, delay)
-    kept = timed.where(F.col("install_created").isNotNull() & F.col("trans_id").isNotNull()).join(
-        ids, "campaign_id", "left_semi"
-    )
-    return (
-        with_batch_windows(kept, spec)
-        .groupBy("batch_window", "batch_number", "campaign_id", "trans_id")
-        .agg(F.count(F.lit(1)).cast("long").alias("install_total"))
-        .drop("batch_window")
-    )
-
-
-class EpochLog:
-    """An append-only log of streaming updates, one folder per micro-batch.
 
-    Each micro-batch writes its updated rows to ``epoch=<id>/attempt=<uuid>``;
-    a replayed micro-batch carries the same values, so reading the newest epoch
-    per key gives exactly-once results without overwriting anything.  Every
-    ``compact_every`` epochs the current values are folded into a snapshot
-    (``snapshots/upto=<id>``); reads then take the newest snapshot plus the
-    epochs after it, pruning older epoch folders by their partition value.
-    """
+    _RECORDED = "part string, first_epoch bigint, last_epoch bigint"
 
-    def __init__(self, path: str, keys: list[str], compact_every: int = 50):
+    def __init__(self, path: str, schema: T.StructType, keys: list[str], compact_every: int = 50):
         self.path = path
+        self.schema = schema
         self.keys = keys
         self.compact_every = compact_every
 
-    @property
-    def updates_path(self) -> str:
-        return f"{self.path}/updates"
-
-    @property
-    def snapshots_path(self) -> str:
-        return f"{self.path}/snapshots"
-
-    def _write(self, updates: DataFrame, epoch_id: int) -> None:
-        updates.write.parquet(f"{self.updates_path}/epoch={epoch_id}/attempt={uuid.uuid4().hex}")
+    def add(self, sums: DataFrame, first_epoch: int, last_epoch: int) -> None:
+        """Write and record the sums of the micro-batches from ``first_epoch`` to ``last_epoch``."""
+        part = uuid.uuid4().hex
+        sums.select(*self.schema.fieldNames()).write.parquet(f"{self.path}/parts/{part}")
+        record = sums.sparkSession.createDataFrame([(part, first_epoch, last_epoch)], self._RECORDED)
+        record.coalesce(1).write.mode("append").parquet(f"{self.path}/recorded")
 
-    def start(self, updates: DataFrame, checkpoint: str) -> StreamingQuery:
+    def start(self, rows: DataFrame, summed: Callable[[DataFrame], DataFrame], checkpoint: str) -> StreamingQuery:
+        """Add ``summed(rows)`` for every micro-batch of the available input."""
         return (
-            updates.writeStream.outputMode("update")
-            .foreachBatch(self._write)
+            rows.writeStream.foreachBatch(lambda batch, epoch: self.add(summed(batch), epoch, epoch))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
         )
 
-    def _snapshot_epoch(self, spark: SparkSession) -> int | None:
-        """Epoch covered by the newest snapshot holding rows (one small aggregate)."""
-        if not path_exists(spark, self.snapshots_path):
-            return None
-        done = spark.read.parquet(self.snapshots_path).select(F.max("upto")).first()[0]
-        return None if done is None else int(done)
-
-    def _newest_values(self, spark: SparkSession, schema, through: int | None = None) -> DataFrame:
-        """Newest value per key from the latest snapshot and the epochs after it."""
-        values = [c for c in schema.fieldNames() if c not in self.keys]
-        upto = self._snapshot_epoch(spark)
-        rows = spark.read.parquet(self.updates_path).select(*self.keys, *values, "epoch")
-        if through is not None:
-            rows = rows.where(F.col("epoch") <= through)
-        if upto is not None:
-            snapshot = spark.read.parquet(self.snapshots_path).where(F.col("upto") == upto)
-            rows = rows.where(F.col("epoch") > upto).unionByName(
-                snapshot.select(*self.keys, *values, F.col("upto").alias("epoch"))
-            )
-        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
-        return newest.select(*self.keys, *[F.col(f"_v.{c}").cast(schema[c].dataType).alias(c) for c in values])
-
-    def latest(self, spark: SparkSession, schema) -> DataFrame:
-        """The newest value of every key (empty with ``schema`` before any update)."""
-        if not path_exists(spark, self.updates_path):
-            return spark.createDataFrame([], schema)
-        newest = self._newest_values(spark, schema)
-        return newest.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-    def compact(self, spark: SparkSession, schema) -> bool:
-        """Fold the log into a new snapshot once ``compact_every`` epochs have passed since the last."""
-        if not path_exists(spark, self.updates_path):
+    def current_parts(self, spark: SparkSession) -> dict[tuple[int, int], str]:
+        """The parts that together cover every micro-batch once, by first and last one (one small record each)."""
+        if not path_exists(spark, f"{self.path}/recorded"):
+            return {}
+        records = spark.read.schema(self._RECORDED).parquet(f"{self.path}/recorded").collect()
+        parts, after = {}, -1
+        # The longest part from a micro-batch on comes first; repeated ones are passed over.
+        for record in sorted(records, key=lambda r: (r.first_epoch, -r.last_epoch, r.part)):
+            if record.first_epoch > after:
+                parts[record.first_epoch, record.last_epoch] = record.part
+                after = record.last_epoch
+        return parts
+
+    def total(self, spark: SparkSession) -> DataFrame:
+        """The sums per key over all micro-batches (empty before any)."""
+        parts = self.current_parts(spark)
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        rows = spark.read.schema(self.schema).parquet(*[f"{self.path}/parts/{part}" for part in parts.values()])
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields if f.name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*sums)
+
+    def compact(self, spark: SparkSession) -> bool:
+        """Add all parts up in one when there are more than ``compact_every``."""
+        parts = self.current_parts(spark)
+        if len(parts) <= self.compact_every:
             return False
-        newest = spark.read.parquet(self.updates_path).select(F.max("epoch")).first()[0]
-        upto = self._snapshot_epoch(spark)
-        if newest is None or newest - (upto if upto is not None else -1) < self.compact_every:
-            return False
-        self._newest_values(spark, schema, through=int(newest)).write.parquet(
-            f"{self.snapshots_path}/upto={int(newest)}"
-        )
+        self.add(self.total(spark), min(parts)[0], max(parts)[1])
         return True
 
 
-def staged_impressions(
-    impressions: DataFrame, campaign_ids: DataFrame, spec: RunSpec, dims, extra_days: int = 0
-) -> DataFrame:
-    """Stateless projection of streaming impressions onto the rollup's inputs.
-
-    Rows up to ``extra_days`` after the run end are staged too (and left out
-    when aggregating), so the stream can be seen to have passed the last batch.
-    The event-time column lets the query report how far the stream has got.
-    """
-    if impressions.isStreaming:
-        impressions = impressions.withColumn("_event_time", event_time(F.col("dt"))).withWatermark("_event_time", "0 seconds")
-    last = spec.end_date + timedelta(days=extra_days)
-    rows = impressions.where(
-        F.col("dt").between(f"{spec.start_date.isoformat()}-00", f"{last.isoformat()}-23")
-    ).join(broadcast_if_small(campaign_ids.select("campaign_id")), "campaign_id", "left_semi")
+def staged_impressions(impressions: DataFrame, campaign_ids: DataFrame, spec: RunSpec, dims) -> DataFrame:
+    """Stateless projection of the run's impressions, batch or streaming, onto the rollup's inputs."""
+    rows = impressions.where(in_bid_window(F.col("dt"), spec)).join(
+        broadcast_if_small(campaign_ids.select("campaign_id")), "campaign_id", "left_semi"
+    )
     return rows.select(
         "dt",
         bid_batch(F.col("dt"), spec).alias("batch_number"),
@@ -241,30 +133,3 @@ def start_file_sink(rows: DataFrame, path: str, checkpoint: str) -> StreamingQue
         .trigger(availableNow=True)
         .start()
     )
-
-
-_PROGRESS_SCHEMA = "stream string, max_event_time timestamp"
-
-
-def max_event_time(query: StreamingQuery):
-    """The latest event time a finished query has seen (None when it read nothing)."""
-    seen = [p.get("eventTime", {}).get("max") for p in query.recentProgress]
-    seen = [t for t in seen if t]
-    if not seen:
-        return None
-    return max(datetime.strptime(t, "%Y-%m-%dT%H:%M:%S.%fZ") for t in seen)
-
-
-def record_progress(spark: SparkSession, path: str, stream: str, seen) -> None:
-    """Append how far a stream has got (append-only, one small file per run)."""
-    if seen is not None:
-        spark.createDataFrame([(stream, seen)], _PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(path)
-
-
-def progress(spark: SparkSession, path: str, stream: str):
-    """The latest event time ever recorded for a stream (None before any)."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(_PROGRESS_SCHEMA).parquet(path).where(F.col("stream") == stream).agg(
-        F.max("max_event_time")
-    ).first()[0]

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
-from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,26 +20,13 @@ from pyspark.sql import types as T
 from spendlens.config import RunSpec
 from spendlens.functions.dimensions import segment_dimensions
 from spendlens.operators import campaigns as camp
-from spendlens.operators.calendar import in_bid_window
+from spendlens.operators.attribution import install_counts, weighted_conversions
 from spendlens.operators.rollup import aggregate_rollup
 from spendlens.plans.log_jobs import CPI_RUN, LOG_RUN
 from spendlens.session import path_exists, shared_folder, stable_key
-from spendlens.sources.logs import APP_EVENTS_SCHEMA, IMPRESSIONS_SCHEMA, INSTALLS_SCHEMA, read_table
+from spendlens.sources.logs import APP_EVENTS_SCHEMA, IMPRESSIONS_SCHEMA, INSTALLS_SCHEMA, read_table, rollup_schema
 from spendlens.sources.rollup_store import RollupStore
-from spendlens.streaming.conversions import (
-    EpochLog,
-    install_count_updates,
-    max_event_time,
-    progress,
-    read_table_stream,
-    record_progress,
-    staged_impressions,
-    start_file_sink,
-    weighted_conversion_updates,
-)
-
-# How far behind the newest hour an arriving row may be and still count.
-DEFAULT_LATENESS = "1 hour"
+from spendlens.streaming.conversions import ArrivalSums, read_table_stream, staged_impressions, start_file_sink
 
 CREDIT_KEYS = ["batch_number", "campaign_id", "trans_id"]
 WEIGHTED_SCHEMA = T.StructType(
@@ -57,37 +43,29 @@ INSTALL_SCHEMA = T.StructType([*WEIGHTED_SCHEMA.fields[:3], T.StructField("insta
 
 def stream_root(spark: SparkSession, job: str, data_dir: str, spec: RunSpec) -> str:
     source = data_dir if "://" in data_dir else os.path.abspath(data_dir)
-    key = stable_key({**spec.rollup_key(), "source": source, "job": job, "layout": 3})
+    key = stable_key({**spec.rollup_key(), "source": source, "job": job, "layout": 4})
     return f"{shared_folder(spark)}/spendlens_streams/{job}_{key}"
 
 
-def _run_to_end(query, spark: SparkSession, progress_path: str, stream: str) -> None:
-    query.awaitTermination()
-    record_progress(spark, progress_path, stream, max_event_time(query))
-
-
-def maintain_weighted_conversions(
-    spark: SparkSession, data_dir: str, spec: RunSpec, root: str, lateness: str = DEFAULT_LATENESS
-) -> DataFrame:
+def maintain_weighted_conversions(spark: SparkSession, data_dir: str, spec: RunSpec, root: str) -> DataFrame:
+    """Read the event rows that are new and return the weighted conversions of all rows so far."""
     weights = camp.goal_weights(read_table(spark, data_dir, "campaigns"))
     events = read_table_stream(spark, data_dir, "app_events", APP_EVENTS_SCHEMA)
-    log = EpochLog(f"{root}/log", CREDIT_KEYS)
-    query = log.start(weighted_conversion_updates(events, weights, spec, lateness), f"{root}/checkpoint")
-    _run_to_end(query, spark, f"{root}/progress", "credit")
-    log.compact(spark, WEIGHTED_SCHEMA)
-    return log.latest(spark, WEIGHTED_SCHEMA)
+    return _maintain(spark, events, lambda rows: weighted_conversions(rows, weights, spec), WEIGHTED_SCHEMA, root)
 
 
-def maintain_install_counts(
-    spark: SparkSession, data_dir: str, spec: RunSpec, root: str, lateness: str = DEFAULT_LATENESS
-) -> DataFrame:
+def maintain_install_counts(spark: SparkSession, data_dir: str, spec: RunSpec, root: str) -> DataFrame:
+    """Read the install rows that are new and return the install counts of all rows so far."""
     ids = camp.valid_campaigns(read_table(spark, data_dir, "campaigns"), "CPI")
     installs = read_table_stream(spark, data_dir, "installs", INSTALLS_SCHEMA)
-    log = EpochLog(f"{root}/log", CREDIT_KEYS)
-    query = log.start(install_count_updates(installs, ids, spec, lateness), f"{root}/checkpoint")
-    _run_to_end(query, spark, f"{root}/progress", "credit")
-    log.compact(spark, INSTALL_SCHEMA)
-    return log.latest(spark, INSTALL_SCHEMA)
+    return _maintain(spark, installs, lambda rows: install_counts(rows, ids, spec), INSTALL_SCHEMA, root)
+
+
+def _maintain(spark: SparkSession, rows: DataFrame, summed, schema: T.StructType, root: str) -> DataFrame:
+    sums = ArrivalSums(f"{root}/sums", schema, CREDIT_KEYS)
+    sums.start(rows, summed, f"{root}/checkpoint").awaitTermination()
+    sums.compact(spark)
+    return sums.total(spark)
 
 
 def stream_weighted_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,75 +80,48 @@ def stream_install_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain_install_counts(spark, data_dir, CPI_RUN, root)
 
 
-def closed_batches(spec: RunSpec, impressions_seen, credit_seen, lateness: timedelta) -> list[int]:
-    """Batches whose rows are final: both streams have passed the batch's windows.
+def arrived_rows(staged: DataFrame, credits: DataFrame, spec: RunSpec) -> dict[int, tuple[int, int]]:
+    """For each batch, how many impressions and conversions have arrived (one row per batch)."""
+    n_credits = "n_events" if spec.goal_type == "CPA" else "install_total"
+    both = staged.select("batch_number", F.lit(1).alias("shown"), F.lit(0).cast("long").alias("credited")).unionByName(
+        credits.select("batch_number", F.lit(0).alias("shown"), F.col(n_credits).alias("credited"))
+    )
+    counts = both.groupBy("batch_number").agg(F.sum("shown").alias("shown"), F.sum("credited").alias("credited")).collect()
+    return {r.batch_number: (r.shown, r.credited) for r in counts}
 
-    Impressions must have passed the batch's last bid hour and conversions its
-    last conversion hour, each allowing for ``lateness``.
-    """
-    if impressions_seen is None or credit_seen is None:
-        return []
-    closed = []
-    for batch in range(spec.n_batches):
-        _, bid_end, event_end = spec.batch_bounds(batch)
-        bid_close = datetime.combine(bid_end, time(23)) + lateness
-        event_close = datetime.combine(event_end, time(23)) + lateness
-        if impressions_seen >= bid_close and credit_seen >= event_close:
-            closed.append(batch)
-    return closed
-
-
-def maintain_rollup(
-    spark: SparkSession, data_dir: str, spec: RunSpec, root: str, lateness: timedelta = timedelta(hours=1)
-) -> DataFrame:
+
+def maintain_rollup(spark: SparkSession, data_dir: str, spec: RunSpec, root: str) -> DataFrame:
     """Stage streaming impressions exactly once and roll them up against maintained credit.
 
-    Conversions (CPA) or installs (CPI) are maintained as a watermarked
-    aggregation.  Once both streams have passed a batch's windows by the
-    lateness allowance, that batch's rows are final: they are aggregated once
-    into a store of final batches and never recomputed; an impression arriving
-    even later than that is not counted, as Spark drops late conversions.
-    Open batches are aggregated on each call from the staged impressions and
-    the current credit.
+    The rollup rows of a date batch are stored and used again until more
+    impressions or conversions of that batch arrive; then that batch alone is
+    rolled up anew.  Rows count however late they arrive.
     """
-    campaigns = read_table(spark, data_dir, "campaigns")
-    ids = camp.valid_campaigns(campaigns, spec.goal_type)
+    ids = camp.valid_campaigns(read_table(spark, data_dir, "campaigns"), spec.goal_type)
     dims = segment_dimensions(spec.dimensions, spec.include_country_code, spec.own_dimensions)
     impressions = read_table_stream(spark, data_dir, "impressions", IMPRESSIONS_SCHEMA)
     staging = f"{root}/impressions"
-    extra_days = lateness.days + 1
-    sink = start_file_sink(
-        staged_impressions(impressions, ids, spec, dims, extra_days), staging, f"{root}/impressions_checkpoint"
-    )
-    _run_to_end(sink, spark, f"{root}/progress", "impressions")
-    delay = f"{int(lateness.total_seconds())} seconds"
-    if spec.goal_type == "CPA":
-        credits = maintain_weighted_conversions(spark, data_dir, spec, f"{root}/credit", delay)
-    else:
-        credits = maintain_install_counts(spark, data_dir, spec, f"{root}/credit", delay)
-    if not path_exists(spark, staging):
-        staged = spark.createDataFrame([], staged_impressions(read_table(spark, data_dir, "impressions"), ids, spec, dims).schema)
-    else:
-        staged = spark.read.parquet(staging)
-    staged = staged.where(in_bid_window(F.col("dt"), spec))
-    closed = closed_batches(
-        spec,
-        progress(spark, f"{root}/progress", "impressions"),
-        progress(spark, f"{root}/credit/progress", "credit"),
-        lateness,
-    )
-    final = RollupStore(spark, root, replace(spec, campaign_shards=1), source="final_batches")
-
-    def final_rows(batches, _shards):
-        rows = staged.where(F.col("batch_number").isin(batches))
-        return aggregate_rollup(rows, credits.where(F.col("batch_number").isin(batches)), spec, keep_batch=True)
-
-    final.build(final_rows, only_batches=closed)
-    done = sorted({b for b, _ in final.completed_units()})
-    open_rows = staged.where(~F.coalesce(F.col("batch_number").isin(done), F.lit(False))) if done else staged
-    columns = [c for c in final.schema.fieldNames() if c not in ("batch_number", "shard")]
-    finished = final.read().select(*columns)
-    return finished.unionByName(aggregate_rollup(open_rows, credits, spec).select(*columns))
+    start_file_sink(staged_impressions(impressions, ids, spec, dims), staging, f"{root}/impressions_checkpoint").awaitTermination()
+    maintain = maintain_weighted_conversions if spec.goal_type == "CPA" else maintain_install_counts
+    credits = maintain(spark, data_dir, spec, f"{root}/credit")
+    schema = staged_impressions(read_table(spark, data_dir, "impressions"), ids, spec, dims).schema
+    staged = spark.read.schema(schema).parquet(staging) if path_exists(spark, staging) else spark.createDataFrame([], schema)
+
+    def rolled_up(batches: list[int], _shards: list[int]) -> DataFrame:
+        of_batches = F.col("batch_number").isin(batches)
+        return aggregate_rollup(staged.where(of_batches), credits.where(of_batches), spec, keep_batch=True)
+
+    rollup = spark.createDataFrame([], rollup_schema(spec.segment_columns, spec.goal_type))
+    for batch, arrived in sorted(arrived_rows(staged, credits, spec).items()):
+        store = batch_store(spark, root, spec, batch, arrived)
+        store.build(rolled_up, only_batches=[batch])
+        rollup = rollup.unionByName(store.read().select(rollup.columns))
+    return rollup
+
+
+def batch_store(spark: SparkSession, root: str, spec: RunSpec, batch: int, arrived: tuple[int, int]) -> RollupStore:
+    """Where the rollup rows of one date batch are stored for what has arrived of it."""
+    return RollupStore(spark, root, replace(spec, campaign_shards=1), source=f"batch {batch} with {arrived}")
 
 
 def stream_rollup_cpa_source(spark: SparkSession, data_dir: str) -> DataFrame:

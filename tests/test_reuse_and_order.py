@@ -7,8 +7,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.operators import campaigns
+from spendlens.config import Rules, Thresholds
+from spendlens.operators import campaigns, scoring
 from spendlens.plans import log_jobs, runs, stored_jobs
+from spendlens.session import content_version
 from spendlens.sources import export
 from spendlens.sources.logs import LogTables
 from spendlens.streaming import jobs as stream_jobs
@@ -73,8 +75,9 @@ def test_a_future_dated_event_does_not_close_stream_windows(spark, log_folder, s
     assert streamed.agg(F.sum("n_events")).first()[0] == batch.agg(F.sum("n_events")).first()[0]
 
 
-def test_csv_keeps_line_breaks(spark, scratch):
-    df = spark.createDataFrame([("a\nb", 1), ('"\n"', 2), ("", 3), (None, 4)], "t string, n int")
+def test_csv_keeps_line_breaks_and_texts_like_the_null_mark(spark, scratch):
+    rows = [("a\nb", 1), ('"\n"', 2), ("", 3), (None, 4), ("\\N", 5), ("\\\\N", 6), ("x\\N", 7), ("\\", 8)]
+    df = spark.createDataFrame(rows, "t string, n int")
     export.write_table(df, f"{scratch}/csv", "csv")
     assert sorted(export.read_table(spark, f"{scratch}/csv", df.schema, "csv").collect(), key=lambda r: r.n) == df.collect()
 
@@ -83,3 +86,25 @@ def test_drilldown_keeps_its_order_and_grid_reads_no_rows(spark, data_root):
     flags = [(r.flag != "recommended_cut", r.campaign_id) for r in stored_jobs.worst_campaign_drilldown(spark, f"{data_root}/sf0.01").collect()]
     assert flags == sorted(flags)
     assert [r.grid_id for r in stored_jobs.threshold_grid(spark, f"{data_root}/sf0.01").collect()] == list(range(216))
+
+
+def test_the_input_version_depends_on_files_only(spark, log_folder):
+    import os
+
+    folder = f"{log_folder}/installs.parquet"
+    before = content_version(spark, [folder])
+    os.utime(folder, (1, 1))
+    assert content_version(spark, [folder]) == before
+    shutil.copyfile(f"{folder}/{os.listdir(folder)[0]}", f"{folder}/more.parquet")
+    assert content_version(spark, [folder]) != before
+
+
+def test_a_day_exactly_at_the_limit_is_not_bad(spark):
+    # Segment 'a' has a smoothed rate of (0 + 100 r) / (100 + 100), half its campaign's rate r, for any r.
+    for events, impressions in ((1.0, 3), (7.0, 11), (0.1, 170), (13.0, 900)):
+        rows = [("2026-03-02", 1, "a", 1.0, 0.0, 100), ("2026-03-02", 1, "b", 1.0, events, impressions)]
+        days = spark.createDataFrame(rows, "day string, campaign_id bigint, source_id string, day_spend double, day_evs double, day_imps bigint")
+        for limit, bad in ((0.5, False), (0.5001, True)):
+            t = Thresholds(max_smoothed_rate_ratio=limit)
+            flags = scoring.segment_day_flags(days, scoring.campaign_day_rates(days), ["source_id"], t, Rules())
+            assert flags.where("source_id = 'a'").first().bad_day is bad

@@ -4,13 +4,16 @@ from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from compare import frames_equal
 
 from spendlens.plans import log_jobs, runs, stored_jobs
 from spendlens.plans.analysis import SegmentAnalysis
 from spendlens.sources.logs import LogTables
+from spendlens.sources.rollup_store import RollupStore
 from spendlens.streaming import jobs as stream_jobs
+from spendlens.streaming.conversions import ArrivalSums
 
 
 def _close(name: str):
@@ -121,43 +124,56 @@ def test_cpi_rollup_scores_installs(spark, data_root):
     assert scored.count() == direct.count() > 0
 
 
-def test_epoch_log_snapshots_keep_the_newest_values(spark, scratch):
-    from pyspark.sql import types as T
-
-    from spendlens.streaming.conversions import EpochLog
-
+def test_arrival_sums_count_every_micro_batch_once(spark, scratch):
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    log = EpochLog(f"{scratch}/log", ["k"], compact_every=2)
-    updates = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)], [("a", 9)]]
-    for epoch, rows in enumerate(updates):
-        log._write(spark.createDataFrame(rows, schema), epoch)
-        log.compact(spark, schema)
-    assert log._snapshot_epoch(spark) == 3
-    got = sorted(tuple(r) for r in log.latest(spark, schema).collect())
-    assert got == [("a", 9), ("b", 7), ("c", 5)]
-
+    sums = ArrivalSums(f"{scratch}/sums", schema, ["k"], compact_every=2)
+    frame = lambda rows: spark.createDataFrame(rows, schema)
+    assert sums.total(spark).collect() == []
+    sums.add(frame([("a", 1), ("b", 1)]), 0, 0)
+    sums.add(frame([("a", 2)]), 1, 1)
+    # The second micro-batch runs again after a failure.
+    sums.add(frame([("a", 2)]), 1, 1)
+    assert not sums.compact(spark)
+    sums.add(frame([("c", 5)]), 2, 2)
+    assert sums.compact(spark) and len(sums.current_parts(spark)) == 1
+    sums.add(frame([("b", 7)]), 3, 3)
+    assert sorted(tuple(r) for r in sums.total(spark).collect()) == [("a", 3), ("b", 8), ("c", 5)]
+
+
+@pytest.mark.parametrize("goal", ["CPA", "CPI"])
+def test_streams_count_rows_however_late_they_arrive(spark, data_root, scratch, goal):
+    source, feed = f"{data_root}/sf0.01", f"{scratch}/feed"
+    spec = replace(log_jobs.LOG_RUN, goal_type=goal)
+    names = ("impressions", "app_events" if goal == "CPA" else "installs")
+    spark.read.parquet(f"{source}/campaigns.parquet").write.parquet(f"{feed}/campaigns.parquet")
+    half = F.crc32(F.concat_ws("|", "dt", "trans_id")) % 2
+    maintain = stream_jobs.maintain_weighted_conversions if goal == "CPA" else stream_jobs.maintain_install_counts
+    for part in (0, 1):
+        # Either half covers all dates, so most of the second one comes days late.
+        for name in names:
+            spark.read.parquet(f"{source}/{name}.parquet").where(half == part).write.mode("append").parquet(f"{feed}/{name}.parquet")
+        credit = maintain(spark, feed, spec, f"{scratch}/credit")
+        rollup = stream_jobs.maintain_rollup(spark, feed, spec, f"{scratch}/rollup")
+        tables = LogTables.from_folder(spark, source)
+        if part == 0:
+            assert 0 < rollup.count() < log_jobs.build_rollup(tables, spec).count()
+    _, expected = log_jobs.credits_for(tables, spec)
+    for got, wanted in ((credit, expected), (rollup, log_jobs.build_rollup(tables, spec))):
+        ok, message = frames_equal(got.select(*wanted.columns), wanted)
+        assert ok, message
 
-def test_streamed_rollup_finalises_batches_once_streams_pass_them(spark, data_root, scratch):
-    from spendlens.sources.rollup_store import RollupStore
 
-    source = f"{data_root}/sf0.01"
-    feed = f"{scratch}/feed"
+def test_streamed_rollup_keeps_batches_without_new_rows(spark, data_root, scratch, monkeypatch):
+    source, feed = f"{data_root}/sf0.01", f"{scratch}/feed"
     spark.read.parquet(f"{source}/campaigns.parquet").write.parquet(f"{feed}/campaigns.parquet")
+    spark.read.parquet(f"{source}/app_events.parquet").write.parquet(f"{feed}/app_events.parquet")
     impressions = spark.read.parquet(f"{source}/impressions.parquet")
-    events = spark.read.parquet(f"{source}/app_events.parquet")
-    impressions.where(F.col("dt") < "2026-03-10-00").write.parquet(f"{feed}/impressions.parquet")
-    events.where(F.col("dt") < "2026-03-12-00").write.parquet(f"{feed}/app_events.parquet")
-    spec, root = log_jobs.LOG_RUN, f"{scratch}/rollup"
-    final = RollupStore(spark, root, replace(spec, campaign_shards=1), source="final_batches")
-
-    early = stream_jobs.maintain_rollup(spark, feed, spec, root)
-    assert early.count() > 0
-    assert final.completed_units() == set()
-
-    impressions.where(F.col("dt") >= "2026-03-10-00").write.mode("append").parquet(f"{feed}/impressions.parquet")
-    events.where(F.col("dt") >= "2026-03-12-00").write.mode("append").parquet(f"{feed}/app_events.parquet")
-    done = stream_jobs.maintain_rollup(spark, feed, spec, root)
-    assert final.completed_units() == {(0, 0), (1, 0)}
-    expected = log_jobs.build_rollup(LogTables.from_folder(spark, source), spec)
-    ok, message = frames_equal(done.select(*expected.columns), expected)
+    built = []
+    write = RollupStore._write_units
+    monkeypatch.setattr(RollupStore, "_write_units", lambda self, build, batches, shards: built.append(batches) or write(self, build, batches, shards))
+    for rows in (impressions.where("dt < '2026-03-12-00'"), impressions.where("dt >= '2026-03-12-00'")):
+        rows.write.mode("append").parquet(f"{feed}/impressions.parquet")
+        rollup = stream_jobs.maintain_rollup(spark, feed, log_jobs.LOG_RUN, f"{scratch}/rollup")
+    assert built == [[0], [1], [1]]
+    ok, message = frames_equal(rollup, log_jobs.rollup_cpa_source(spark, source))
     assert ok, message
