@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Characters that separate words: the space and the controls from tab to carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, on any file system Spark can read."""
