@@ -29,9 +29,8 @@ from spendlens.llm.tables import read_table
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # How the vocabulary splits texts before merging: English endings, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Bits in a word of the lower bitmap.
-WIDTH = 256
-CACHED_PARTS = 600_000
+# Parts that a worker process remembers, about 250 bytes each.
+CACHED_PARTS = 1_200_000
 CACHED_LENGTH = 64
 
 
@@ -47,61 +46,68 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, known: dict[str, tuple[int, ...]] | None = None):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
-        self.low = [0] * (max(ranks.values(), default=0) // WIDTH + 1)
+        # The lower bitmap has 256 bits in a word and no bit set between two parts.
+        self.low = [0] * ((max(ranks.values(), default=0) >> 8) + 1)
+        self.pairs = [[ranks.get(bytes((a, b))) for b in range(256)] for a in range(256)]
         self.known = {} if known is None else known
 
     def merge(self, data: bytes) -> list[int]:
         """Token ids of one part of a text."""
-        rank_of, size = self.ranks.get, len(data)
-        whole = rank_of(data)
-        if whole is not None:
-            return [whole]
+        ranks, size = self.ranks, len(data)
+        if data in ranks:
+            return [ranks[data]]
         # The token at a place reaches to ``end``, where the next one begins; ``waits`` is the rank of merging both.
         end, before = list(range(1, size + 1)), list(range(-1, size))
-        waits = [rank_of(data[i : i + 2]) for i in range(size - 1)]
-        fresh = [(rank, place) for place, rank in enumerate(waits) if rank is not None]
+        waits = [row[b] for row, b in zip(map(self.pairs.__getitem__, data), data[1:])]
         waits.append(None)
         # Places by rank; a set bit of ``low`` is a rank with places, one of ``high`` a word of ``low`` with bits.
         buckets: dict[int, list[int]] = {}
         low, high = self.low, 0
-        while fresh or high:
-            for rank, place in fresh:
-                if rank in buckets:
-                    heappush(buckets[rank], place)
-                else:
-                    buckets[rank] = [place]
-                    low[rank // WIDTH] |= 1 << rank % WIDTH
-                    high |= 1 << rank // WIDTH
-            fresh = []
-            word = (high & -high).bit_length() - 1
-            bits = low[word]
-            rank = word * WIDTH + (bits & -bits).bit_length() - 1
+        for place, rank in enumerate(waits):
+            if rank is None:
+                continue
+            if rank in buckets:
+                buckets[rank].append(place)
+            else:
+                buckets[rank] = [place]
+                low[rank >> 8] |= 1 << (rank & 255)
+                high |= 1 << (rank >> 8)
+        while high:
+            first = high & -high
+            word = first.bit_length() - 1
+            bit = low[word] & -low[word]
+            rank = (word << 8) + bit.bit_length() - 1
             bucket = buckets[rank]
             place = heappop(bucket)
             if not bucket:
                 del buckets[rank]
-                bits &= bits - 1
-                low[word] = bits
-                if not bits:
-                    high &= high - 1
+                low[word] ^= bit
+                if not low[word]:
+                    high ^= first
             if waits[place] != rank:
                 continue
             gone = end[place]
             stop = end[place] = end[gone]
             waits[gone] = waits[place] = None
             before[stop] = place
-            if stop < size:
-                waits[place] = after = rank_of(data[place : end[stop]])
-                if after is not None:
-                    fresh.append((after, place))
             left = before[place]
-            if left >= 0:
-                waits[left] = after = rank_of(data[left:stop])
-                if after is not None:
-                    fresh.append((after, left))
+            # The new token may merge with the one after it and with the one before it.
+            for at, to in ((place, end[stop] if stop < size else 0), (left, stop if left >= 0 else 0)):
+                rank = ranks.get(data[at:to]) if to else None
+                if rank is None:
+                    if to:
+                        waits[at] = None
+                    continue
+                waits[at] = rank
+                if rank in buckets:
+                    heappush(buckets[rank], at)
+                else:
+                    buckets[rank] = [at]
+                    low[rank >> 8] |= 1 << (rank & 255)
+                    high |= 1 << (rank >> 8)
         ids, place = [], 0
         while place < size:
-            ids.append(self.ranks[data[place : end[place]]])
+            ids.append(ranks[data[place : end[place]]])
             place = end[place]
         return ids
 
@@ -122,9 +128,12 @@ def token_ids(text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     """The token ids of a text, as an array of int that is never null."""
     # A worker process holds on to a broadcast value, so all of its tasks share the parts it knows.
     shared = SparkSession.active().sparkContext.broadcast((ranks, {}))
+    encoders: list[ByteBpe] = []
 
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = ByteBpe(shared.value[0], pattern, shared.value[1])
+        if not encoders:
+            encoders.append(ByteBpe(shared.value[0], pattern, shared.value[1]))
+        encoder = encoders[0]
         ids = [np.array(encoder.encode(t.as_py() or ""), np.int32) for t in texts]
         offsets = pa.array([0, *accumulate(map(len, ids))], pa.int32())
         return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids) if ids else [], pa.int32()))
