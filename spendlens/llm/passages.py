@@ -4,7 +4,8 @@ A window is ``WINDOW`` consecutive words of one document.  Each window belongs
 to the bucket of its minimiser, the smallest hash of its word k-grams.
 Neighbouring windows mostly share their minimiser, so they travel together as
 one packed string of words.  Equal windows always meet in one bucket, where
-sorting the windows counts them exactly.
+sorting the windows counts them exactly.  Minimisers are counted first, and only
+strings whose minimiser occurs more than once travel at all.
 
 Packed strings arrive sorted: copies of one string are told apart by comparing
 neighbours and need no memory.  A bucket with more than ``MOST_HELD`` different
@@ -53,22 +54,20 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def packed_windows(words: list[bytes], window: int, gram: int) -> Iterator[tuple[int, bytes, bool, int]]:
-    """(minimiser, packed words, whether the minimiser occurs twice in them, first word) of each run of windows."""
+def window_runs(words: list[bytes], window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of consecutive windows with one minimiser: the minimiser, first window, end, and whether it stands in the run twice."""
     if len(words) < window:
-        return
+        return (np.empty(0, np.int64),) * 4
     hashes = gram_hashes(words, gram)
     lowest = sliding_minimum(hashes, window - gram + 1)
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     begins = np.concatenate([[0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1])
-    stops = np.append(begins[1:], len(lowest))
-    first = np.where(begins > 0, ends[begins - 1] + 1, 0)
+    ends = np.append(begins[1:], len(lowest))
     # Two equal windows of one run would need their minimiser at two places.
     places = np.concatenate([[0], np.cumsum(np.isin(hashes, lowest))])
-    crowded = places[stops + window - gram] - places[begins] > 1
-    for value, a, b, s, e, more in zip(lowest[begins].tolist(), begins.tolist(), stops.tolist(), first.tolist(), ends[stops + window - 2].tolist(), crowded.tolist()):
-        yield value, joined[s:e], more and int((hashes[a : b + window - gram] == value).sum()) > 1, a
+    twice = places[ends + window - gram] - places[begins] > 1
+    for i in np.flatnonzero(twice).tolist():
+        twice[i] = (hashes[begins[i] : ends[i] + window - gram] == lowest[begins[i]]).sum() > 1
+    return lowest[begins], begins, ends, twice
 
 
 def repeated_spans(strings: list[tuple[bytes, int]], window: int) -> list[list[tuple[int, int]]]:
@@ -149,12 +148,25 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, gram: int = GRAM, m
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
+    def mark(batch: pa.RecordBatch) -> list:
+        found, keys, n = [], [], []
+        for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
+            found.append(window_runs(byte_words(text), window, gram))
+            keys.append(key)
+            n.append(len(found[-1][0]))
+        if not found:
+            return [[]] * 4
+        buckets, starts, _, twice = map(np.concatenate, zip(*found))
+        return [pa.array(buckets, pa.int64()), pa.array(np.repeat(np.array(keys, np.int64), n)), pa.array(starts, pa.int32()), pa.array(twice + 1, pa.int32())]
+
     def pack(batch: pa.RecordBatch) -> list:
-        rows = [
-            (bucket, packed, twice, doc, text_hash, start)
-            for doc, text, text_hash in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "text_hash")))
-            for bucket, packed, twice, start in packed_windows(byte_words(text), window, gram)
-        ]
+        rows = []
+        for doc, text, text_hash, shared in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "text_hash", "shared"))):
+            words = byte_words(text)
+            runs = window_runs(words, window, gram)
+            chosen = np.isin(runs[1], shared)
+            for bucket, start, end, twice in zip(*(column[chosen].tolist() for column in runs)):
+                rows.append((bucket, b" ".join(words[start : end + window - 1]), bool(twice), doc, text_hash, start))
         return list(zip(*rows)) if rows else [[]] * 6
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +192,14 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, gram: int = GRAM, m
         yield found()
 
     source = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-    strings = map_batches(source, pack, PACKED).repartition("bucket").sortWithinPartitions("bucket", "packed")
+    source = source.withColumn("key", F.xxhash64("doc_id", "text_hash"))
+    # A repeated window has its minimiser in two places, so most runs need not travel as text.
+    runs = map_batches(source.select("key", "text"), mark, "bucket bigint, key bigint, start int, n int").checkpoint()
+    often = runs.groupBy("bucket").agg(F.sum("n").alias("n")).where("n > 1").select("bucket")
+    # Documents that happen to share a key also share these places, which only sends a few runs more.
+    shared = runs.join(often, "bucket", "left_semi").groupBy("key").agg(F.collect_list("start").alias("shared"))
+    texts = source.join(shared, "key").select("doc_id", "text", "text_hash", "shared")
+    strings = map_batches(texts, pack, PACKED).repartition("bucket").sortWithinPartitions("bucket", "packed")
     found = strings.mapInArrow(count, FOUND).checkpoint()
     # Buckets that were too large for one task: every window by itself.
     words = F.split(F.col("packed").cast("string"), " ")
