@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.tables import read_table
+from spendlens.llm.tables import read_table, unused_name
 
 SPAN = 13
 GRAM = 6
@@ -106,11 +106,13 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, span: int = SPAN, g
         found = texts.select("digest", F.explode(text_prints(normal_words(F.col("text")), length, size)).alias("print"))
         found = found.join(sized(prints), "print", "left_semi").select("digest", F.lit(length).alias("length"), F.lit(size).alias("size"), "print")
         hits = found if hits is None else hits.unionByName(found)
-    keyed = docs.withColumn("overlap_key", F.sha2("text", 256)).withColumn(
+    docs = docs.drop("overlap_words", "overlap_hits", "overlap_items")
+    key = unused_name(docs, "overlap_key")
+    keyed = docs.withColumn(key, F.sha2("text", 256)).withColumn(
         "overlap_words", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     )
     if hits is None:
-        return keyed.withColumns({"overlap_hits": F.lit(0).cast("bigint"), "overlap_items": F.array().cast("array<string>")}).drop("overlap_key")
+        return keyed.withColumns({"overlap_hits": F.lit(0).cast("bigint"), "overlap_items": F.array().cast("array<string>")}).drop(key)
     prints = hits.groupBy("digest", "length", "size").agg(F.collect_set("print").alias("prints"))
     # Texts with hits, each once; then all windows around the hits.
     suspects = texts.join(prints.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"])
@@ -137,12 +139,12 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, span: int = SPAN, g
     runs = F.array_sort(F.collect_set(F.struct("start", "end")))
     result = matched.groupBy("digest").agg(runs.alias("runs"), F.array_sort(F.collect_set("item_id")).alias("overlap_items"))
     covered = F.aggregate("runs", F.struct(F.lit(0).alias("upto"), F.lit(0).alias("n")), cover, lambda s: s["n"].cast("bigint"))
-    result = result.select(F.col("digest").alias("overlap_key"), covered.alias("overlap_hits"), "overlap_items")
+    result = result.select(F.col("digest").alias(key), covered.alias("overlap_hits"), "overlap_items")
     return (
-        keyed.join(result, "overlap_key", "left")
+        keyed.join(result, key, "left")
         .withColumn("overlap_hits", F.coalesce("overlap_hits", F.lit(0)))
         .withColumn("overlap_items", F.coalesce("overlap_items", F.array().cast("array<string>")))
-        .drop("overlap_key")
+        .drop(key)
     )
 
 

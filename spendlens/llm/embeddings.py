@@ -1,17 +1,19 @@
-"""Near-duplicate vectors, with learned binary codes for large labels.
+"""Near-duplicate vectors, found by learned binary codes and confirmed by cosine.
 
-All vectors of a label are compared by cosine up to ``WHOLE_ROWS`` of them, so
-no link is missed.  A larger label is split by binary codes first.  Iterative
-quantisation learns a rotation of the principal components under which the
+Iterative quantisation learns a rotation of the principal components under which the
 signs of the coordinates are balanced and lose little; the signs are the code.
-The codes are indexed in several hash tables, each over its own selection of
-bits, and vectors that share a table entry are compared by the cosine of the
-original vectors, so no link below the limit is ever reported.
-
-How many tables that takes depends on the data: vectors around a common mean
-differ in more bits at the same cosine.  So pairs exactly at the limit are made
-from a sample, and tables are added until all but a thousandth of these pairs
-share one; where many tables do not suffice, the keys get shorter.
+The codes are indexed in hash tables, each over its own selection of bits.
+Vectors that share a table entry and whose codes differ in few bits are compared
+by the cosine of the original vectors, so no link below the limit is ever
+reported.
+
+How many bits may differ, and how many tables that takes, depends on the data:
+vectors around a common mean differ in more bits at the same cosine.  So pairs
+exactly at the limit are made from a sample.  The most bits in which any of them
+differ are allowed, and tables are added until all but a thousandth of these
+pairs share one; where many tables do not suffice, the keys get shorter.  Keys
+are as long as the size of a label asks for: one entry holds all codes of a
+label of up to ``ENTRY_ROWS`` vectors.
 
 A pair counts only in the first table it shares.  Table entries with many
 vectors are split into blocks, and every pair of blocks is a group of its own.
@@ -35,7 +37,9 @@ from spendlens.session import ensure_checkpoint_dir
 
 SAMPLE_VECTORS = 10_000
 CODE_BITS = 64
-WHOLE_ROWS = 16_384
+ENTRY_ROWS = 16_384
+# Pairs whose original vectors are compared at once.
+PAIRS_AT_ONCE = 100_000
 MOST_TABLES = 32
 MOST_MISSED = 0.001
 BLOCK_ROWS = 2_048
@@ -84,6 +88,8 @@ def differences_at(least: float, vectors: np.ndarray, mean: np.ndarray, projecti
 def table_masks(bits: int, key_bits: int, differences: list[np.ndarray], seed: int = 7) -> np.ndarray:
     """The code bits that each table looks at, ``key_bits`` or fewer, so that pairs with these ``differences`` share a table."""
     rng = np.random.default_rng(seed)
+    if not key_bits:
+        return np.zeros(1, np.uint64)
     for n in range(min(key_bits, bits), 0, -1):
         masks, apart = [], [np.ones(len(d), bool) for d in differences]
         while len(masks) < MOST_TABLES:
@@ -94,7 +100,7 @@ def table_masks(bits: int, key_bits: int, differences: list[np.ndarray], seed: i
     return np.zeros(1, np.uint64)
 
 
-def block_links(vectors: np.ndarray, codes: np.ndarray, copies: np.ndarray, side: np.ndarray, earlier: np.ndarray, least: float):
+def block_links(vectors: np.ndarray, codes: np.ndarray, copies: np.ndarray, side: np.ndarray, earlier: np.ndarray, least: float, most_bits: int):
     """Links within a group: for each vector the copies it is linked to, and the linked pairs.
 
     ``side`` splits the group in two blocks, of which only pairs across count;
@@ -103,11 +109,14 @@ def block_links(vectors: np.ndarray, codes: np.ndarray, copies: np.ndarray, side
     unit = unit_rows(vectors)
     first = side == side.min()
     if first.all():
-        a, b = np.nonzero(np.triu(unit @ unit.T >= least, 1))
+        a, b = np.nonzero(np.triu(np.bitwise_count(codes[:, None] ^ codes[None, :]) <= most_bits, 1))
     else:
         left, right = np.flatnonzero(first), np.flatnonzero(~first)
-        a, b = np.nonzero(unit[left] @ unit[right].T >= least)
+        a, b = np.nonzero(np.bitwise_count(codes[left, None] ^ codes[None, right]) <= most_bits)
         a, b = left[a], right[b]
+    parts = [slice(i, i + PAIRS_AT_ONCE) for i in range(0, len(a), PAIRS_AT_ONCE)]
+    close = np.concatenate([np.zeros(0, bool), *(np.einsum("ij,ij->i", unit[a[p]], unit[b[p]]) >= least for p in parts)])
+    a, b = a[close], b[close]
     if len(earlier) and len(a):
         new = ((codes[a] ^ codes[b])[:, None] & earlier[None, :] != 0).all(axis=1)
         a, b = a[new], b[new]
@@ -115,7 +124,7 @@ def block_links(vectors: np.ndarray, codes: np.ndarray, copies: np.ndarray, side
     return counts.astype(np.int64), a, b
 
 
-def linked_vectors(vectors: DataFrame, least: float = 0.93, sample_vectors: int = SAMPLE_VECTORS, whole_rows: int = WHOLE_ROWS) -> DataFrame:
+def linked_vectors(vectors: DataFrame, least: float = 0.93, sample_vectors: int = SAMPLE_VECTORS, entry_rows: int = ENTRY_ROWS) -> DataFrame:
     """Links and components of ``vectors`` (``vec_id``, ``embedding``, ``label``) with a cosine of ``least`` or more.
 
     Only vectors of equal length with equal, non-null labels are compared.
@@ -123,10 +132,10 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, sample_vectors: int
     and ``component_id`` (smallest vec_id reachable).  Vectors that are null, zero,
     or that hold null or non-finite components link with nothing.
 
-    Labels with up to ``whole_rows`` different vectors are compared whole.  For
-    larger ones a rotation is learned for each length, from up to
-    ``sample_vectors`` vectors, and all are indexed; about a thousandth of the
-    links at the limit may be missed.
+    A rotation is learned for each length, from up to ``sample_vectors``
+    vectors, and all are indexed.  About a thousandth of the links at the limit
+    may be missed in labels with more than ``entry_rows`` different vectors,
+    hardly any in others.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -141,20 +150,21 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, sample_vectors: int
         .withColumn("length", F.size("embedding"))
         .checkpoint()
     )
-    # Keys split a large label into entries of an eighth to a quarter of whole_rows.
-    large = distinct.groupBy("length", "label").agg(F.count("*").alias("n")).where(F.col("n") > whole_rows)
-    large = large.select("length", "label", (F.ceil(F.log2(F.col("n") / whole_rows)) + 2).cast("int").alias("key_bits")).checkpoint()
+    # Keys split a large label into entries of an eighth to a quarter of entry_rows.
+    large = distinct.groupBy("length", "label").agg(F.count("*").alias("n")).where(F.col("n") > entry_rows)
+    large = large.select("length", "label", (F.ceil(F.log2(F.col("n") / entry_rows)) + 2).cast("int").alias("key_bits")).checkpoint()
+    sized = distinct.drop("first_id").join(F.broadcast(large), ["length", "label"], "left").fillna(0, ["key_bits"])
     levels: dict[int, set[int]] = {}
-    for r in large.select("length", "key_bits").distinct().collect():
+    for r in sized.select("length", "key_bits").distinct().collect():
         levels.setdefault(r.length, set()).add(r.key_bits)
-    sized = distinct.drop("first_id").join(F.broadcast(large), ["length", "label"], "left")
     indexes = {}
     for length, key_bits in levels.items():
-        some = sized.where((F.col("length") == length) & F.col("key_bits").isNotNull()).orderBy(F.xxhash64("node"), "node").limit(sample_vectors)
+        some = sized.where(F.col("length") == length).orderBy(F.xxhash64("node"), "node").limit(sample_vectors)
         sample = np.array([r.embedding for r in some.orderBy("label", "node").select("embedding").collect()])
         mean, projection = learn_rotation(sample)
         differences = differences_at(least, sample, mean, projection)
-        indexes[length] = mean, projection, {n: table_masks(projection.shape[1], n, differences) for n in key_bits}
+        most_bits = max((int(np.bitwise_count(d).max()) for d in differences if len(d)), default=projection.shape[1])
+        indexes[length] = mean, projection, {n: table_masks(projection.shape[1], n, differences) for n in key_bits}, most_bits
 
     def encode(batch: pa.RecordBatch) -> list:
         lengths, key_bits = (batch.column(c).to_numpy() for c in ("length", "key_bits"))
@@ -162,20 +172,16 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, sample_vectors: int
         codes, entries = np.zeros(len(vectors), np.uint64), [[]] * len(vectors)
         for length, n in {*zip(lengths.tolist(), key_bits.tolist())}:
             at = np.flatnonzero((lengths == length) & (key_bits == n))
-            mean, projection, masks = indexes[length]
+            mean, projection, masks, _ = indexes[length]
             codes[at] = sign_codes(np.array([vectors[i] for i in at]), mean, projection)
             for i, own in zip(at, (codes[at, None] & masks[n]).view(np.int64).tolist()):
                 entries[i] = own
         return [*(batch.column(c) for c in columns), pa.array(codes.view(np.int64)), entries]
 
     columns = ["length", "label", "node", "copies", "embedding", "key_bits"]
-    coded = sized.where("key_bits is null").select(
-        *columns[:-1], F.lit(0).alias("key_bits"), F.lit(0).cast("bigint").alias("code"), F.array(F.lit(0).cast("bigint")).alias("entries")
-    )
-    if indexes:
-        label = dict(distinct.dtypes)["label"]
-        schema = f"length int, label {label}, node bigint, copies bigint, embedding array<double>, key_bits int, code bigint, entries array<bigint>"
-        coded = coded.unionByName(map_batches(sized.where("key_bits is not null").select(columns), encode, schema))
+    label = dict(distinct.dtypes)["label"]
+    schema = f"length int, label {label}, node bigint, copies bigint, embedding array<double>, key_bits int, code bigint, entries array<bigint>"
+    coded = map_batches(sized.select(columns), encode, schema)
     indexed = coded.select("*", F.posexplode("entries").alias("tab", "entry")).drop("entries")
     sizes = indexed.groupBy("length", "label", "tab", "entry").agg(F.count("*").alias("n")).where("n > 1")
     indexed = indexed.join(sizes, ["length", "label", "tab", "entry"]).withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
@@ -191,7 +197,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, sample_vectors: int
             matrix = np.asarray(table.column("embedding").combine_chunks().flatten()).reshape(len(node), -1)
             length, key_bits, tab = (table.column(c)[0].as_py() for c in ("length", "key_bits", "tab"))
             earlier = indexes[length][2][key_bits][:tab] if tab else np.zeros(0, np.uint64)
-            counts, a, b = block_links(matrix, code.view(np.uint64), copies, block, earlier, least)
+            counts, a, b = block_links(matrix, code.view(np.uint64), copies, block, earlier, least, indexes[length][3])
             a, b = spanning_stars(node[a], node[b])
             has = counts > 0
             return [np.concatenate([node[has], a]), np.concatenate([node[has], b]), np.concatenate([counts[has], np.zeros(len(a), np.int64)])]

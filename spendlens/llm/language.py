@@ -13,7 +13,6 @@ in all segmentations of the word.
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -23,6 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ from spendlens.llm.tables import read_table
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
-LETTERS = r"[^\W\d_]+"
+LETTERS = r"\p{L}+"
 SMOOTHING = 0.1
 UNKNOWN = 1e-9
 # Longer runs of letters are cut, so that a "word" of a whole text costs linear time.
@@ -47,12 +47,12 @@ def read_vocabulary(path: str | None = None) -> list[str]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if re.fullmatch(f"{WORD_START}?{LETTERS}", p) or p == WORD_START)
+    return sorted(p for p in pieces if regex.fullmatch(f"{WORD_START}?{LETTERS}", p) or p == WORD_START)
 
 
 def word_counts(text: str | None) -> Counter:
     """Lower-case words of a text."""
-    return Counter(re.findall(LETTERS, text.lower())) if text else Counter()
+    return Counter(regex.findall(LETTERS, text.lower())) if text else Counter()
 
 
 def parts(word: str) -> list[str]:

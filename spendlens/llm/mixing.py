@@ -2,9 +2,8 @@
 
 A document may belong to several sources.  Documents are summed up by
 membership pattern (the set of their sources), so the flow problem has one node
-per pattern and per source, whatever the number of documents.  A source that
-shares no document with another one needs no graph: it gives what its quota asks
-for.  Words flow from
+per pattern and per source, whatever the number of documents.  Sources that no
+chain of shared documents connects are problems of their own.  Words flow from
 patterns to the quotas of their sources; the second and third use of the same
 words cost more and more, so nothing is repeated while unused words are left.
 
@@ -23,13 +22,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.llm.tables import read_table
+from spendlens.llm.tables import read_table, unused_name
 from spendlens.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
-MAX_PATTERNS = 5000
 BINS = 4096
 
 
@@ -56,16 +54,35 @@ def weighted_targets(sizes: dict[str | None, int], weights: tuple = SOURCE_WEIGH
     return targets
 
 
+def connected_patterns(patterns: dict[tuple, int]) -> list[dict[tuple, int]]:
+    """The patterns in groups that share no source with each other."""
+    group_of: dict[str | None, dict[tuple, int]] = {}
+    for name, words in patterns.items():
+        joined = {name: words}
+        for group in {id(group_of[s]): group_of[s] for s in name if s in group_of}.values():
+            # The smaller group moves, so that many patterns are joined quickly.
+            small, joined = sorted((joined, group), key=len)
+            joined |= small
+            group_of |= {s: joined for member in small for s in member}
+        group_of |= dict.fromkeys(name, joined)
+    return list({id(group): group for group in group_of.values()}.values())
+
+
 def route_words(patterns: dict[tuple, int], quotas: dict[str | None, int], max_copies: int = MAX_COPIES) -> dict[tuple, int]:
     """Words that each pattern gives, at the least total cost of repetition.
 
     The n-th use of a pattern's words costs n squared for each word, so repeats spread evenly.
     """
-    joint = {s for name in patterns if len(name) > 1 for s in name}
-    direct = {name: min(quotas[name[0]], max_copies * words) for name, words in patterns.items() if len(name) == 1 and name[0] not in joint}
-    names = [name for name in patterns if name not in direct]
-    quotas = {s: quota for s, quota in quotas.items() if s in joint}
-    sources = {s: len(names) + 1 + i for i, s in enumerate(quotas)}
+    flow: dict[tuple, int] = {}
+    for group in connected_patterns(patterns):
+        flow |= cheapest_flow(group, quotas, max_copies)
+    return flow
+
+
+def cheapest_flow(patterns: dict[tuple, int], quotas: dict[str | None, int], max_copies: int) -> dict[tuple, int]:
+    """The min-cost flow from patterns to the quotas of their sources, by successive cheapest paths."""
+    names = list(patterns)
+    sources = {s: len(names) + 1 + i for i, s in enumerate(dict.fromkeys(s for name in names for s in name))}
     end = len(names) + len(sources) + 1
     arcs: list[list] = []  # target, capacity, cost; the reverse arc is at index ^ 1
     leaving: list[list[int]] = [[] for _ in range(end + 1)]
@@ -103,7 +120,7 @@ def route_words(patterns: dict[tuple, int], quotas: dict[str | None, int], max_c
         for k in path:
             arcs[k][1] -= words
             arcs[k ^ 1][1] += words
-    return direct | {name: sum(arcs[k ^ 1][1] for k in leaving[i] if arcs[k][0] > len(names)) for i, name in enumerate(names, 1)}
+    return {name: sum(arcs[k ^ 1][1] for k in leaving[i] if arcs[k][0] > len(names)) for i, name in enumerate(names, 1)}
 
 
 def word_count(text: Column) -> Column:
@@ -123,33 +140,29 @@ def mix_sources(
 
     ``sources`` is an array of source names (null is a source of its own) and
     ``size`` a word count.  ``targets`` turns the size of each source into its
-    target.  ``docs`` needs ``doc_id``; all columns stay, and clash with none of
-    the added ones: ``mix_size``, ``mix_taken`` (words taken, repeats counted,
+    target.  ``docs`` needs ``doc_id``; all other columns stay.  Added are
+    ``mix_size``, ``mix_taken`` (words taken, repeats counted,
     at most ``max_copies`` times the size), ``mix_pattern`` (the document's
     sources as JSON).  Rows of an empty table give an empty result; rows without
     words take nothing.  Equal rows are treated alike, so reruns agree.
 
-    The number of sources is not limited, though one row for each is held in
-    memory.  More than ``MAX_PATTERNS`` different combinations of two or more
-    sources raise a ValueError.
+    One row for each source and combination of sources is held in memory.
+    Columns that have the name of an added one are replaced.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    order, plan_name = unused_name(docs, "mix_order"), unused_name(docs, "mix_plan")
     rows = docs.withColumns(
         {
             "mix_pattern": F.to_json(F.array_sort(F.array_distinct(sources))),
             "mix_size": size,
-            "mix_order": F.xxhash64(F.lit(seed), F.col("doc_id")),
+            order: F.xxhash64(F.lit(seed), F.col("doc_id")),
         }
-    )
-    bare = rows.select("doc_id", "mix_pattern", "mix_size", "mix_order").checkpoint()
+    ).drop("mix_taken")
+    bare = rows.select("doc_id", "mix_pattern", "mix_size", F.col(order).alias("mix_order")).checkpoint()
     binned = bare.withColumn("bin", F.pmod(F.shiftright("mix_order", 20), F.lit(BINS)))
     sums = bare.groupBy("mix_pattern").agg(F.sum("mix_size").alias("words")).checkpoint()
-    several = F.json_array_length("mix_pattern") > 1
-    found = sums.where(several).limit(MAX_PATTERNS + 1).collect()
-    if len(found) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} combinations of two or more sources")
-    found += sums.where(~several).collect()
+    found = sums.collect()
     patterns = {tuple(json.loads(r.mix_pattern)): r.words for r in found}
     sizes: dict[str | None, int] = {}
     for name, words in patterns.items():
@@ -185,15 +198,16 @@ def mix_sources(
             F.floor((F.col("missing") - F.col("upto") + F.col("words")) / F.col("alike")).alias("part"),
         )
     )
-    plan = rounds.join(last, "mix_pattern", "left").select("mix_pattern", "rounds", "end", "part").checkpoint()
+    plan = rounds.join(last, "mix_pattern", "left").select("mix_pattern", F.struct("rounds", "end", "part").alias(plan_name)).checkpoint()
     place = F.struct(
-        F.pmod(F.shiftright("mix_order", 20), F.lit(BINS)).alias("bin"), "mix_order", F.coalesce("doc_id", F.lit(-1)).alias("id"), "mix_size"
+        F.pmod(F.shiftright(order, 20), F.lit(BINS)).alias("bin"), F.col(order).alias("mix_order"), F.coalesce("doc_id", F.lit(-1)).alias("id"), "mix_size"
     )
-    extra = F.when(F.col("end").isNull(), 0).when(place < F.col("end"), F.col("mix_size")).when(place == F.col("end"), F.col("part")).otherwise(0)
+    end = F.col(plan_name)["end"]
+    extra = F.when(end.isNull(), 0).when(place < end, F.col("mix_size")).when(place == end, F.col(plan_name)["part"]).otherwise(0)
     return (
         rows.join(F.broadcast(plan), "mix_pattern", "left")
-        .withColumn("mix_taken", (F.col("mix_size") * F.col("rounds") + extra).cast("bigint"))
-        .drop("rounds", "end", "part", "mix_order")
+        .withColumn("mix_taken", (F.col("mix_size") * F.col(plan_name)["rounds"] + extra).cast("bigint"))
+        .drop(order, plan_name)
     )
 
 
@@ -204,12 +218,14 @@ def weighted_mix(docs: DataFrame, size: Column) -> DataFrame:
     ``mix_target`` (of the row's source) and ``mix_taken``, all in words.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    docs = docs.drop("mix_source_size", "mix_target")
+    name = unused_name(docs, "mix_source")
     totals = {r.source: r.words for r in docs.groupBy("source").agg(F.sum(size).alias("words")).collect()}
     targets = weighted_targets(totals)
-    schema = "mix_source string, mix_source_size bigint, mix_target double"
+    schema = f"{name} string, mix_source_size bigint, mix_target double"
     sources = docs.sparkSession.createDataFrame([(s, totals[s], targets[s]) for s in totals], schema)
     mixed = mix_sources(docs, F.array("source"), size, lambda _: targets).drop("mix_pattern")
-    return mixed.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("mix_source")), "left").drop("mix_source")
+    return mixed.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col(name)), "left").drop(name)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.tables import read_table
+from spendlens.llm.tables import read_table, unused_name
 from spendlens.session import path_exists, shared_folder
 
 
@@ -124,12 +124,14 @@ def scan_secrets(docs: DataFrame, ledger: SecretLedger) -> DataFrame:
     secrets has an empty array.
     """
     ledger.scan(docs)
-    rows = docs.withColumn("secret_blob", F.sha2(F.coalesce("text", F.lit("")), 256))
-    found = ledger.findings().select(F.col("blob").alias("secret_blob"), F.col("spans").alias("secret_spans"))
+    docs = docs.drop("secret_spans")
+    key = unused_name(docs, "secret_blob")
+    rows = docs.withColumn(key, F.sha2(F.coalesce("text", F.lit("")), 256))
+    found = ledger.findings().select(F.col("blob").alias(key), F.col("spans").alias("secret_spans"))
     return (
-        rows.join(found, "secret_blob", "left")
+        rows.join(found, key, "left")
         .withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(f"array<{SPAN}>")))
-        .drop("secret_blob")
+        .drop(key)
     )
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.batches import byte_words, map_batches
 from spendlens.llm.components import connected_components, spanning_stars
-from spendlens.llm.tables import read_table
+from spendlens.llm.tables import read_table, unused_name
 from spendlens.session import ensure_checkpoint_dir
 
 HASH_SEED = 42
@@ -152,9 +152,10 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: i
     def key(doc_id: Column, text_hash: Column) -> Column:
         return F.concat_ws(":", doc_id.cast("bigint").cast("string"), text_hash.cast("string"))
 
-    kept = first.select(key(F.col("first.doc_id"), F.col("first.text_hash")).alias("row_key"))
-    rows = docs.withColumn("row_key", key(F.col("doc_id"), F.xxhash64(F.col("text").cast("string"))))
-    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    name = unused_name(docs, "row_key")
+    kept = first.select(key(F.col("first.doc_id"), F.col("first.text_hash")).alias(name))
+    rows = docs.withColumn(name, key(F.col("doc_id"), F.xxhash64(F.col("text").cast("string"))))
+    return rows.join(kept, name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

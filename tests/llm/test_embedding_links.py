@@ -29,8 +29,8 @@ def test_planted_pairs_are_linked(spark, shared):
     rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id int, embedding array<double>, label int")
     found = {r.vec_id: r.n_links for r in linked_vectors(rows, 0.93).collect()}
     assert [found[i] for i in range(len(vectors))] == close.sum(axis=1).tolist()
-    # As in a label too large to be compared whole.
-    found = {r.vec_id: r.n_links for r in linked_vectors(rows, 0.93, whole_rows=200).collect()}
+    # As in a label whose codes take more than one entry.
+    found = {r.vec_id: r.n_links for r in linked_vectors(rows, 0.93, entry_rows=200).collect()}
     assert all(found[i] <= n for i, n in enumerate(close.sum(axis=1)))
     assert sum(found.values()) >= 0.995 * close.sum()
 
@@ -38,7 +38,7 @@ def test_planted_pairs_are_linked(spark, shared):
 def test_vectors_of_every_length_are_linked(spark):
     long, short = planted(0.0, 300, 20), planted(0.0, 100, 20, length=32)
     rows = [(i, v.tolist(), 1) for i, v in enumerate([*long, *short, short[50]])]
-    found = linked_vectors(spark.createDataFrame(rows, "vec_id int, embedding array<double>, label int"), 0.93, whole_rows=110)
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id int, embedding array<double>, label int"), 0.93, entry_rows=110)
     links = {r.vec_id: (r.n_links, r.component_id) for r in found.collect()}
     first = len(long)
     assert len(links) == len(rows)

@@ -23,6 +23,12 @@ from spendlens.llm.pages import main_text, page_blocks, page_texts
         ("<p>a</p><script>never closed <p>b</p>", "a"),
         ("<p hidden>no</p><p title='class=\"ad\"'>yes</p>", "yes"),
         ("a <b", "a"),
+        ('<div class="site-content has-sidebar"><article><h1>T</h1><p>text</p></article><div class="sidebar">Ads and <a>links</a></div></div>', "T\ntext"),
+        ('<div class="page menu-closed"><article><p>text</p></article></div>', "text"),
+        ('<article class="post related-news"><p>text</p></article><div class="related"><article><p>more</p></article></div>', "text"),
+        ("<form><div><h1>T</h1><p>text</p></div></form>", "T\ntext"),
+        ('<div class="content social-on"><p>A text without an article element.</p></div><form>Search here</form>', "A text without an article element."),
+        ('<div class="has-comments"><h1>T</h1><p>text</p><div id="comments"><p>a much longer reply to the text</p></div></div>', "T\ntext"),
     ],
 )
 def test_blocks_of_one_page(html, text):
@@ -30,7 +36,7 @@ def test_blocks_of_one_page(html, text):
 
 
 def test_hostile_markup_takes_linear_time():
-    for piece in ("<a", "<div>", '<a "', "<b>", "<b>x</i>", "<script>", "<!--", "<ul><li>"):
+    for piece in ("<a", "<div>", '<a "', "<b>", "<b>x</i>", "<script>", "<!--", "<ul><li>", "<div class=ad>x"):
         page_blocks(piece * 20_000)
 
 
