@@ -20,7 +20,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.batches import byte_words, map_batches
@@ -192,12 +192,12 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, gram: int = GRAM, m
         yield found()
 
     source = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-    source = source.withColumn("key", F.xxhash64("doc_id", "text_hash"))
-    # A repeated window has its minimiser in two places, so most runs need not travel as text.
-    runs = map_batches(source.select("key", "text"), mark, "bucket bigint, key bigint, start int, n int").checkpoint()
-    often = runs.groupBy("bucket").agg(F.sum("n").alias("n")).where("n > 1").select("bucket")
-    # Documents that happen to share a key also share these places, which only sends a few runs more.
-    shared = runs.join(often, "bucket", "left_semi").groupBy("key").agg(F.collect_list("start").alias("shared"))
+    source = source.withColumn("key", F.coalesce("doc_id", "text_hash"))
+    # A repeated window has its minimiser in two places, so most runs need not travel as text.  A run is a few numbers here.
+    runs = map_batches(source.select("key", "text"), mark, "bucket bigint, key bigint, start int, n int")
+    often = runs.withColumn("all", F.sum("n").over(Window.partitionBy("bucket"))).where("all > 1")
+    # Texts with the same key also share these places, which only sends a few runs more.
+    shared = often.groupBy("key").agg(F.collect_list("start").alias("shared"))
     texts = source.join(shared, "key").select("doc_id", "text", "text_hash", "shared")
     strings = map_batches(texts, pack, PACKED).repartition("bucket").sortWithinPartitions("bucket", "packed")
     found = strings.mapInArrow(count, FOUND).checkpoint()
