@@ -13,7 +13,7 @@ import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from spendlens.plans.log_jobs import COUNTRY_SOURCE_INSTL, LOG_RUN, build_rollup
 from spendlens.plans.stored_jobs import CPI_STORED_RUN, SEGMENT_KEY, STORED_BATCHES, STORED_RUN, stored_analysis, stored_rollup
 from spendlens.session import content_version, ensure_checkpoint_dir, shared_folder
 from spendlens.sources import export
+from spendlens.sources.daily_store import DailyRollupStore, changes_since
 from spendlens.sources.logs import SCHEMAS, LogTables
 from spendlens.sources.rollup_store import RollupStore
 from spendlens.sources.stored_rollup import read_stored_rollup, reload_batches
@@ -181,6 +182,29 @@ def rollup_store_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def refresh_daily_rollup(store: DailyRollupStore, tables: LogTables, start_date: date, end_date: date, log_end: str) -> int:
+    """Bring a store of daily rollups up to date with the logs up to hour key ``log_end``; returns the refresh's number."""
+    build = lambda spec, batches, hour: build_rollup(tables.until(hour), spec, batches=batches, keep_batch=True)
+    return store.refresh(build, start_date, end_date, log_end)
+
+
+# The last day whose logs had arrived when the stored daily rollup was first built.
+FIRST_LOG_DAY = date(2026, 3, 12)
+
+
+def rollup_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily source rollup built while conversions were still arriving, then refreshed from the full logs.
+
+    Only days whose conversion window was still open are computed again.
+    Returns the refreshed rows with each day's state and the goal events first counted.
+    """
+    tables, spec = LogTables.from_folder(spark, data_dir), LOG_RUN
+    store = DailyRollupStore(spark, new_run_folder(spark, "rollup_late_refresh"), spec)
+    first = refresh_daily_rollup(store, tables, spec.start_date, FIRST_LOG_DAY, f"{FIRST_LOG_DAY.isoformat()}-23")
+    refresh_daily_rollup(store, tables, spec.start_date, spec.end_date, f"{spec.last_event_day.isoformat()}-23")
+    return changes_since(store, first)
+
+
 def result_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the combined rollup and the eight result tables of the stored run as CSV,
     then report for each whether it reads back without loss."""

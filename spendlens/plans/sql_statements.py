@@ -537,6 +537,15 @@ _ALL = ["source_id", "zip", "device_type", "network_type", "region_code", "wait"
 ROLLUP_CPA_ALL_DIMENSIONS_SQL = _rollup_sql(["country_code", *_ALL], [c for c in _ALL if c != "skippable"], "CPA")
 ROLLUP_CPA_SHARD_SQL = _rollup_sql(["source_id"], ["source_id"], "CPA", "AND i.campaign_id % 2 = 1")
 ROLLUP_CPA_DAILY_BATCHES_SQL = _rollup_sql(["source_id"], ["source_id"], "CPA", batch_days=1)
+_ARRIVED_EARLY = "FROM (SELECT * FROM {} WHERE dt <= '2026-03-12-23')"
+_FIRST_DAILY_ROLLUP = ROLLUP_CPA_DAILY_BATCHES_SQL.replace("FROM impressions", _ARRIVED_EARLY.format("impressions")).replace(
+    "FROM app_events", _ARRIVED_EARLY.format("app_events")
+)
+ROLLUP_LATE_REFRESH_SQL = f"""SELECT l.*,
+  CASE WHEN l.day <= '2026-03-05' THEN 'kept' WHEN l.day <= '2026-03-12' THEN 'recomputed' ELSE 'added' END AS state,
+  f.goal_events AS first_goal_events
+FROM ({ROLLUP_CPA_DAILY_BATCHES_SQL}) l LEFT JOIN ({_FIRST_DAILY_ROLLUP}) f
+  ON l.day = f.day AND l.source_id = f.source_id AND l.campaign_id = f.campaign_id AND l.app_id IS NOT DISTINCT FROM f.app_id"""
 ROLLUP_BATCH_ORDER_SQL = f"""WITH r AS ({ROLLUP_CPA_SOURCE_SQL})
 SELECT CAST(floor(date_diff('day', DATE '2026-03-02', CAST(day AS DATE)) / 7) AS INTEGER) AS batch_number,
   row_number() OVER (PARTITION BY floor(date_diff('day', DATE '2026-03-02', CAST(day AS DATE)) / 7)
@@ -838,6 +847,7 @@ JOB_SQL: dict[str, str] = {
     "experiment_run_cpi_source": EXPERIMENT_RUN_CPI_SOURCE_SQL,
     "stream_rollup_cpi_source": ROLLUP_CPI_SOURCE_SQL,
     "rollup_store_resume": ROLLUP_STORE_RESUME_SQL,
+    "rollup_late_refresh": ROLLUP_LATE_REFRESH_SQL,
     "run_provenance": RUN_PROVENANCE_SQL,
     "attribution_buffer_sweep": ATTRIBUTION_BUFFER_SWEEP_SQL,
     "dimension_comparison": DIMENSION_COMPARISON_SQL,

@@ -6,9 +6,10 @@ Parquet column pruning and predicate pushdown reach the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
@@ -105,3 +106,8 @@ class LogTables:
     def from_names(cls, spark: SparkSession, names: dict[str, str]) -> "LogTables":
         """Read warehouse tables by name, one for each of campaigns, impressions, app_events and installs."""
         return cls(**{table: spark.table(names[table]) for table in SCHEMAS})
+
+    def until(self, hour: str) -> "LogTables":
+        """The same tables as they were when logs had arrived up to an hour key."""
+        arrived = {name: getattr(self, name).where(F.col("dt") <= hour) for name in SCHEMAS if name != "campaigns"}
+        return replace(self, **arrived)
