@@ -5,7 +5,8 @@ pair, the pair with the lowest rank first and from left to right among equal
 ones.  The pairs wait in a queue made for parts of any length: a bucket for
 each rank holds places in the linked list of tokens, a two-level bitmap tells
 the lowest rank with a waiting place by its first set bit, and places whose pair
-has changed since are passed over.  Short parts are remembered with their ids.
+has changed since are passed over.  The parts of a text that have not been met
+before wait in one queue, side by side; short ones are remembered with their ids.
 
 Null texts count as empty and have no tokens.  Strings that other tokenizers
 treat as special are ordinary text.
@@ -16,7 +17,7 @@ from __future__ import annotations
 import base64
 import os
 from heapq import heappop, heappush
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Parts that a worker process remembers, about 250 bytes each.
 CACHED_PARTS = 1_200_000
 CACHED_LENGTH = 64
+# Parts share a queue up to this many bytes, about 200 bytes of memory each; a longer part has one of its own.
+QUEUE_BYTES = 1 << 16
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -46,81 +49,97 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, known: dict[str, tuple[int, ...]] | None = None):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
-        # The lower bitmap has 256 bits in a word and no bit set between two parts.
+        # The lower bitmap has 256 bits in a word and no bit set between two calls.
         self.low = [0] * ((max(ranks.values(), default=0) >> 8) + 1)
-        self.pairs = [[ranks.get(bytes((a, b))) for b in range(256)] for a in range(256)]
+        self.single = np.array([ranks[bytes((a,))] for a in range(256)])
+        self.pairs = np.array([[ranks.get(bytes((a, b)), -1) for b in range(256)] for a in range(256)])
         self.known = {} if known is None else known
 
-    def merge(self, data: bytes) -> list[int]:
-        """Token ids of one part of a text."""
-        ranks, size = self.ranks, len(data)
-        if data in ranks:
-            return [ranks[data]]
-        # The token at a place reaches to ``end``, where the next one begins; ``waits`` is the rank of merging both.
-        end, before = list(range(1, size + 1)), list(range(-1, size))
-        waits = [row[b] for row, b in zip(map(self.pairs.__getitem__, data), data[1:])]
-        waits.append(None)
+    def merge(self, parts: list[bytes]) -> list[tuple[int, ...]]:
+        """Token ids of every part; none may be empty."""
+        ranks, low, high = self.ranks, self.low, 0
+        data = b"".join(parts)
+        size, cuts = len(data), [0, *accumulate(map(len, parts))]
+        codes = np.frombuffer(data, np.uint8)
+        # The token at a place reaches to ``end``, where the next one begins.  A merged token's id is the rank
+        # of its merge; a place that has joined the one before it has the id -1.
+        ids, end, before = self.single[codes].tolist(), list(range(1, size + 1)), list(range(-1, size))
+        heads = bytearray(size + 1)
+        for cut in cuts:
+            heads[cut] = 1
+        # The rank of merging the token at a place with the next one of its part, -1 for none.
+        first_waits = np.append(self.pairs[codes[:-1], codes[1:]], -1)
+        first_waits[np.array(cuts[1:]) - 1] = -1
+        waits = first_waits.tolist()
         # Places by rank; a set bit of ``low`` is a rank with places, one of ``high`` a word of ``low`` with bits.
-        buckets: dict[int, list[int]] = {}
-        low, high = self.low, 0
-        for place, rank in enumerate(waits):
-            if rank is None:
-                continue
-            if rank in buckets:
-                buckets[rank].append(place)
-            else:
-                buckets[rank] = [place]
-                low[rank >> 8] |= 1 << (rank & 255)
-                high |= 1 << (rank >> 8)
+        places = np.argsort(first_waits, kind="stable")
+        found, starts = np.unique(first_waits[places], return_index=True)
+        places, starts = places.tolist(), [*starts.tolist(), size]
+        buckets = {rank: places[a:b] for rank, a, b in zip(found.tolist(), starts, starts[1:]) if rank >= 0}
+        for rank in buckets:
+            low[rank >> 8] |= 1 << (rank & 255)
+            high |= 1 << (rank >> 8)
         while high:
-            first = high & -high
-            word = first.bit_length() - 1
-            bit = low[word] & -low[word]
-            rank = (word << 8) + bit.bit_length() - 1
-            bucket = buckets[rank]
-            place = heappop(bucket)
+            word = (high & -high).bit_length() - 1
+            rank = (word << 8) + (low[word] & -low[word]).bit_length() - 1
+            bucket, lowest = buckets[rank], rank
+            while bucket and lowest >= rank:
+                place = heappop(bucket)
+                if waits[place] != rank:
+                    continue
+                gone = end[place]
+                stop = end[place] = end[gone]
+                before[stop] = place
+                ids[place] = rank
+                ids[gone] = waits[gone] = waits[place] = -1
+                # The new token may merge with the one after it and with the one before it.
+                for at, to in ((place, 0 if heads[stop] else end[stop]), (before[place], 0 if heads[place] else stop)):
+                    new = ranks.get(data[at:to]) if to else None
+                    if new is None:
+                        if to:
+                            waits[at] = -1
+                        continue
+                    waits[at] = new
+                    if new in buckets:
+                        heappush(buckets[new], at)
+                    else:
+                        buckets[new] = [at]
+                        low[new >> 8] |= 1 << (new & 255)
+                        high |= 1 << (new >> 8)
+                    if new < lowest:
+                        lowest = new
             if not bucket:
                 del buckets[rank]
-                low[word] ^= bit
+                low[word] ^= 1 << (rank & 255)
                 if not low[word]:
-                    high ^= first
-            if waits[place] != rank:
+                    high ^= 1 << word
+        return [tuple([i for i in ids[a:b] if i >= 0]) for a, b in zip(cuts, cuts[1:])]
+
+    def learn(self, parts: list[str]) -> None:
+        """Add the ids of parts to ``known``."""
+        queue, waiting = {}, 0
+        for part in parts:
+            data = part.encode("utf-8", "surrogatepass")
+            if not data or data in self.ranks:
+                self.known[part] = (self.ranks[data],) if data else ()
                 continue
-            gone = end[place]
-            stop = end[place] = end[gone]
-            waits[gone] = waits[place] = None
-            before[stop] = place
-            left = before[place]
-            # The new token may merge with the one after it and with the one before it.
-            for at, to in ((place, end[stop] if stop < size else 0), (left, stop if left >= 0 else 0)):
-                rank = ranks.get(data[at:to]) if to else None
-                if rank is None:
-                    if to:
-                        waits[at] = None
-                    continue
-                waits[at] = rank
-                if rank in buckets:
-                    heappush(buckets[rank], at)
-                else:
-                    buckets[rank] = [at]
-                    low[rank >> 8] |= 1 << (rank & 255)
-                    high |= 1 << (rank >> 8)
-        ids, place = [], 0
-        while place < size:
-            ids.append(ranks[data[place : end[place]]])
-            place = end[place]
-        return ids
+            if queue and waiting + len(data) > QUEUE_BYTES:
+                self.known.update(zip(queue, self.merge(list(queue.values()))))
+                queue, waiting = {}, 0
+            queue[part] = data
+            waiting += len(data)
+        if queue:
+            self.known.update(zip(queue, self.merge(list(queue.values()))))
 
     def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        known = self.known
-        for part in self.split(text):
-            found = known.get(part)
-            if found is None:
-                found = tuple(self.merge(part.encode("utf-8", "surrogatepass")))
-                if len(part) <= CACHED_LENGTH and len(known) < CACHED_PARTS:
-                    known[part] = found
-            ids += found
+        parts = self.split(text)
+        new = list(set(parts).difference(self.known))
+        room = max(CACHED_PARTS - len(self.known), 0)
+        self.learn(new)
+        ids = list(chain.from_iterable(map(self.known.__getitem__, parts)))
+        for at, part in enumerate(new):
+            if at >= room or len(part) > CACHED_LENGTH:
+                del self.known[part]
         return ids
 
 

@@ -41,3 +41,14 @@ def test_null_texts_and_empty_tables(spark, ranks):
     assert [r[0] for r in docs.select(ids).collect()] == [[], []]
     assert docs.limit(0).select(byte_bpe.decoded_bytes(ids, ranks)).collect() == []
     assert spark.range(1).select(byte_bpe.decoded_bytes(F.lit(None).cast("array<int>"), ranks)).first()[0] is None
+
+
+def test_parts_that_share_a_queue_do_not_mix(monkeypatch, ranks):
+    peer = tiktoken.Encoding("peer", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    chosen = random.Random(5)
+    signs = [" ", "  ", "\n", "a", "b", "th", "ing", "'s", "7", "\u00bd", "\u00e9", "\u0301", "\u4e2d", "\U0001f600", "--"]
+    texts = ["".join(chosen.choices(signs, k=chosen.randint(0, 40))) for _ in range(500)] + ["ab" * 40_000 + " ba" * 9]
+    for queue_bytes in (1, 20, byte_bpe.QUEUE_BYTES):
+        monkeypatch.setattr(byte_bpe, "QUEUE_BYTES", queue_bytes)
+        encoder = byte_bpe.ByteBpe(ranks)
+        assert [encoder.encode(t) for t in texts] == [peer.encode_ordinary(t) for t in texts]
