@@ -33,8 +33,8 @@ def combined_spec(spec: RunSpec) -> RunSpec:
 
 
 def _tagged_values(dimensions: Sequence[Dimension]) -> Column:
-    """All (dimension_name, value) pairs of an impression; a missing value has none."""
-    pairs = F.array(*[F.struct(F.lit(d.name).alias("dimension_name"), d.value().alias(VALUE)) for d in dimensions])
+    """All (dimension_name, value) pairs of the array ``values``; a missing value has none."""
+    pairs = F.array(*[F.struct(F.lit(d.name).alias("dimension_name"), F.get("values", i).alias(VALUE)) for i, d in enumerate(dimensions)])
     return F.filter(pairs, lambda pair: pair[VALUE].isNotNull())
 
 
@@ -56,12 +56,19 @@ def single_dimension_rollups(
         "app_id",
         "trans_id",
         "device_id",
+        F.when(F.col("trans_id").isNotNull(), True).alias("counted"),
         impression_cost().alias("cost"),
-        _tagged_values(dimensions).alias("tagged"),
+        F.to_json(F.array(*[d.value() for d in dimensions])).alias("values"),
+    )
+    # Impressions of one day, campaign and app meet in one partition before each becomes a row per dimension,
+    # so those rows are summed where they arise and never shuffled.
+    credited = attach_credit(rows, credits, "credit").select("day", "campaign_id", "app_id", "counted", "cost", "credit", "values")
+    placed = credited.repartition("day", "campaign_id", "app_id").withColumn("values", F.from_json("values", "array<string>"))
+    each = placed.select(
+        "day", "campaign_id", "app_id", "counted", "cost", "credit", F.inline(_tagged_values(dimensions))
     )
-    each = attach_credit(rows, credits, "credit").select("day", "campaign_id", "app_id", "trans_id", "cost", "credit", F.inline("tagged"))
     sums = each.groupBy("dimension_name", "day", VALUE, "campaign_id", "app_id").agg(
-        F.sum("cost").alias("spend"), F.sum("credit").alias("goal_events"), F.count("trans_id").alias("impressions")
+        F.sum("cost").alias("spend"), F.sum("credit").alias("goal_events"), F.count("counted").alias("impressions")
     )
     return sums.join(known, "campaign_id").select(
         "day",

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from spendlens.config import GOAL_TYPES
 from spendlens.functions.dimensions import DIMENSIONS
-from spendlens.operators import dimension_runs
+from spendlens.operators import dimension_runs, scoring
 from spendlens.operators.campaigns import valid_campaigns
+from spendlens.operators.joins import broadcast_if_small
 from spendlens.plans.analysis import SegmentAnalysis
 from spendlens.plans.log_jobs import LOG_RUN, credits_for, logs
 from spendlens.session import ensure_checkpoint_dir
@@ -41,6 +42,14 @@ def _analysis(tables: LogTables, campaigns: DataFrame, credits: DataFrame) -> Se
     ensure_checkpoint_dir(campaigns.sparkSession)
     rollups = dimension_runs.single_dimension_rollups(tables.impressions, campaigns, credits, LOG_RUN, list(DIMENSIONS.values()))
     analysis = SegmentAnalysis(rollups.checkpoint(), dimension_runs.combined_spec(LOG_RUN))
+    # Tables with one row per run and campaign go to the rollup rows, which then need one shuffle by segment.
+    analysis.segment_counts = broadcast_if_small(analysis.segment_counts.checkpoint())
+    analysis.baseline = broadcast_if_small(analysis.baseline.checkpoint())
+    judged = analysis.eligible.join(analysis.baseline.select("campaign_id"), "campaign_id", "left_semi")
+    analysis.day_rates = broadcast_if_small(scoring.campaign_day_rates(scoring.segment_days(judged, [])).checkpoint())
+    by_segment = judged.repartition("campaign_id", *analysis.keys)
+    analysis.segment_totals = scoring.segment_totals(by_segment, analysis.baseline, analysis.keys)
+    analysis.segment_days = scoring.segment_days(by_segment, analysis.keys)
     analysis.use_scores(analysis.scored.checkpoint())
     return analysis
 
