@@ -39,7 +39,9 @@ def impression_segments(impressions: DataFrame, spec: RunSpec) -> DataFrame:
 
 def _device_count(approx: bool) -> Column:
     if approx:
-        return F.approx_count_distinct("device_id", rsd=0.01).cast("long")
+        # A sketch of few devices is a short list; it grows to 2^14 registers (0.8% standard deviation) with their number.
+        devices = F.when(F.col("device_id").isNotNull(), F.xxhash64("device_id"))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(devices, F.lit(14))).cast("long")
     return F.count_distinct(F.col("device_id")).cast("long")
 
 
