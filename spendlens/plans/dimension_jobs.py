@@ -48,7 +48,7 @@ def _analysis(tables: LogTables, campaigns: DataFrame, credits: DataFrame) -> Se
     judged = analysis.eligible.join(analysis.baseline.select("campaign_id"), "campaign_id", "left_semi")
     analysis.day_rates = broadcast_if_small(scoring.campaign_day_rates(scoring.segment_days(judged, [])).checkpoint())
     by_segment = judged.repartition("campaign_id", *analysis.keys)
-    analysis.segment_totals = scoring.segment_totals(by_segment, analysis.baseline, analysis.keys)
+    analysis.segment_totals = scoring.segment_totals(by_segment, analysis.baseline, analysis.keys, weeks_first=True)
     analysis.segment_days = scoring.segment_days(by_segment, analysis.keys)
     analysis.use_scores(analysis.scored.checkpoint())
     return analysis
