@@ -3,6 +3,7 @@
 import random
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -52,3 +53,36 @@ def test_parts_that_share_a_queue_do_not_mix(monkeypatch, ranks):
         monkeypatch.setattr(byte_bpe, "QUEUE_BYTES", queue_bytes)
         encoder = byte_bpe.ByteBpe(ranks)
         assert [encoder.encode(t) for t in texts] == [peer.encode_ordinary(t) for t in texts]
+
+
+def test_new_parts_of_many_texts_are_merged_together_and_once(monkeypatch, ranks):
+    peer = tiktoken.Encoding("peer", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    chosen = random.Random(7)
+    texts = [" ".join("".join(chosen.choices("abehinrstñ", k=9)) for _ in range(20)) for _ in range(300)]
+    queues = []
+    merge = byte_bpe.ByteBpe.merge
+    monkeypatch.setattr(byte_bpe.ByteBpe, "merge", lambda self, parts: queues.append(len(parts)) or merge(self, parts))
+    encoder = byte_bpe.ByteBpe(ranks)
+    expected = [peer.encode_ordinary(t) for t in texts]
+    assert encoder.encode_all(texts).to_pylist() == encoder.encode_all(texts[::-1]).to_pylist()[::-1] == expected
+    assert len(queues) == 1 and queues[0] > 5000
+
+
+def test_merges_follow_ranks_in_any_order():
+    chosen = random.Random(11)
+    tokens = {bytes((a,)) for a in range(256)}
+    tokens |= {"".join(chosen.choices("abc", k=chosen.randint(2, 6))).encode() for _ in range(150)}
+    ranks = dict(zip(chosen.sample(sorted(tokens), len(tokens)), range(len(tokens))))
+    peer = tiktoken.Encoding("peer", pat_str=r"\S+|\s+", mergeable_ranks=ranks, special_tokens={})
+    texts = [" ".join("".join(chosen.choices("abc", k=chosen.randint(1, 40))) for _ in range(30)) for _ in range(50)]
+    texts += ["".join(chosen.choices("abc", k=byte_bpe.LONG_PART + 50)) for _ in range(20)]
+    assert byte_bpe.ByteBpe(ranks, r"\S+|\s+").encode_all(texts).to_pylist() == [peer.encode_ordinary(t) for t in texts]
+
+
+def test_the_split_pattern_cuts_as_published():
+    published = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+    chosen = random.Random(13)
+    signs = [*" '\n\tstdmrelv7_-.", "½", "é", "́", "中", "　", "\x1c", "\x85", "Ⅷ", "\U0001f600"]
+    for _ in range(3000):
+        text = "".join(chosen.choices(signs, k=chosen.randint(0, 30)))
+        assert regex.findall(byte_bpe.SPLIT_PATTERN, text) == published.findall(text)
