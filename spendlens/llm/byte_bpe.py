@@ -41,6 +41,8 @@ CACHED_LENGTH = 64
 # Parts of up to LONG_PART bytes share a queue, up to QUEUE_BYTES in all, about 60 bytes of memory each.
 LONG_PART = 256
 QUEUE_BYTES = 1 << 19
+# New parts, and perhaps those of one more text, that are merged before further texts are split.
+NEW_PARTS = 500_000
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -209,8 +211,17 @@ class ByteBpe:
 
     def encode_all(self, texts: Iterable[str]) -> pa.ListArray:
         """Token ids of every text."""
-        split, number, before = self.pattern.findall, self.known.__getitem__, len(self.known)
-        numbers = [np.fromiter(map(number, split(text)), np.int32) for text in texts]
+        split, number = self.pattern.findall, self.known.__getitem__
+        found, numbers, before = [], [], len(self.known)
+        for text in texts:
+            numbers.append(np.fromiter(map(number, split(text)), np.int32))
+            if len(self.known) - before > NEW_PARTS:
+                found.append(self.ids_of(numbers, before))
+                numbers, before = [], len(self.known)
+        return pa.concat_arrays([*found, self.ids_of(numbers, before)])
+
+    def ids_of(self, numbers: list[np.ndarray], before: int) -> pa.ListArray:
+        """Token ids of texts, given the numbers of their parts, of which ``before`` were known before these texts."""
         new = list(islice(reversed(self.known), len(self.known) - before))[::-1]
         learnt = self.learn(new)
         tokens = pa.concat_arrays([self.tokens, learnt])
@@ -221,7 +232,7 @@ class ByteBpe:
             for part in new:
                 del self.known[part]
             for at in kept:
-                number(new[at])
+                self.known[new[at]] = len(self.known)
             tokens = pa.concat_arrays([self.tokens, learnt.take(pa.array(kept, pa.int64()))])
         self.tokens = tokens
         return pa.ListArray.from_arrays(pa.array(ends), ids.values)

@@ -86,3 +86,13 @@ def test_the_split_pattern_cuts_as_published():
     for _ in range(3000):
         text = "".join(chosen.choices(signs, k=chosen.randint(0, 30)))
         assert regex.findall(byte_bpe.SPLIT_PATTERN, text) == published.findall(text)
+
+
+def test_texts_with_many_new_parts_are_encoded_in_groups(monkeypatch, ranks):
+    chosen = random.Random(17)
+    texts = [" ".join("".join(chosen.choices("aehinrst", k=chosen.randint(1, 9))) for _ in range(30)) for _ in range(100)]
+    expected = byte_bpe.ByteBpe(ranks).encode_all(texts).to_pylist()
+    monkeypatch.setattr(byte_bpe, "NEW_PARTS", 70)
+    monkeypatch.setattr(byte_bpe, "CACHED_PARTS", 200)
+    encoder = byte_bpe.ByteBpe(ranks)
+    assert encoder.encode_all(texts).to_pylist() == expected and len(encoder.known) == 200
